@@ -1,0 +1,5 @@
+"""DuckDB SQL stating the results of the jobs whose output plain SQL can
+express, over the raw tables registered as views under their names.  Used by
+the tests to check the Spark jobs independently."""
+
+ORACLE_SQL: dict[str, str] = {}

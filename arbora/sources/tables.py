@@ -7,6 +7,8 @@ Parquet column pruning and filter pushdown apply as usual.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -113,4 +115,8 @@ def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        # A file stream watches a folder: watch the table's folder for its file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
