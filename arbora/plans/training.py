@@ -35,7 +35,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, store: str | None
 def classification_rows(clean: DataFrame, tree: str | int = 0) -> DataFrame:
     t = F.lit(tree) if isinstance(tree, int) else F.col(tree)
     return clean.select(t.cast("long").alias("tree"), F.col("label").cast("int").alias("y"), "features", *[
-        c for c in clean.columns if c not in ("label", "features")
+        c for c in clean.columns if c not in ("label", "features", "tree", "y")
     ])
 
 
@@ -43,7 +43,7 @@ def regression_rows(clean: DataFrame, tree: str | int = 0) -> DataFrame:
     t = F.lit(tree) if isinstance(tree, int) else F.col(tree)
     ok = clean.filter(F.col("target").isNotNull() & ~F.isnan("target"))
     return ok.select(t.cast("long").alias("tree"), F.col("target").alias("y"), "features", *[
-        c for c in ok.columns if c not in ("target", "features")
+        c for c in ok.columns if c not in ("target", "features", "tree", "y")
     ])
 
 
