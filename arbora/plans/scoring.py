@@ -95,17 +95,18 @@ class ModelSet:
         self.tasks = self.packed.select("model_id", F.col("m_task").alias("task"))
         self._spark = spark
 
-    def walk(self, rows: DataFrame, trail_unknown: bool = False) -> DataFrame:
+    def walk(self, rows: DataFrame, trail_unknown: bool = False, features: str = "features") -> DataFrame:
         """Add ``leaf_id`` and ``prediction`` to rows (model_id, features ...);
         with ``trail_unknown`` also ``unknown_nodes``, the categorical nodes on
-        the path where the row's value was not a known category."""
+        the path where the row's value was not a known category.  ``features``
+        names the ARRAY<DOUBLE> column of the rows."""
         packed = sized_side(self._spark, self.packed.drop("m_task"), self.node_rows)
         joined = rows.join(packed, "model_id")
         if trail_unknown:
-            walked = joined.withColumn("_s", F.expr(_walk_sql("features", True)))
+            walked = joined.withColumn("_s", F.expr(_walk_sql(features, True)))
             walked = walked.withColumn("_i", F.col("_s.i")).withColumn("unknown_nodes", F.col("_s.t")).drop("_s")
         else:
-            walked = joined.withColumn("_i", F.expr(_walk_sql("features", False)))
+            walked = joined.withColumn("_i", F.expr(_walk_sql(features, False)))
         out = walked.withColumn("leaf_id", F.expr("m_node[_i]")).withColumn("prediction", F.expr("m_pred[_i]"))
         return out.drop("_i", *[c for c in self.packed.columns if c.startswith("m_")])
 

@@ -129,3 +129,21 @@ def brute_tree(X, y, arities, name, num_classes=5, max_depth=5, max_bins=32, min
 
     grow(1, np.arange(len(y)), 0)
     return nodes
+
+
+def brute_predict(nodes, x, arities):
+    """Leaf id a row reaches: ``value <= threshold`` goes left (NaN right);
+    a category goes left when in the left set, an unknown one when the left
+    set is the larger side."""
+    node_id = 1
+    while not nodes[node_id]["is_leaf"]:
+        node = nodes[node_id]
+        v = x[node["feature"]]
+        if node["kind"] == "continuous":
+            left = bool(v <= node["threshold"])
+        else:
+            arity = arities[node["feature"]]
+            known = not math.isnan(v) and v == math.floor(v) and 0 <= v < arity
+            left = int(v) in node["left_categories"] if known else len(node["left_categories"]) > arity // 2
+        node_id = 2 * node_id + (0 if left else 1)
+    return node_id

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,29 +17,11 @@ from arbora.functions.impurity import Impurity
 from arbora.plans.grow import TreeParams, fit_trees
 from arbora.sources.catalog import FeatureSpec
 from brute_tree import brute_tree
+from sample_rows import ARITIES, sample_rows
 
-ARITIES = {2: 3, 3: 7}
 SPEC = FeatureSpec(4, ARITIES)
 
 
-def _rows(seed: int, n: int = 160):
-    rng = np.random.default_rng(seed)
-    x0 = np.round(rng.normal(size=n), 1)           # many ties
-    x1 = rng.integers(0, 6, size=n).astype(float)  # few distinct values
-    x2 = rng.integers(0, 3, size=n).astype(float)  # unordered categorical
-    x3 = rng.integers(0, 6, size=n).astype(float)  # ordered categorical, category 6 unused
-    x0[::17] = np.nan
-    x1[::13] = -0.0
-    X = np.column_stack([x0, x1, x2, x3])
-    y_cls = ((x0 > 0).astype(int) + (x2 == 1) + (x3 > 3)).astype(int)  # class 4 never occurs
-    y_cls = np.where(rng.random(n) < 0.1, rng.integers(0, 4, size=n), y_cls)
-    y_reg = np.nan_to_num(x0) * 2.0 + x3 + rng.normal(scale=0.5, size=n)
-    X = np.vstack([X, X[:5]])  # repeated rows
-    y_cls = np.concatenate([y_cls, y_cls[:5]])
-    y_reg = np.concatenate([y_reg, y_reg[:5]])
-    return X, y_cls, y_reg
-
-
 def _frame(spark, tree_rows):
     schema = T.StructType([
         T.StructField("tree", T.LongType()),
@@ -79,7 +60,7 @@ def _collect(nodes):
 
 @pytest.mark.parametrize("impurity", ["gini", "entropy"])
 def test_classification_matches_brute_force(spark, impurity):
-    X, y, _ = _rows(1)
+    X, y, _ = sample_rows(1)
     params = TreeParams(Impurity(impurity, 5), max_depth=4)
     nodes = fit_trees(_frame(spark, [(0, X, y)]).withColumn("y", F.col("y").cast("int")), SPEC, params)
     got = _collect(nodes)[0]
@@ -88,7 +69,7 @@ def test_classification_matches_brute_force(spark, impurity):
 
 
 def test_regression_matches_brute_force(spark):
-    X, _, y = _rows(2)
+    X, _, y = sample_rows(2)
     params = TreeParams(Impurity("variance"), max_depth=4)
     nodes = fit_trees(_frame(spark, [(0, X, y)]), SPEC, params)
     got = _collect(nodes)[0]
@@ -97,7 +78,7 @@ def test_regression_matches_brute_force(spark):
 
 
 def test_many_trees_grow_independently(spark):
-    batches = [(t, *_rows(10 + t)[:2]) for t in range(3)]
+    batches = [(t, *sample_rows(10 + t)[:2]) for t in range(3)]
     params = TreeParams(Impurity("gini", 5), max_depth=3, min_instances=2)
     frame = _frame(spark, batches).withColumn("y", F.col("y").cast("int"))
     got = _collect(fit_trees(frame, SPEC, params))
@@ -108,7 +89,7 @@ def test_many_trees_grow_independently(spark):
 
 
 def test_min_info_gain_stops_growth(spark):
-    X, y, _ = _rows(3)
+    X, y, _ = sample_rows(3)
     params = TreeParams(Impurity("gini", 5), max_depth=5, min_info_gain=0.05)
     got = _collect(fit_trees(_frame(spark, [(0, X, y)]).withColumn("y", F.col("y").cast("int")), SPEC, params))[0]
     want = brute_tree(X, y, ARITIES, "gini", num_classes=5, max_depth=5, min_info_gain=0.05)
@@ -116,7 +97,7 @@ def test_min_info_gain_stops_growth(spark):
 
 
 def test_depth_zero_is_one_leaf(spark):
-    X, y, _ = _rows(4)
+    X, y, _ = sample_rows(4)
     params = TreeParams(Impurity("gini", 5), max_depth=0)
     got = _collect(fit_trees(_frame(spark, [(0, X, y)]).withColumn("y", F.col("y").cast("int")), SPEC, params))[0]
     assert list(got) == [1]
