@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbora.functions.calendar import utc_date, utc_week
 from arbora.functions.vectors import decode_dense
 from arbora.session import sized_side
 from arbora.sources.models import load_valid_models, model_report
@@ -264,7 +265,7 @@ def prediction_drift_weekly(spark: SparkSession, base: str) -> DataFrame:
     classification model."""
     rows = scored_events(spark, base).filter((F.col("status") == "ok") & (F.col("task") == "classification"))
     counts = rows.groupBy(
-        "model_id", F.to_date(F.date_trunc("week", "event_time")).alias("week"), "prediction"
+        "model_id", utc_week("event_time").alias("week"), "prediction"
     ).agg(F.count(F.lit(1)).alias("events"))
     totals = counts.groupBy("model_id", "week").agg(F.sum("events").alias("_total"))
     return counts.join(totals, ["model_id", "week"]).select(
@@ -285,6 +286,29 @@ def route_unknown_categories(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(nodes, ["model_id", "node_id"]).select("model_id", "node_id", "feature", "events", "went_left")
 
 
+# What event_lateness_by_model returns, in plain SQL over the raw table (the
+# tests run it with DuckDB).
+EVENT_LATENESS_BY_MODEL_SQL = """
+WITH firsts AS (
+    SELECT event_id,
+           arg_min_null(model_id, arrived_at) AS model_id,
+           arg_min_null(event_time, arrived_at) AS event_time,
+           min(arrived_at) AS arrived_at,
+           count(*) AS copies
+    FROM scoring_events
+    GROUP BY event_id
+)
+SELECT model_id,
+       CAST(event_time AS DATE) AS day,
+       count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(event_time) > 3600000000) AS late_events,
+       max(CAST(trunc((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000) AS BIGINT)) AS max_delay_seconds,
+       sum(copies) - count(*) AS replays
+FROM firsts
+GROUP BY model_id, CAST(event_time AS DATE)
+"""
+
+
 def event_lateness_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Per model and UTC day of event time: distinct events, late first
     arrivals (> 1 hour), greatest delay in whole seconds and replays."""
@@ -292,7 +316,7 @@ def event_lateness_by_model(spark: SparkSession, base: str) -> DataFrame:
         "event_id", "model_id", "event_time", "arrived_at"
     ))
     delay_us = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-    return firsts.groupBy("model_id", F.to_date("event_time").alias("day")).agg(
+    return firsts.groupBy("model_id", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(delay_us > 3_600_000_000).alias("late_events"),
         F.max(F.expr("(unix_micros(arrived_at) - unix_micros(event_time)) div 1000000")).alias("max_delay_seconds"),

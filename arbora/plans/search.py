@@ -141,6 +141,20 @@ def best_split_sparse_gini(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# What category_subsets returns, in plain SQL over the feature catalog.
+CATEGORY_SUBSETS_SQL = """
+SELECT feature,
+       CAST(mask AS INTEGER) AS mask,
+       list_filter(range(arity), lambda j: (mask >> j) & 1 = 1) AS left_categories,
+       list_filter(range(arity), lambda j: (mask >> j) & 1 = 0) AS right_categories
+FROM (
+    SELECT feature, arity, unnest(range(1, 1 << (arity - 1))) AS mask
+    FROM feature_catalog
+    WHERE kind = 'categorical' AND arity BETWEEN 2 AND 5
+)
+"""
+
+
 def category_subsets(spark: SparkSession, base: str, max_arity: int = 5) -> DataFrame:
     """Every left set the subset search tries for categorical features of
     arity <= ``max_arity``: masks 1..2^(K-1)-1, bit j = category j left."""

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbora.functions.calendar import utc_month
 from arbora.functions.impurity import Impurity, label_counts_array
 from arbora.functions.vectors import decode_dense, is_category, shape_reason, zero_normalized
 from arbora.operators import layout
@@ -81,7 +82,7 @@ def stats_complement(spark: SparkSession, base: str) -> DataFrame:
 def stats_running_merge(spark: SparkSession, base: str) -> DataFrame:
     """Class counts per (account, month) and their running element-wise sum."""
     clean = clean_points(spark, base)
-    monthly = clean.groupBy("entity_id", F.to_date(F.date_trunc("month", "observed_at")).alias("month")).agg(
+    monthly = clean.groupBy("entity_id", utc_month("observed_at").alias("month")).agg(
         *GINI.aggregations("label")
     )
     w = Window.partitionBy("entity_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -132,6 +133,21 @@ def node_prediction_by_entity(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# What num_classes returns, in plain SQL over the raw table.
+NUM_CLASSES_SQL = """
+WITH latest AS (
+    SELECT row_id, arg_max_null(label, ingested_at) AS label
+    FROM labeled_points
+    GROUP BY row_id
+)
+SELECT CAST(max(label) FILTER (WHERE label >= 0 AND label = floor(label)) + 1 AS INTEGER) AS num_classes,
+       count(DISTINCT label) AS distinct_labels,
+       count(*) FILTER (WHERE label IS NOT NULL AND (label < 0 OR label <> floor(label))) AS invalid_labels,
+       count(*) FILTER (WHERE label IS NULL) AS null_labels
+FROM latest
+"""
+
+
 def num_classes(spark: SparkSession, base: str) -> DataFrame:
     """Number of classes implied by the labels of the latest versions, and
     counts of labels that cannot be class indices."""
@@ -218,12 +234,12 @@ def feature_drift_by_month(spark: SparkSession, base: str) -> DataFrame:
 
     spec = load_feature_spec(spark, base)
     train = clean_points(spark, base, spec).select(
-        F.lit("training").alias("source"), F.to_date(F.date_trunc("month", "observed_at")).alias("month"), "features"
+        F.lit("training").alias("source"), utc_month("observed_at").alias("month"), "features"
     )
     events = first_arrivals(read_table(spark, base, "scoring_events").select("event_id", "event_time", "arrived_at",
                                                                              "features"))
     score = events.select(
-        F.lit("scoring").alias("source"), F.to_date(F.date_trunc("month", "event_time")).alias("month"),
+        F.lit("scoring").alias("source"), utc_month("event_time").alias("month"),
         decode_dense("features", NUM_FEATURES).alias("features"),
     ).filter(F.col("features").isNotNull())
     cells = _continuous_cells(train.unionByName(score), spec.continuous, ["source", "month"])

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbora.functions.calendar import utc_date
 from arbora.functions.vectors import decode_dense, is_category, shape_reason
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.tables import read_table
@@ -228,7 +229,7 @@ def merge_labeled_point_versions(spark: SparkSession, base: str, store: str | No
     """
     raw = read_table(spark, base, "labeled_points")
     store = store or new_store_path(spark, "point-versions")
-    daily = raw.withColumn("batch", F.to_date(F.col("ingested_at")))
+    daily = raw.withColumn("batch", utc_date("ingested_at"))
     distinct_versions = daily.select("row_id", "batch", "ingested_at", "label", "target").dropDuplicates(
         ["row_id", "ingested_at"]
     )

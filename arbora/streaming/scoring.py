@@ -150,6 +150,21 @@ def score_events_stream(spark: SparkSession, base: str) -> DataFrame:
     return scored_table(_run_to_end(spark, base))
 
 
+# What stream_dedup_events ends with once the whole stream is read, in plain
+# SQL over the raw table: each event once, as first arrived, with its copies.
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT event_id,
+       arg_min_null(model_id, arrived_at) AS model_id,
+       arg_min_null(entity_id, arrived_at) AS entity_id,
+       arg_min_null(event_time, arrived_at) AS event_time,
+       min(arrived_at) AS arrived_at,
+       arg_min_null(outcome, arrived_at) AS outcome,
+       CAST(count(*) AS INTEGER) AS copies
+FROM scoring_events
+GROUP BY event_id
+"""
+
+
 def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
     """Stream the requests to the end and return each request once with its copies."""
     return dedup_table(_run_to_end(spark, base))
