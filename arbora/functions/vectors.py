@@ -24,7 +24,7 @@ def indices_valid(vec: Column | str) -> Column:
         & vals.isNotNull()
         & size.isNotNull()
         & (F.size(ix) == F.size(vals))
-        & (F.array_sort(F.array_distinct(ix)) == ix)
+        & (F.sort_array(F.array_distinct(ix)) == ix)
         & F.coalesce(F.array_min(ix) >= 0, F.lit(True))
         & F.coalesce(F.array_max(ix) < size, F.lit(True)),
         F.lit(False),
@@ -69,6 +69,15 @@ def decode_dense(vec: Column | str, expected: int) -> Column:
     return F.when(decodes_to(v, expected), F.when(v["type"] == 1, vals).otherwise(sparse))
 
 
+def value_at(vec: Column | str, position: int) -> Column:
+    """Value at one position of a vector that decodes, read straight from the
+    stored form (a sparse position not stored is 0.0).  Cheaper than
+    indexing the decoded array when only a few positions are checked."""
+    v = _col(vec)
+    stored = F.get(v["values"], (F.array_position(v["indices"], F.lit(position)) - 1).cast("int"))
+    return F.when(v["type"] == 1, F.get(v["values"], position)).otherwise(F.coalesce(stored, F.lit(0.0)))
+
+
 def sparse_entries(vec: Column | str) -> Column:
     """ARRAY<STRUCT<index INT, value DOUBLE>> of the stored entries of a vector
     (every position for a dense vector)."""

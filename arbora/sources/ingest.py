@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.functions.calendar import utc_date
-from arbora.functions.vectors import decode_dense, is_category, shape_reason
+from arbora.functions.vectors import decode_dense, decodes_to, is_category, shape_reason, value_at
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.tables import read_table
 from arbora.session import new_store_path
@@ -39,9 +39,13 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def first_bad_category(features: Column, spec: FeatureSpec) -> Column:
-    """Lowest categorical position whose value is not a category in ``[0, arity)``."""
+    """Lowest categorical position whose value is not a category in ``[0, arity)``.
+
+    ``features`` is the stored vector, which must decode; positions are read
+    from the stored form, so the check needs no decoded copy of the vector.
+    """
     checks = [
-        F.when(~is_category(F.get(features, f), arity), F.lit(f))
+        F.when(~is_category(value_at(features, f), arity), F.lit(f))
         for f, arity in sorted(spec.arities.items())
     ]
     if not checks:
@@ -51,14 +55,17 @@ def first_bad_category(features: Column, spec: FeatureSpec) -> Column:
 
 def validated(latest: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add ``decoded``, ``reason`` (null when clean) and ``bad_feature``."""
+    # The rules read the stored vector, not the decoded array: a filter on
+    # ``reason`` is pushed below this projection with its expressions inlined,
+    # and must not carry a full decode per rule.
     decoded = latest.withColumn("decoded", decode_dense("features", spec.num_features))
-    bad = first_bad_category(F.col("decoded"), spec)
+    bad = first_bad_category(F.col("features"), spec)
     label = F.col("label")
     reason = (
         F.when(label.isNull(), F.lit("null_label"))
         .when(~label.isin(*CLASS_LABELS), F.lit("bad_label"))
         .when(F.col("features").isNull(), F.lit("null_vector"))
-        .when(F.col("decoded").isNull(), F.lit("bad_shape"))
+        .when(~decodes_to("features", spec.num_features), F.lit("bad_shape"))
         .when(bad.isNotNull(), F.lit("bad_category"))
     )
     return decoded.withColumn("reason", reason).withColumn(
