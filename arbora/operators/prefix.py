@@ -15,8 +15,11 @@ of the work or more.
    turned into offsets by a second window over slices;
 4. offsets joined back and added.
 
-The range exchange is shared by both branches of the plan (exchange reuse),
-so slice ids agree between the running sums and the offsets.
+The running sums and slice totals are written with a reliable checkpoint
+before the offsets are taken from them: slice ids come from the range
+exchange, and two separate runs of it (a plan whose branches are pruned
+differently, or a recomputation after executor loss) may cut the ranges at
+other points, so both sides must read the same materialized slices.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbora.session import checkpoint_dir
+
 
 def running_sums(
     df: DataFrame,
@@ -49,11 +54,12 @@ def running_sums(
         Window.unboundedPreceding, Window.currentRow
     )
     w_slice = Window.partitionBy("_slice", *keys)
+    checkpoint_dir(df.sparkSession)
     local = sliced.select(
         "*",
         *[F.sum(c).over(w_run).alias("_run_" + c) for c in cols],
         *[F.sum(c).over(w_slice).alias("_tot_" + c) for c in cols],
-    )
+    ).checkpoint()
     slices = local.groupBy("_slice", *keys).agg(*[F.max("_tot_" + c).alias("_tot_" + c) for c in cols])
     w_before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(

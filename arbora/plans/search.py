@@ -7,6 +7,7 @@ tree chooses from.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from arbora.operators.splits import (
     value_stats,
 )
 from arbora.plans.training import SPARSE_WIDTH, sparse_training_rows
-from arbora.session import sized_side
+from arbora.session import shuffle_partitions, sized_side, window_group_limit
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.ingest import NUM_CLASSES, clean_points
 from arbora.sources.settings import validated_settings
@@ -40,7 +41,14 @@ def root_candidates(rows: DataFrame, spec: FeatureSpec, impurity: Impurity, feat
     if features is not None:
         vs = vs.filter(F.col("feature").isin(features))
     search = CandidateSearch(impurity, {f: a for f, a in spec.arities.items() if features is None or f in features})
-    return search.candidates(vs, totals, 1, lambda df, n: sized_side(spark, df, n))
+    # The root holds every row: past the window limit its running sums are
+    # spread over range slices instead of one window task per feature.
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    n = totals.select(impurity.count("t_").alias("n")).first()
+    ranged = n is not None and n["n"] is not None and n["n"] > window_group_limit(spark)
+    width = len(features) if features is not None else spec.num_features
+    return search.candidates(vs, totals, 1, lambda df, k: sized_side(spark, df, k), ranged=ranged,
+                             num_partitions=shuffle_partitions(spark), group_rows=width)
 
 
 def _feature_rows(spark: SparkSession, features: list[int]) -> DataFrame:
