@@ -66,9 +66,15 @@ def step(rows: DataFrame, splits: DataFrame, keys: list[str], value: Column, spl
     spark = rows.sparkSession
     how = "left" if keep_unsplit else "inner"
     joined = rows.join(sized_side(spark, splits, split_rows), [*keys, "node_id"], how)
-    child = F.col("node_id") * 2 + F.when(goes_left(value), F.lit(0)).otherwise(F.lit(1))
-    moved = F.when(F.col("s_feature").isNotNull(), child).otherwise(F.col("node_id"))
-    return joined.withColumn("node_id", moved).drop(*SPLIT_COLUMNS)
+    # The old node_id appears once in the new one: steps chained in one plan
+    # then grow the expression by a constant per step.  (A form naming it
+    # twice doubles in size per step once the optimizer inlines it.)
+    split = F.col("s_feature").isNotNull()
+    moved = (
+        F.col("node_id") * F.when(split, F.lit(2)).otherwise(F.lit(1))
+        + F.when(split & ~goes_left(value), F.lit(1)).otherwise(F.lit(0))
+    )
+    return joined.withColumn("node_id", moved.cast("long")).drop(*SPLIT_COLUMNS)
 
 
 def walk(rows: DataFrame, splits: DataFrame, keys: list[str], steps: int, value: Column,

@@ -47,6 +47,12 @@ from arbora.sources.catalog import FeatureSpec
 
 MAX_SUPPORTED_DEPTH = 62
 
+# Most levels whose row frames are chained by persist() alone before one is
+# written with a reliable checkpoint.  Each cached frame's plan description
+# embeds the previous one's (twice under adaptive execution), so planning
+# cost doubles with every chained level; a checkpoint starts a fresh plan.
+MAX_PERSIST_CHAIN = 4
+
 NODE_COLUMNS = [
     "node_id", "depth", "is_leaf", "n", "stats", "impurity", "gain", "prediction",
     "feature", "kind", "threshold", "left_categories",
@@ -209,6 +215,7 @@ class TreeGrower:
                 & (F.col("depth") < F.col("p_max_depth"))
             )
             last_splits = None
+            chained = 0
             for depth in range(self.max_depth + 1):
                 level_p = self._with_params(level)
                 info = level_p.agg(
@@ -230,8 +237,10 @@ class TreeGrower:
                         sized_side(spark, frontier.select(*NODE_KEYS), frontier_rows), NODE_KEYS, "left_semi"
                     )
                     stale.append(assigned)
-                    if depth % self.checkpoint_interval == 0:
+                    chained += 1
+                    if depth % self.checkpoint_interval == 0 or chained >= MAX_PERSIST_CHAIN:
                         assigned = moved.checkpoint()
+                        chained = 0
                     else:
                         assigned = moved.persist(StorageLevel.MEMORY_AND_DISK)
                 cands = self.candidates(assigned, frontier, frontier_rows, int(info["max_n"]))
