@@ -252,7 +252,7 @@ class TreeGrower:
                     cands.unpersist()
                 while stale:
                     stale.pop().unpersist()
-                node_frames.append(_node_rows(level, best, imp))
+                node_frames.append(_node_rows(level, best, imp).checkpoint())
                 last_splits = best.select(
                     *NODE_KEYS,
                     F.col("feature").alias("s_feature"), F.col("kind").alias("s_kind"),
