@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from arbora.llm.components import connected_components
 from arbora.llm.words import mix
-from arbora.session import checkpoint_dir, shuffle_partitions
+from arbora.session import checkpoint_dir, shuffle_partitions, sized_side
 from arbora.sources.tables import table_path
 
 LEAD = 10  # leading bits by which ball values are dealt out
@@ -166,6 +166,17 @@ def near_duplicates(
     return printed.join(labels, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
+def keep_one_of_each(documents: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
+    """Remove every document but the one with the smallest id from each group of near-duplicates.
+
+    Columns stay as they are.  A row without an id cannot be told from others
+    and stays; rows that repeat an id are one document and stay together.
+    """
+    found = near_duplicates(documents, id_column=id_column, **options)
+    removed = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct().checkpoint()
+    return documents.join(sized_side(documents.sparkSession, removed, removed.count()), id_column, "left_anti").select(*documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (16 hex digits) and group of every row of ``documents``."""
     found = near_duplicates(spark.read.parquet(table_path(folder, "documents")))
