@@ -1,8 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor model of their words and spelling.
 
-A word is predicted half by its frequency in the training texts and half by its
-spelling: one restaurant seats all words, and its parent spells new ones byte by
-byte, each from the three before it, across word ends too.  Every such context
+A word is predicted from the words before it in its text, which are customers of
+the text's own restaurant.  The parent of all texts' restaurants seats the words
+of the training texts, and its parent spells new words byte by byte, each from
+the three before it, across word ends too.  Every such context
 is a restaurant whose customers are the bytes that followed it in the training
 texts; what it has not seen it takes from the restaurant of the next shorter
 context, which contexts with the same ending share.  A table of a restaurant is a
@@ -160,12 +161,16 @@ def train(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols, np.log10(share).astype(np.float32), np.log10(chance).astype(np.float16)
 
 
-def score_texts(documents: DataFrame, training: Column, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    documents: DataFrame, training: Column, *, id_column: str = "doc_id", text_column: str = "text", strength: float = 150.0, discount: float = 0.85, spelled: float = 0.1
+) -> DataFrame:
     """Score every whole text with a model of the rows where ``training`` holds.
 
     Returns the id, ``training``, ``n_tokens`` (words and one end), ``n_known``
     (those that occur in training texts), ``train_tokens``, ``base_score`` (log10
     probability by word frequencies plus one) and ``score`` (that of the model).
+    ``strength`` and ``discount`` are those of a text's restaurant, and
+    ``spelled`` is the strength of their parent as a share of its customers.
     A null text is an empty one; a null ``training`` counts as false.  Without
     training texts every byte is as likely as any other.
     """
@@ -225,20 +230,26 @@ def score_texts(documents: DataFrame, training: Column, *, id_column: str = "doc
     gathered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("answers")).select("block", "answers.counts")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, reliance = np.log10(tokens + distinct + 1), max(tokens, 1)  # the word restaurant's strength equals its customers
+        whole, reliance = np.log10(tokens + distinct + 1), max(spelled * tokens, 1)
         for batch in batches:
             for texts, parts in zip(batch.column(0), batch.column(1), strict=True):
                 low, high = (np.frombuffer(texts[k].as_py(), t) for k, t in (("low", np.uint16), ("high", np.uint8)))
                 if len(high) != len(low):
                     high = high.view(np.uint32)
-                counts = np.frombuffer(b"".join(parts.as_py()), np.int64)[low + (high.astype(np.int64) << 16)]
+                place = low + (high.astype(np.int64) << 16)
+                counts = np.frombuffer(b"".join(parts.as_py()), np.int64)[place]
                 n = np.array(texts["n"].values, np.int64)
                 bounds = np.concatenate([[0], np.cumsum(n)])
                 ending = bounds[1:] + np.arange(len(n))  # each text's end among all its tokens
                 spelling = 10 ** np.frombuffer(texts["spelling"].as_py(), np.float16).astype(np.float64)
-                chances = np.delete(spelling, ending) * reliance + counts, spelling[ending] * reliance + ends
-                sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[bounds]) for v in (np.log10(counts + 1), counts > 0, np.log10(chances[0]))]
-                scores = sums[2] + np.log10(chances[1]) - (n + 1) * np.log10(tokens + reliance)
+                general = [(own * reliance + known) / (reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
+                text = np.repeat(np.arange(len(n)), n)
+                before, tables = _earlier(text * (int(place.max(initial=0)) + 1) + place, bounds, text)
+                seated = np.arange(len(text)) - bounds[text]
+                chance = before - discount * (before > 0) + (strength + discount * tables) * general[0]
+                ended = (strength + discount * _different(before, bounds)) * general[1] / (strength + n)
+                sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[bounds]) for v in (np.log10(counts + 1), counts > 0, np.log10(chance / (strength + seated)))]
+                scores = sums[2] + np.log10(ended)
                 base = sums[0] + np.log10(ends + 1) - (n + 1) * whole
                 columns = [texts["ids"].values, texts["training"].values, pa.array(n + 1), pa.array(sums[1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(scores)]
                 yield pa.record_batch(columns, names)
@@ -248,6 +259,24 @@ def score_texts(documents: DataFrame, training: Column, *, id_column: str = "doc
     return joined.mapInArrow(finish, f"`{id_column}` {id_kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def _earlier(keys: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, how often it came before in its text, and how many different words did."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = ranked[1:] != ranked[:-1]
+    before = np.empty(len(keys), np.int64)
+    before[order] = np.arange(len(keys)) - np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
+    distinct = np.concatenate([[0], np.cumsum(before == 0)])
+    return before, distinct[:-1] - distinct[bounds[text]]
+
+
+def _different(before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Different words of each whole text."""
+    distinct = np.concatenate([[0], np.cumsum(before == 0)])
+    return np.diff(distinct[bounds])
+
+
 def _arrow_type(rows: DataFrame) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
