@@ -23,7 +23,7 @@ from arbora.session import checkpoint_dir, shuffle_partitions, sized_side
 from arbora.sources.tables import table_path
 
 COUNTERS = 1 << 24  # word counters; each keeps a rarity class of one byte, whatever the corpus
-TRIED = 4  # earlier lines verified for each shared word before the exhaustive search
+TRIED = 16  # earlier lines verified for each shared word before the exhaustive search
 _OPEN = 1_000_000  # lines searched exhaustively in one pass
 _PARTS = 64
 _FIELDS = ("word", "place", "size", "key", "sign0", "sign1", "doc", "line")
@@ -79,14 +79,19 @@ def _rarity(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Postings of a bucket paired with earlier ones that share the word: later, earlier, and whether more may follow."""
+def _without_copies(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Keep the first of the lines with equal words at each posting; of the others tell the places in ``rows``."""
     order = np.lexsort((rows["line"], rows["doc"], rows["key"], rows["word"]))
     word, key = rows["word"][order], rows["key"][order]
     new = np.ones(len(order), bool)
-    new[1:] = (word[1:] != word[:-1]) | (key[1:] != key[:-1])  # copies give way to the first of them
-    order = order[new]
-    order = order[np.lexsort((rows["line"][order], rows["doc"][order], rows["word"][order]))]
+    new[1:] = (word[1:] != word[:-1]) | (key[1:] != key[:-1])
+    copies = order[~new]
+    return {k: v[order[new]] for k, v in rows.items()}, copies[rows["place"][copies] == 0]
+
+
+def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers: np.ndarray | None) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Postings of a bucket paired with earlier ones that share the word: later, earlier, and whether more may follow."""
+    order = np.lexsort((rows["line"], rows["doc"], rows["word"]))
     rows = {k: v[order] for k, v in rows.items()}
     fresh = np.ones(len(order), bool)
     fresh[1:] = rows["word"][1:] != rows["word"][:-1]
@@ -123,18 +128,16 @@ def similar_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colum
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(shuffle_partitions(spark), size // (24 << 20) + 1))
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                docs = part.column(0).to_numpy()
-                for row, line, starts, words in _lines(part.column(1), None):
-                    yield pa.record_batch([pa.array(_keys(starts, words)), pa.array(docs[row]), pa.array(line)], ["key", "doc", "line"])
-
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 docs = part.column(0).to_numpy()
                 for row, line, starts, words in _lines(part.column(1), rarity.value):
+                    keys = _keys(starts, words)
+                    order = np.lexsort((line, docs[row], keys))
+                    copy = np.zeros(len(keys), bool)
+                    copy[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+                    gone_doc, gone_line = docs[row[copy]], line[copy]  # copies within these texts end here, so no bucket gets them all
                     sizes = np.diff(np.append(starts, len(words)))
                     owner = np.repeat(np.arange(len(starts)), sizes)
                     place = np.arange(len(words)) - starts[owner]
@@ -142,37 +145,46 @@ def similar_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colum
                     side = (words & np.uint64(64)) > 0
                     signs = [np.bitwise_xor.reduceat(np.where(side == s, bit, np.uint64(0)), starts) for s in (False, True)]
                     prefix = sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1
-                    sent = np.flatnonzero((place < prefix[owner]) & (words >> np.uint64(43) > 0) & (sizes[owner] * (1 + 1 / least) >= 2 * np.ceil(1 / (1 - least) - 1e-9) - 1))
+                    sent = np.flatnonzero(~copy[owner] & (place < prefix[owner]) & (words >> np.uint64(43) > 0))
                     to = (mix(words[sent]) % np.uint64(buckets)).astype(np.int64)
                     sent, to = sent[(by := np.argsort(to, kind="stable"))], to[by]
                     o = owner[sent]
-                    values = (words[sent], place[sent].astype(np.int32), sizes[o].astype(np.int32), _keys(starts, words)[o], signs[0][o], signs[1][o], docs[row][o], line[o].astype(np.int32))
+                    values = (words[sent], place[sent].astype(np.int32), sizes[o].astype(np.int32), keys[o], signs[0][o], signs[1][o], docs[row][o], line[o].astype(np.int32))
                     own, cuts = np.unique(to, return_index=True)
                     packed = [pa.array([x.tobytes() for x in np.split(v, cuts[1:])] if len(own) else [], pa.binary()) for v in values]
-                    yield pa.record_batch([pa.array(own), *packed], ["bucket", *_FIELDS])
+                    told = [[b""] * len(own) for _ in range(2)]
+                    if len(own):  # a copy's words were met before, so some posting exists
+                        told[0][len(gone_doc) % len(own)] = gone_doc.tobytes()
+                        told[1][len(gone_doc) % len(own)] = gone_line.tobytes()
+                    yield pa.record_batch([pa.array(own), *packed, *[pa.array(t, pa.binary()) for t in told]], ["bucket", *_FIELDS, "gone_doc", "gone_line"])
 
     kinds = dict(zip(_FIELDS, (np.uint64, np.int32, np.int32, np.int64, np.uint64, np.uint64, np.int64, np.int32), strict=True))
 
     def pair(seekers: np.ndarray | None, tried: int):
         def run(key: tuple, group: pa.Table) -> pa.Table:
             rows = {k: np.frombuffer(b"".join(group.column(k).to_pylist()), t) for k, t in kinds.items()}
-            rows, a, b, more = _candidates(rows, least, tried, seekers)
-            return pa.table({"key": rows["key"][a], "doc": rows["doc"][a], "line": rows["line"][a], "other_doc": rows["doc"][b], "other_line": rows["line"][b], "more": more})
+            once, copies = _without_copies(rows)
+            once, a, b, more = _candidates(once, least, tried, seekers)
+            found = {"key": once["key"][a], "doc": once["doc"][a], "line": once["line"][a], "other_doc": once["doc"][b], "other_line": once["line"][b], "more": more}
+            gone = [np.frombuffer(b"".join(group.column(f"gone_{k}").to_pylist()), np.int64) for k in ("doc", "line")]
+            docs, lines = np.append(rows["doc"][copies], gone[0]), np.append(rows["line"][copies], gone[1]).astype(np.int32)
+            same = {"doc": docs, "line": lines, "more": np.zeros(len(docs), bool)}
+            kinds_out = {"key": pa.int64(), "doc": pa.int64(), "line": pa.int32(), "other_doc": pa.int64(), "other_line": pa.int32(), "more": pa.bool_()}
+            parts = [pa.table({k: pa.array(t[k], v) if k in t else pa.nulls(len(t["doc"]), v) for k, v in kinds_out.items()}) for t in (found, same)]
+            return pa.concat_tables(parts if seekers is None else parts[:1]).combine_chunks()
 
         return run
 
     schema = "key long, doc long, line int, other_doc long, other_line int, more boolean"
-    dealt = texts.mapInArrow(postings, "bucket long, " + ", ".join(f"{k} binary" for k in _FIELDS)).repartition(buckets, "bucket")
-    pairs = dealt.groupBy("bucket").applyInArrow(pair(None, TRIED), schema).checkpoint()
+    dealt = texts.mapInArrow(postings, "bucket long, " + ", ".join(f"{k} binary" for k in (*_FIELDS, "gone_doc", "gone_line"))).repartition(buckets, "bucket")
+    found = dealt.groupBy("bucket").applyInArrow(pair(None, TRIED), schema).checkpoint()
+    pairs, copies = found.where("other_doc is not null"), found.where("other_doc is null")
     similar = _verified(texts, pairs, least).checkpoint()
     unsettled = pairs.where("more").select("key", "doc", "line").distinct().join(similar, ["doc", "line"], "left_anti").select("key").checkpoint()
     for keys in _blocks(unsettled):
         again = dealt.groupBy("bucket").applyInArrow(pair(keys, 2**62), schema).checkpoint()
         similar = similar.unionByName(_verified(texts, again, least))
-    met = texts.mapInArrow(occurrences, "key long, doc long, line long").checkpoint()
-    first = met.groupBy("key").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    copies = met.join(first, "key").where("first != struct(doc, line)").select("doc", "line")
-    return copies.unionByName(similar.select("doc", F.col("line").cast("long"))).distinct()
+    return copies.select("doc", "line").unionByName(similar).select("doc", F.col("line").cast("long")).distinct()
 
 
 def _blocks(keys: DataFrame) -> Iterator[np.ndarray]:
