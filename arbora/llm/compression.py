@@ -15,6 +15,7 @@ of their documents.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,13 +28,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arbora.llm.batches import slices
-from arbora.session import new_store_path
+from arbora.session import new_store_path, sized_side
 from arbora.sources.tables import table_path
 
 BLOCK = 512
 MAGIC = b"PFB1"
 PACKED_SHARE = 0.95  # share of a block's ids that its width holds
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # parts of texts whose ids a worker remembers
+CACHED_UNITS = 500_000  # longer stretches, from one space to the next
 
 # How byte-level encoders part a text before merging; no merge crosses a part.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -94,23 +96,42 @@ def unpack(segment: bytes, first: int = 0, last: int | None = None) -> np.ndarra
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words it has met, which most words are."""
+    """A tokenizer that remembers the ids of what it has met, which most words are.
+
+    A text may be cut before any single space: it always belongs to what follows
+    it.  So stretches between spaces are looked up whole, and only new ones are
+    parted further.
+    """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
-        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        parts = _PARTS.findall(text)
-        new = list(set(parts).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set(parts))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+        if "  " in text:
+            return self._by_parts([text])[0]
+        first, *units = text.split(" ")
+        new = list(set(units).difference(self.units))
+        if len(self.units) + len(new) > CACHED_UNITS:
+            self.units = {}
+            new = list(set(units))
+        found = self._by_parts([first, *[" " + u for u in new]])
+        self.units.update(zip(new, found[1:], strict=True))
+        return found[0] + b"".join(map(self.units.__getitem__, units))
+
+    def _by_parts(self, texts: list[str]) -> list[bytes]:
+        parts = [_PARTS.findall(t) for t in texts]
+        met = {p for own in parts for p in own}
+        new = list(met.difference(self.parts))
+        if len(self.parts) + len(new) > CACHED_WORDS:
+            self.parts = {}
+            new = list(met)
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.parts[part] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
 
 
 @cache
@@ -166,7 +187,7 @@ def read_packed(spark: SparkSession, path: str, id_column: str = "doc_id") -> Da
                 yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(first, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.binary())], names)
 
     names = [id_column, "start", "n_tokens", "tokens"]
-    placed = stored.drop("n").join(index.drop("n"), ["part", "place"])
+    placed = stored.drop("n").join(sized_side(spark, index.drop("n"), stored.count()), ["part", "place"])
     return placed.select("part", "_before", "ids", "sizes", "segment").mapInArrow(unpacked, f"`{id_column}` long, start long, n_tokens long, tokens binary")
 
 

@@ -184,7 +184,7 @@ def score_texts(
         symbols, share, chance = model.value
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, 0, 8 << 20):
+            for part in slices(batch, 0, 16 << 20):
                 spelling = []
                 for few in slices(part, 0):
                     data, starts = _stream(few.column(0))
@@ -202,15 +202,15 @@ def score_texts(
                 asked = [pa.array([None, *[x.tobytes() for x in np.split(v, cuts)]], pa.binary()) for v in (own, times)]
                 texts = {
                     "ids": part.column(1).to_pylist(), "training": part.column(2).to_pylist(), "n": np.diff(words.bounds).tolist(),
-                    "spelling": b"".join(spelling), "low": place.astype(np.uint16).tobytes(), "high": (place >> 16).astype(np.uint8 if len(own) < 2**24 else np.uint32).tobytes(),
+                    "spelling": _shrink(np.frombuffer(b"".join(spelling), np.uint16)), "places": _shrink(place.astype(np.uint32)),
                 }
                 told = pa.array([texts, *[None] * buckets], pa.struct([(k, kind) for k, kind in arrow_kinds.items()]))
                 yield pa.record_batch([pa.array([block] * (buckets + 1)), pa.array(range(-1, buckets)), *asked, told], ["block", "bucket", "words", "times", "texts"])
                 block += 1
 
     id_kind = rows.schema["id"].dataType.simpleString()
-    arrow_kinds = {"ids": pa.list_(_arrow_type(rows)), "training": pa.list_(pa.bool_()), "n": pa.list_(pa.int64()), "spelling": pa.binary(), "low": pa.binary(), "high": pa.binary()}
-    told = f"struct<ids: array<{id_kind}>, training: array<boolean>, n: array<long>, spelling: binary, low: binary, high: binary>"
+    arrow_kinds = {"ids": pa.list_(_arrow_type(rows)), "training": pa.list_(pa.bool_()), "n": pa.list_(pa.int64()), "spelling": pa.binary(), "places": pa.binary()}
+    told = f"struct<ids: array<{id_kind}>, training: array<boolean>, n: array<long>, spelling: binary, places: binary>"
     path = new_store_path(spark, "scored-blocks")
     rows.mapInArrow(read, f"block long, bucket long, words binary, times binary, texts {told}").write.parquet(path)
     stored = spark.read.parquet(path)
@@ -219,7 +219,7 @@ def score_texts(
         words = [np.frombuffer(w.as_py(), np.uint64) for w in asked.column("words")]
         own, place = np.unique(np.concatenate(words), return_inverse=True)
         counts = np.bincount(place, np.concatenate([np.frombuffer(t.as_py(), np.int32) for t in asked.column("times")]), len(own)).astype(np.int64)
-        found = np.split(counts[place], np.cumsum([len(w) for w in words])[:-1])
+        found = np.split(np.minimum(counts, 2**32 - 1).astype(np.uint32)[place], np.cumsum([len(w) for w in words])[:-1])
         known = int((counts > 0).sum())
         return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "counts": pa.array([f.tobytes() for f in found], pa.binary()), "known": [known] * len(found)})
 
@@ -233,15 +233,12 @@ def score_texts(
         whole, reliance = np.log10(tokens + distinct + 1), max(spelled * tokens, 1)
         for batch in batches:
             for texts, parts in zip(batch.column(0), batch.column(1), strict=True):
-                low, high = (np.frombuffer(texts[k].as_py(), t) for k, t in (("low", np.uint16), ("high", np.uint8)))
-                if len(high) != len(low):
-                    high = high.view(np.uint32)
-                place = low + (high.astype(np.int64) << 16)
-                counts = np.frombuffer(b"".join(parts.as_py()), np.int64)[place]
                 n = np.array(texts["n"].values, np.int64)
+                place = _restore(texts["places"].as_py(), int(n.sum()), np.uint32).astype(np.int64)
+                counts = np.frombuffer(b"".join(parts.as_py()), np.uint32)[place].astype(np.int64)
                 bounds = np.concatenate([[0], np.cumsum(n)])
                 ending = bounds[1:] + np.arange(len(n))  # each text's end among all its tokens
-                spelling = 10 ** np.frombuffer(texts["spelling"].as_py(), np.float16).astype(np.float64)
+                spelling = 10 ** _restore(texts["spelling"].as_py(), int(n.sum()) + len(n), np.uint16).view(np.float16).astype(np.float64)
                 general = [(own * reliance + known) / (reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
                 text = np.repeat(np.arange(len(n)), n)
                 before, tables = _earlier(text * (int(place.max(initial=0)) + 1) + place, bounds, text)
@@ -259,6 +256,18 @@ def score_texts(
     return joined.mapInArrow(finish, f"`{id_column}` {id_kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def _shrink(values: np.ndarray) -> bytes:
+    """Compress integers byte by byte of their places, since the upper bytes hardly vary."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _restore(data: bytes, n: int, kind: type) -> np.ndarray:
+    """Undo ``_shrink`` for ``n`` integers."""
+    size = np.dtype(kind).itemsize
+    whole = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(whole.reshape(size, n).T).view(kind).ravel()
+
+
 def _earlier(keys: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word, how often it came before in its text, and how many different words did."""
     order = np.argsort(keys, kind="stable")
