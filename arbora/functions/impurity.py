@@ -104,11 +104,16 @@ class Impurity:
         return f"(CASE WHEN {prefix}n > 0 THEN {prefix}s / {prefix}n ELSE 0D END)"
 
     def centroid_sql(self, prefix: str = "") -> str:
-        """Order key of a category in the ordered (prefix) search: its own
-        impurity for classification, its mean target for regression."""
-        if self.is_classification:
-            return self.impurity_sql(prefix)
-        return f"({prefix}s / {prefix}n)"
+        """Order key of a category in the ordered (prefix) search: the balance
+        ``(c1 - c0) / n`` of two classes, the category's own impurity for more,
+        its mean target for regression.  Rounded, so equal categories tie."""
+        if self.is_classification and self.num_classes == 2:
+            key = f"CAST({prefix}c1 - {prefix}c0 AS DOUBLE) / {self.count_sql(prefix)}"
+        elif self.is_classification:
+            key = self.impurity_sql(prefix)
+        else:
+            key = f"{prefix}s / {prefix}n"
+        return f"round({key}, {self.decimals})"
 
     def gain_sql(self, total: str, left: str, right: str) -> str:
         """``I(total) - nL/n * I(left) - nR/n * I(right)``."""

@@ -73,6 +73,12 @@ def feature_array(dataset: DataFrame, column: str):
     return F.col(column).cast("array<double>")
 
 
+def _unknown_category(features, position: int, arity: int):
+    """Whether a vector's categorical value is not one of 0 .. arity - 1."""
+    value = F.get(features, F.lit(position))
+    return value.isNull() | F.isnan(value) | (value < 0) | (value >= arity) | (value != F.floor(value))
+
+
 class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpointInterval):
     maxDepth = Param(Params._dummy(), "maxDepth", "maximum depth of the tree (>= 0)",
                      typeConverter=TypeConverters.toInt)
@@ -118,6 +124,7 @@ class _ExactTreeEstimator(Estimator, _ExactTreeParams):
             F.min(F.size(feats)).alias("min_width"),
             F.max(label).alias("max_label"),
             F.count_if(bad).alias("bad_labels"),
+            *[F.count_if(_unknown_category(feats, f, k)).alias(f"bad_{f}") for f, k in sorted(arities.items())],
             F.count(F.lit(1)).alias("rows"),
         ).first()
         if not summary["rows"]:
@@ -130,12 +137,30 @@ class _ExactTreeEstimator(Estimator, _ExactTreeParams):
         bad_positions = [f for f in arities if not 0 <= f < width]
         if bad_positions:
             raise ValueError(f"categorical positions outside the vector: {bad_positions}")
+        unknown = [f for f in sorted(arities) if summary[f"bad_{f}"]]
+        if unknown:
+            raise ValueError(f"features at {unknown} hold values that are not categories of theirs")
         info = {"num_features": width}
         if self._task == "classification":
             declared = classes_from_metadata(dataset.schema[self.getLabelCol()])
             info["num_classes"] = max(declared or 0, int(summary["max_label"]) + 1)
         return FeatureSpec(width, arities), info
 
+    def setMaxDepth(self, value: int):
+        return self._set(maxDepth=value)
+
+    def setMaxBins(self, value: int):
+        return self._set(maxBins=value)
+
+    def setMinInfoGain(self, value: float):
+        return self._set(minInfoGain=value)
+
+    def setMinInstancesPerNode(self, value: int):
+        return self._set(minInstancesPerNode=value)
+
+    def setImpurity(self, value: str):
+        return self._set(impurity=value)
+
     def _fit(self, dataset: DataFrame) -> "ExactTreeModel":
         spec, info = self._spec_and_size(dataset)
         name = self.getImpurity()

@@ -84,6 +84,19 @@ def fit_deep_classifier(spark: SparkSession, base: str, store: str | None = None
     return fit_single(spark, base, "gini", 20, store, "deep-tree")
 
 
+def fit_classifier_binary_ordered(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Exact depth-5 Gini tree that tells settled renewals from losses.
+
+    Categories are ordered by their class balance, so the best prefix is the
+    best of all ways to divide them.
+    """
+    params = TreeParams(Impurity("gini", 2), max_depth=5).validate()
+    spec = load_feature_spec(spark, base)
+    settled = read_table(spark, base, "renewals").where("renewed in (0, 1)").select("row_id", F.col("renewed").alias("label")).distinct()
+    rows = classification_rows(clean_points(spark, base, spec).drop("label").join(settled, "row_id"))
+    return write_table(node_table(fit_trees(rows, spec, params)), spark, "renewal-tree", store)
+
+
 def fit_depth0(spark: SparkSession, base: str) -> DataFrame:
     """Single-leaf trees from global statistics, one row per task."""
     spec = load_feature_spec(spark, base)

@@ -87,6 +87,14 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("arity", T.IntegerType()),
         ]
     ),
+    "renewals": T.StructType(
+        [
+            T.StructField("row_id", T.LongType()),
+            T.StructField("renewed", T.DoubleType()),
+            T.StructField("town", T.StringType()),
+            T.StructField("offer", T.StringType()),
+        ]
+    ),
     "fit_settings": T.StructType(
         [
             T.StructField("setting_id", T.IntegerType()),

@@ -84,10 +84,12 @@ def brute_tree(X, y, arities, name, num_classes=5, max_depth=5, max_bins=32, min
                         cands.append(("categorical", None, left, m, float(m), np.isin(x.astype(int), left)))
                 else:
                     cstats = {c: _stats(ys[x.astype(int) == c], task, num_classes) for c in cats}
-                    if task == "classification":
-                        cent = {c: impurity(cstats[c], name) for c in cats}
+                    if task == "regression":
+                        cent = {c: round(cstats[c][1] / cstats[c][0], dec) for c in cats}
+                    elif num_classes == 2:
+                        cent = {c: round((cstats[c][1] - cstats[c][0]) / sum(cstats[c]), dec) for c in cats}
                     else:
-                        cent = {c: cstats[c][1] / cstats[c][0] for c in cats}
+                        cent = {c: round(impurity(cstats[c], name), dec) for c in cats}
                     order = sorted(cats, key=lambda c: (cent[c], c))
                     for k in range(1, len(order)):
                         left = sorted(int(c) for c in order[:k])

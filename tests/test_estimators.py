@@ -105,3 +105,27 @@ def test_bad_labels_are_refused(spark):
         ExactTreeClassifier().fit(df)
     with pytest.raises(ValueError):
         ExactTreeRegressor(impurity="gini")
+
+
+def test_two_classes_split_categories_by_their_balance(spark):
+    rows = [(float(c), 1.0 if c in (0, 3) else 0.0) for c in range(4) for _ in range(5)]
+    df = spark.createDataFrame([(label, Vectors.dense([c])) for c, label in rows], ["label", "features"])
+    model = ExactTreeClassifier(categoricalFeatures={0: 4}).setMaxDepth(1).fit(df)
+    root = _node_dict(model)[1]
+    assert root["left_categories"] == [1, 2] and math.isclose(root["gain"], 0.5)
+
+
+def test_categories_with_reordered_class_counts_tie(spark):
+    counts = {0: (3, 0, 0, 1, 1), 1: (0, 0, 1, 1, 3), 2: (1, 3, 0, 1, 0)}
+    rows = [(float(k), Vectors.dense([float(c)])) for c, own in counts.items() for k, n in enumerate(own) for _ in range(n)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    model = ExactTreeClassifier(categoricalFeatures={0: 3}, maxDepth=1, maxBins=2).fit(df)
+    assert _node_dict(model)[1]["left_categories"] in ([0], [0, 1])
+
+
+@pytest.mark.parametrize("value", [5.0, 1.5, -1.0, float("nan")])
+def test_fit_refuses_values_that_are_no_category(spark, value):
+    df = spark.createDataFrame([(0.0, Vectors.dense([0.0])), (1.0, Vectors.dense([value]))], ["label", "features"])
+    for estimator in (ExactTreeClassifier, ExactTreeRegressor):
+        with pytest.raises(ValueError, match="not categories"):
+            estimator(categoricalFeatures={0: 2}).fit(df)
