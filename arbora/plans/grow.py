@@ -42,7 +42,7 @@ from arbora.operators.splits import (
     unordered_arity_limit,
     value_stats,
 )
-from arbora.session import checkpoint_dir, shuffle_partitions, sized_side, window_group_limit
+from arbora.session import Scratch, checkpoint_dir, shuffle_partitions, sized_side, window_group_limit
 from arbora.sources.catalog import FeatureSpec
 
 MAX_SUPPORTED_DEPTH = 62
@@ -201,14 +201,13 @@ class TreeGrower:
             F.col("tree").cast("long").alias("tree"), F.lit(1).cast("long").alias("node_id"), "y", *vec_cols
         )
         parallelism = spark.sparkContext.defaultParallelism
-        if assigned.rdd.getNumPartitions() < parallelism:
-            # Few input files: spread the per-row explode work over all cores.
-            assigned = assigned.repartition(parallelism)
-        assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+        # Exploding rows costs far more than their bytes suggest, so few input files are spread over all cores.
+        assigned = assigned.repartition(max(parallelism, shuffle_partitions(spark))).persist(StorageLevel.MEMORY_AND_DISK)
+        scratch = Scratch(spark, "tree-levels")
         stale: list[DataFrame] = []
         try:
             root = assigned.groupBy(*NODE_KEYS).agg(*imp.aggregations("y", prefix="t_"))
-            level = _level_frame(root, imp, 0).checkpoint()
+            level = scratch.keep(_level_frame(root, imp, 0))
             node_frames: list[DataFrame] = []
             can_split = (
                 (F.col("impurity") > 0) & (F.col("n") >= 2 * F.col("p_min_inst"))
@@ -239,7 +238,7 @@ class TreeGrower:
                     stale.append(assigned)
                     chained += 1
                     if depth % self.checkpoint_interval == 0 or chained >= MAX_PERSIST_CHAIN:
-                        assigned = moved.checkpoint()
+                        assigned = scratch.keep(moved)
                         chained = 0
                     else:
                         assigned = moved.persist(StorageLevel.MEMORY_AND_DISK)
@@ -247,12 +246,12 @@ class TreeGrower:
                 if levels_out is not None:
                     cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
                     levels_out.append((depth, best_per_feature(cands).checkpoint()))
-                best = best_per_node(cands).withColumn("num_categories", self._num_categories()).checkpoint()
+                best = scratch.keep(best_per_node(cands).withColumn("num_categories", self._num_categories()))
                 if levels_out is not None:
                     cands.unpersist()
                 while stale:
                     stale.pop().unpersist()
-                node_frames.append(_node_rows(level, best, imp).checkpoint())
+                node_frames.append(scratch.keep(_node_rows(level, best, imp)))
                 last_splits = best.select(
                     *NODE_KEYS,
                     F.col("feature").alias("s_feature"), F.col("kind").alias("s_kind"),
@@ -273,6 +272,7 @@ class TreeGrower:
             for frame in stale:
                 frame.unpersist()
             assigned.unpersist()
+            scratch.close()
 
 
 def fit_trees(points: DataFrame, spec: FeatureSpec, params: TreeParams, sparse: bool = False,

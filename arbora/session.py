@@ -64,6 +64,28 @@ def new_store_path(spark: SparkSession, name: str) -> str:
     return f"{default_store(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Frames of one job, kept as Parquet below the shared store until it ends.
+
+    Unlike a checkpoint, a frame read back has the size of its files, so the
+    planner's estimates stay small however many frames follow from each other.
+    ``close`` deletes the folder made for them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.count = spark, new_store_path(spark, name), 0
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def close(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _int_conf(spark: SparkSession, key: str, default: int) -> int:
     try:
         value = spark.conf.get(key, None)
