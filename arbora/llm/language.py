@@ -109,7 +109,8 @@ def fit(
     sharpness = min((float(k) for k in np.geomspace(0.05, 5, 25)), key=loss) if len(truth) else 1.0
     right = chance(sharpness) if len(truth) else np.ones((1, 1))
     right = right.max(1)[right.argmax(1) == truth] if len(truth) else right.ravel()
-    least = min(float(np.quantile(right, lost)) if len(right) else 0.5, 0.5)
+    # A text in several known languages scores low without being unknown, so no more than a fifth above chance is asked.
+    least = min(float(np.quantile(right, lost)) if len(right) else 0.5, 1.2 / len(languages), 0.5)
     return LanguageModel(languages, table.astype(np.float32), sharpness, least)
 
 
