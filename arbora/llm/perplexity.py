@@ -258,11 +258,13 @@ def score_texts(
 
 def _shrink(values: np.ndarray) -> bytes:
     """Compress integers byte by byte of their places, since the upper bytes hardly vary."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), codec="zstd", asbytes=True)
 
 
 def _restore(data: bytes, n: int, kind: type) -> np.ndarray:
     """Undo ``_shrink`` for ``n`` integers."""
+    if not n:
+        return np.zeros(0, kind)
     size = np.dtype(kind).itemsize
     whole = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(whole.reshape(size, n).T).view(kind).ravel()
