@@ -35,7 +35,7 @@ BLOCK = 512
 MAGIC = b"PFB1"
 PACKED_SHARE = 0.95  # share of a block's ids that its width holds
 CACHED_WORDS = 1_000_000  # parts of texts whose ids a worker remembers
-CACHED_UNITS = 500_000  # longer stretches, from one space to the next
+CACHED_UNITS = 1_000_000  # longer stretches, from one space to the next
 
 # How byte-level encoders part a text before merging; no merge crosses a part.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -99,13 +99,15 @@ class Encoder:
     """A tokenizer that remembers the ids of what it has met, which most words are.
 
     A text may be cut before any single space: it always belongs to what follows
-    it.  So stretches between spaces are looked up whole, and only new ones are
-    parted further.
+    it.  So stretches between spaces are looked up whole.  New ones are encoded
+    in one go, a line for each, since no merge crosses the line break before a
+    space; those with white space of their own are parted further.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
+        [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.parts: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
 
@@ -118,10 +120,21 @@ class Encoder:
         if len(self.units) + len(new) > CACHED_UNITS:
             self.units = {}
             new = list(set(units))
-        found = self._by_parts([first, *[" " + u for u in new]])
-        self.units.update(zip(new, found[1:], strict=True))
+        plain = [u for u in new if u.split() == [u]]
+        if plain:
+            self.units.update(zip(plain, self._by_lines(plain), strict=True))
+        other = [u for u in new if u not in self.units]
+        found = self._by_parts([first, *[" " + u for u in other]])
+        self.units.update(zip(other, found[1:], strict=True))
         return found[0] + b"".join(map(self.units.__getitem__, units))
 
+    def _by_lines(self, units: list[str]) -> list[bytes]:
+        """Ids of each unit with a space before it; none holds white space."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + "\n ".join(units)], add_special_tokens=False)[0].ids, np.uint32)
+        breaks = (np.flatnonzero(ids == self.line_break) * 4).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *[x + 4 for x in breaks]], [*breaks, len(data)], strict=True)]
+
     def _by_parts(self, texts: list[str]) -> list[bytes]:
         parts = [_PARTS.findall(t) for t in texts]
         met = {p for own in parts for p in own}
