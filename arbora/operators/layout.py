@@ -133,22 +133,23 @@ def column_blocks_audit(blocks: DataFrame, clean: DataFrame, num_features: int)
     )
 
 
-def nonzeros_dense(rows: DataFrame, table_name: str) -> DataFrame:
+def nonzeros_dense(rows: DataFrame, width: int, table_name: str) -> DataFrame:
     """Non-zero count per position of dense rows (features ARRAY<DOUBLE>);
     NaN and infinities count, -0.0 does not."""
-    cells = rows.select(F.posexplode("features").alias("feature", "value"))
-    return cells.groupBy("feature").agg(F.count_if(F.col("value") != 0.0).alias("nonzeros")).select(
-        F.lit(table_name).alias("table_name"), F.col("feature").cast("int").alias("feature"),
-        F.col("nonzeros").cast("long").alias("nonzeros"),
-    )
+    return _nonzeros(rows.select(F.posexplode("features").alias("feature", "value")), width, table_name)
 
 
 def nonzeros_sparse(rows: DataFrame, width: int, table_name: str) -> DataFrame:
     """Non-zero count per position of sparse rows (indices, values), zero
     counts included for positions never stored."""
     cells = rows.select(F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("values").alias("value"))))
+    return _nonzeros(cells, width, table_name)
+
+
+def _nonzeros(cells: DataFrame, width: int, table_name: str) -> DataFrame:
+    """Non-zero count of every position below ``width``, those without cells included."""
     counts = cells.groupBy("feature").agg(F.count_if(F.col("value") != 0.0).alias("nonzeros"))
-    every = rows.sparkSession.range(width).select(F.col("id").cast("int").alias("feature"))
+    every = cells.sparkSession.range(width).select(F.col("id").cast("int").alias("feature"))
     return every.join(counts, "feature", "left").select(
         F.lit(table_name).alias("table_name"), "feature", F.coalesce("nonzeros", F.lit(0)).cast("long").alias("nonzeros")
     )

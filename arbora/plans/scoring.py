@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from arbora.functions.calendar import utc_date, utc_week
 from arbora.functions.vectors import decode_dense
-from arbora.session import sized_side
-from arbora.sources.models import load_valid_models, model_report
+from arbora.session import new_store_path, sized_side
+from arbora.sources.models import load_valid_models
 from arbora.sources.tables import read_table
 
 NUM_FEATURES = 20
@@ -122,12 +122,11 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     ).select("event_id", "_f.*", "copies")
 
 
-def score_requests(events: DataFrame, models: ModelSet, valid_ids: DataFrame, trail_unknown: bool = False
-                   ) -> DataFrame:
+def score_requests(events: DataFrame, models: ModelSet, trail_unknown: bool = False) -> DataFrame:
     """Score distinct requests: status, leaf_id and prediction (null unless ok)."""
     decoded = events.withColumn("features_d", decode_dense("features", NUM_FEATURES))
     marked = decoded.join(
-        sized_side(events.sparkSession, valid_ids.select("model_id", F.lit(True).alias("_valid")), models.node_rows),
+        sized_side(events.sparkSession, models.packed.select("model_id", F.lit(True).alias("_valid")), models.node_rows),
         "model_id", "left",
     )
     status = (
@@ -149,19 +148,19 @@ def score_requests(events: DataFrame, models: ModelSet, valid_ids: DataFrame, tr
 
 def scored_events(spark: SparkSession, base: str, trail_unknown: bool = False) -> DataFrame:
     """All distinct scoring requests scored with their stored model."""
-    raw = read_table(spark, base, "tree_models")
-    valid = load_valid_models(spark, base)
-    ids = model_report(raw).filter(F.col("status") == "valid").select("model_id")
-    models = ModelSet(valid)
+    models = ModelSet(load_valid_models(spark, base))
     events = first_arrivals(read_table(spark, base, "scoring_events"))
-    return score_requests(events, models, ids, trail_unknown).join(
-        F.broadcast(models.tasks), "model_id", "left"
+    return score_requests(events, models, trail_unknown).join(
+        sized_side(spark, models.tasks, models.node_rows), "model_id", "left"
     )
 
 
-def score_events_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Leaf and prediction per distinct request, with its earliest arrival."""
-    return scored_events(spark, base).select("event_id", "model_id", "arrived_at", "status", "leaf_id", "prediction")
+def score_events_batch(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Write leaf and prediction per distinct request, with its earliest arrival, and return the table."""
+    scored = scored_events(spark, base).select("event_id", "model_id", "arrived_at", "status", "leaf_id", "prediction")
+    path = f"{store.rstrip('/')}/scored-events" if store else new_store_path(spark, "scored-events")
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def leaf_assignment(spark: SparkSession, base: str) -> DataFrame:
@@ -256,7 +255,7 @@ def model_agreement(spark: SparkSession, base: str) -> DataFrame:
     )
     return stacked.select(
         "p.model_a", "p.model_b", F.col("events").cast("long").alias("events"),
-        F.col("p.agree").cast("long").alias("agree"), (F.col("p.agree") / F.col("events")).alias("agreement"),
+        F.col("p.agree").cast("long").alias("agree"), F.try_divide("p.agree", "events").alias("agreement"),
     )
 
 

@@ -208,8 +208,8 @@ def distinct_values_approx(spark: SparkSession, base: str, rsd: float = 0.01) ->
     """HyperLogLog++ estimate of distinct non-NaN values per continuous feature."""
     spec = load_feature_spec(spark, base)
     cells = _continuous_cells(clean_points(spark, base, spec), spec.continuous)
-    return cells.filter(~F.isnan("value")).groupBy("feature").agg(
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct")
+    return cells.groupBy("feature").agg(
+        F.approx_count_distinct(F.when(~F.isnan("value"), F.col("value")), rsd).cast("long").alias("approx_distinct")
     )
 
 
@@ -267,7 +267,8 @@ def nonzeros_per_column(spark: SparkSession, base: str) -> DataFrame:
     """Non-zero values per position in the clean points and the sparse rows."""
     from arbora.plans.training import SPARSE_WIDTH
 
-    dense = layout.nonzeros_dense(clean_points(spark, base), "labeled_points")
+    spec = load_feature_spec(spark, base)
+    dense = layout.nonzeros_dense(clean_points(spark, base, spec), spec.num_features, "labeled_points")
     sparse = layout.nonzeros_sparse(valid_sparse_rows(spark, base), SPARSE_WIDTH, "sparse_points")
     return dense.unionByName(sparse)
 

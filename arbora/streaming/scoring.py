@@ -24,15 +24,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.plans.scoring import ModelSet, first_arrivals, score_requests
-from arbora.sources.models import load_valid_models, model_report
-from arbora.sources.tables import read_stream, read_table
+from arbora.session import new_store_path, sized_side
+from arbora.sources.models import load_valid_models
+from arbora.sources.tables import read_stream
 
 REPLAY_WINDOW = dt.timedelta(hours=48)
 
+# Error conditions of reading a sink that no batch has finished writing to.
+_NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 SINK_COLUMNS = [
     "event_id", "model_id", "entity_id", "event_time", "arrived_at", "outcome", "status", "leaf_id",
     "prediction", "task", "copies", "is_first",
@@ -47,25 +52,27 @@ class StreamScorer:
         self.spark = spark
         self.sink = sink.rstrip("/")
         self.replay_window = replay_window
-        raw = read_table(spark, models_base, "tree_models")
-        valid = load_valid_models(spark, models_base).persist()
-        self.valid_ids = model_report(raw).filter(F.col("status") == "valid").select("model_id").persist()
-        self.models = ModelSet(valid)
-        self.tasks = self.models.tasks.persist()
+        self.models = ModelSet(load_valid_models(spark, models_base))
 
     def _history(self, batch_id: int, since) -> DataFrame | None:
         try:
             written = self.spark.read.parquet(self.sink)
-        except Exception:
-            return None
-        if "batch_id" not in written.columns:
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_WRITTEN:
+                raise  # a failed read must not pass for an empty history, or replays count as new
             return None
         return written.filter(
             (F.col("batch_id") < batch_id) & F.col("is_first") & (F.col("arrived_at") >= F.lit(since))
         ).select("event_id").distinct()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch)
+        firsts = first_arrivals(batch).persist()
+        try:
+            self._write(firsts, batch_id)
+        finally:
+            firsts.unpersist()
+
+    def _write(self, firsts: DataFrame, batch_id: int) -> None:
         first_seen = firsts.agg(F.min("arrived_at")).first()[0]
         if first_seen is None:
             return
@@ -76,7 +83,9 @@ class StreamScorer:
         else:
             seen = firsts.limit(0)
             new = firsts
-        scored = score_requests(new, self.models, self.valid_ids).join(F.broadcast(self.tasks), "model_id", "left")
+        scored = score_requests(new, self.models).join(
+            sized_side(self.spark, self.models.tasks, self.models.node_rows), "model_id", "left"
+        )
         scored = scored.withColumn("is_first", F.lit(True))
         replays = seen.select(
             "event_id", "model_id", "entity_id", "event_time", "arrived_at", "outcome",
@@ -137,8 +146,6 @@ def hourly_prediction_counts(sink_rows: DataFrame) -> DataFrame:
 
 
 def _run_to_end(spark: SparkSession, base: str) -> DataFrame:
-    from arbora.session import new_store_path
-
     root = new_store_path(spark, "stream")
     query = run_scoring_stream(spark, base, f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
