@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbora.session import checkpoint_dir
+from arbora.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours is never gathered in one task.  Returns ``node, root``; a node
     without edges to others is absent, and so is every null.
     """
-    checkpoint_dir(edges.sparkSession)
+    scratch = Scratch(edges.sparkSession, "components")
     current = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    current, state = _fixed(current)
+    current, state = _fixed(scratch, current)
     while state[0]:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -32,17 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
             ).alias("edge")
         )
-        following, after = _fixed(linked.select("edge.*").where("a != b").distinct())
+        following, after = _fixed(scratch, linked.select("edge.*").where("a != b").distinct())
         if after == state:
             break
         current, state = following, after
+    current = current.checkpoint()
+    scratch.close()
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
 
 
-def _fixed(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """Cut the lineage on shared storage and describe the edge set by its size and checksum."""
-    edges = edges.checkpoint()
+def _fixed(scratch: Scratch, edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Store the edges and describe the set by its size and checksum."""
+    edges = scratch.keep(edges)
     row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.sum(F.expr("xxhash64(b, a) >> 24"))).first()
     return edges, tuple(row)

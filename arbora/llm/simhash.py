@@ -80,21 +80,35 @@ def _balls(prints: np.ndarray, lead: int, tails: list[np.ndarray], part: int, pa
 
 
 def _links(prints: np.ndarray, values: np.ndarray, owners: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link fingerprints that share a value: each to the next one, after checking their distance."""
+    """Link fingerprints that share a value and are near enough; each that does is linked to the first of its group."""
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
     same = np.flatnonzero(values[1:] == values[:-1])
     pairs = np.unique(np.stack([owners[same], owners[same + 1]], 1), axis=0)
-    a, b = prints[pairs[:, 0]], prints[pairs[:, 1]]
-    near = np.bitwise_count(a ^ b) <= max_bits
-    return a[near], b[near]
+    near = np.bitwise_count(prints[pairs[:, 0]] ^ prints[pairs[:, 1]]) <= max_bits
+    first = _first_reachable(len(prints), pairs[near, 0], pairs[near, 1])
+    linked = np.flatnonzero(first != np.arange(len(prints)))
+    return prints[linked], prints[first[linked]]
+
+
+def _first_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` nodes that each can reach over the links ``a, b``."""
+    first = np.arange(n)
+    while (apart := first[a] != first[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while (further := first[first] != first).any():
+            first[further] = first[first[further]]
+    return first
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Edges ``a, b`` that connect all distinct ``fingerprint`` values within ``max_bits`` of each other.
 
-    Fingerprints that share a ball value form a chain of links instead of all
-    their pairs, which joins the same ones without growing with their square.
+    Fingerprints that share a ball value form a chain of verified links instead
+    of all their pairs, and each task gives its chains as stars.  That joins the
+    same ones without growing with their square, and leaves short ways between
+    them.  An edge may repeat.
     """
     if max_bits % 2 or not 0 <= max_bits <= 8:
         raise ValueError("max_bits must be an even number from 0 to 8")
@@ -130,7 +144,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     dealt = prints.select("fingerprint").mapInArrow(deal, "lead int, part int, prints binary")
     # Comparing costs far more than the bytes sent suggest, so the partitions keep their number.
     dealt = dealt.repartition(shuffle_partitions(prints.sparkSession), "lead", "part")
-    return dealt.groupBy("lead", "part").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy("lead", "part").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
