@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from arbora.llm.batches import slices
 from arbora.session import new_store_path, sized_side
@@ -34,12 +35,40 @@ from arbora.sources.tables import table_path
 BLOCK = 512
 MAGIC = b"PFB1"
 PACKED_SHARE = 0.95  # share of a block's ids that its width holds
-CACHED_WORDS = 1_000_000  # parts of texts whose ids a worker remembers
-CACHED_UNITS = 1_000_000  # longer stretches, from one space to the next
+REMEMBERED = 1_000_000  # stretches of text whose ids a worker remembers from one text to the next
 
 # How byte-level encoders part a text before merging; no merge crosses a part.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The character that stands for each byte in their vocabularies: printable ones stand for themselves.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+
+
+def _squeeze(blocks: np.ndarray, width: int) -> np.ndarray:
+    """Pack the lower ``width`` bits of each value; eight values fill ``width`` bytes."""
+    values = blocks.reshape(-1, 8).astype(np.uint64) & np.uint64((1 << width) - 1)
+    out = np.zeros((len(values), width), np.uint8)
+    for i in range(8):
+        first, bit = divmod(i * width, 8)
+        moved = values[:, i] << np.uint64(bit)
+        for k in range(-(-(bit + width) // 8)):
+            out[:, first + k] |= (moved >> np.uint64(8 * k)).astype(np.uint8)
+    return out.reshape(len(blocks), BLOCK // 8 * width)
+
+
+def _spread(packed: np.ndarray, width: int) -> np.ndarray:
+    """Values of blocks that ``_squeeze`` packed."""
+    octets = packed.reshape(len(packed) * BLOCK // 8, width)
+    out = np.zeros((len(octets), 8), np.uint32)
+    for i in range(8):
+        first, bit = divmod(i * width, 8)
+        held = np.zeros(len(octets), np.uint64)
+        for k in range(-(-(bit + width) // 8)):
+            held |= octets[:, first + k].astype(np.uint64) << np.uint64(8 * k)
+        out[:, i] = held >> np.uint64(bit) & np.uint64((1 << width) - 1)
+    return out.reshape(len(packed), BLOCK)
+
 
 def pack(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids into one segment."""
@@ -54,8 +83,7 @@ def pack(ids: np.ndarray) -> bytes:
     bodies: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths) if n else ():
         own = np.flatnonzero(widths == width)
-        bits = np.unpackbits(rest[own].view(np.uint8).reshape(len(own), BLOCK, 4), axis=2, bitorder="little")[:, :, :width]
-        packed = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")
+        packed = _squeeze(rest[own], int(width))
         for row, i in enumerate(own):
             more = np.flatnonzero(needed[i] > width)
             head = least[i].tobytes() + bytes([width, 0]) + np.uint16(len(more)).tobytes()
@@ -83,9 +111,7 @@ def unpack(segment: bytes, first: int = 0, last: int | None = None) -> np.ndarra
         own = np.flatnonzero(widths == width)
         size = BLOCK * int(width) // 8
         packed = np.stack([np.frombuffer(segment, np.uint8, size, heads[i] + 8) for i in own])
-        bits = np.zeros((len(own), BLOCK, 32), np.uint8)
-        bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK, width)
-        out[own] = np.packbits(bits, axis=2, bitorder="little").view(np.uint32)[:, :, 0]
+        out[own] = _spread(packed, int(width))
         for i in own:
             more = int.from_bytes(segment[heads[i] + 6 : heads[i] + 8], "little")
             at = heads[i] + 8 + size
@@ -99,56 +125,64 @@ class Encoder:
     """A tokenizer that remembers the ids of what it has met, which most words are.
 
     A text may be cut before any single space: it always belongs to what follows
-    it.  So stretches between spaces are looked up whole.  New ones are encoded
-    in one go, a line for each, since no merge crosses the line break before a
-    space; those with white space of their own are parted further.
+    it.  So stretches between spaces are looked up whole, and only the parts of
+    new ones are merged.  Those are given to the tokenizer many at a time, in the
+    alphabet of its vocabulary, with line breaks between them.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.parts: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
+        self.merger = Tokenizer.from_str(content)
+        self.merger.encode_special_tokens = True
+        self.merger.pre_tokenizer = Split(chr(_ALPHABET[10]), "isolated")
+        self.units: dict[str, bytes] = {}  # ids of a space and the text named
+        self.parts: dict[str, bytes] = {}  # ids of parts that begin without a space
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        if len(self.units) + len(self.parts) > REMEMBERED:
+            self.units, self.parts = {}, {}
         if "  " in text:
-            return self._by_parts([text])[0]
+            parts = _PARTS.findall(text)
+            self._learn(set(parts))
+            return self._ids(parts)
         first, *units = text.split(" ")
-        new = list(set(units).difference(self.units))
-        if len(self.units) + len(new) > CACHED_UNITS:
-            self.units = {}
-            new = list(set(units))
-        plain = [u for u in new if u.split() == [u]]
-        if plain:
-            self.units.update(zip(plain, self._by_lines(plain), strict=True))
-        other = [u for u in new if u not in self.units]
-        found = self._by_parts([first, *[" " + u for u in other]])
-        self.units.update(zip(other, found[1:], strict=True))
-        return found[0] + b"".join(map(self.units.__getitem__, units))
-
-    def _by_lines(self, units: list[str]) -> list[bytes]:
-        """Ids of each unit with a space before it; none holds white space."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + "\n ".join(units)], add_special_tokens=False)[0].ids, np.uint32)
-        breaks = (np.flatnonzero(ids == self.line_break) * 4).tolist()
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *[x + 4 for x in breaks]], [*breaks, len(data)], strict=True)]
-
-    def _by_parts(self, texts: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(t) for t in texts]
-        met = {p for own in parts for p in own}
-        new = list(met.difference(self.parts))
-        if len(self.parts) + len(new) > CACHED_WORDS:
-            self.parts = {}
-            new = list(met)
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
+        new = set(units).difference(self.units)
+        words = {u for u in new if u.isalpha()}
+        start = _PARTS.findall(first)
+        parted = {u: _PARTS.findall(" " + u) for u in new - words}
+        self._learn({" " + w for w in words}.union(start, *parted.values()))
+        for unit, parts in parted.items():
+            self.units[unit] = self._ids(parts)
+        return self._ids(start) + b"".join(map(self.units.__getitem__, units))
+
+    def _ids(self, parts: list[str]) -> bytes:
+        return b"".join([self.units[p[1:]] if p[0] == " " else self.parts[p] for p in parts])
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of those parts that are new."""
+        new = [p for p in parts if (p[1:] not in self.units if p[0] == " " else p not in self.parts)]
+        lines = [p for p in new if "\n" not in p]
+        broken = [p for p in new if "\n" in p]
+        found = [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(broken, add_special_tokens=False)]
+        if lines:
+            spelled = "\n".join(lines).encode().decode("latin-1").translate(_ALPHABET)
+            ids = np.array(self.merger.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, np.uint32)
+            breaks = (np.flatnonzero(ids == self.line_break) * 4).tolist()
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *[x + 4 for x in breaks]], [*breaks, len(data)], strict=True)]
+        for part, own in zip(broken + lines, found, strict=True):
+            if part[0] == " ":
+                self.units[part[1:]] = own
+            else:
+                self.parts[part] = own
 
 
 @cache
 def _encoder(content: str) -> Encoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
     return Encoder(content)
 
 
@@ -159,7 +193,6 @@ def write_packed(documents: DataFrame, path: str, tokenizer: str, *, id_column:
     document ends with the id ``end``; null and blank texts have at least that.
     Null ids come first, and rows that repeat an id follow each other.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     kept = documents.sparkSession.sparkContext.broadcast(tokenizer)
