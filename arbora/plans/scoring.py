@@ -210,6 +210,26 @@ def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def leaf_probability_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted class probability against the observed outcome rate, per
+    classification model and tenth of probability.
+
+    A prediction's probability is its class's share of the training rows of the
+    leaf.  Tenths are cut on whole counts, so a share on a border never slips.
+    """
+    counts = read_table(spark, base, "leaf_counts").distinct().withColumnRenamed("node_id", "leaf_id")
+    rows = _known_outcomes(spark, base).filter(F.col("task") == "classification")
+    joined = rows.join(sized_side(spark, counts, counts.count()), ["model_id", "leaf_id"])
+    own = F.get("class_counts", F.col("prediction").cast("int")).cast("long")
+    total = F.aggregate("class_counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count.cast("long"))
+    shares = joined.withColumn("_own", own).withColumn("_total", total)
+    hits = F.count_if(F.col("prediction") == F.col("outcome"))
+    return shares.groupBy("model_id", F.expr("cast(least(9, 10 * _own div _total) as int)").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("requests"), F.avg(F.col("_own") / F.col("_total")).alias("mean_probability"),
+        hits.alias("hits"), (hits / F.count(F.lit(1))).alias("observed_rate"),
+    )
+
+
 def leaf_population(spark: SparkSession, base: str) -> DataFrame:
     """Scored requests per leaf of every valid tree, unused leaves included."""
     valid = load_valid_models(spark, base)

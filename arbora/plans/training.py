@@ -23,6 +23,10 @@ from arbora.sources.settings import validated_settings
 from arbora.sources.tables import read_table
 
 SPARSE_WIDTH = 5000
+GRID_SCHEMA = (
+    "setting_id int, node_id long, depth int, is_leaf boolean, n long, stats array<double>, impurity double, "
+    "gain double, prediction double, feature int, kind string, threshold double, left_categories array<int>"
+)
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, store: str | None = None) -> DataFrame:
@@ -125,6 +129,8 @@ def fit_settings_grid(spark: SparkSession, base: str, store: str | None = None)
     # Parameter sets are a small configuration table: one row per submitted set.
     chosen = settings.select("setting_id", "task", F.col("impurity_norm").alias("impurity"), "max_depth",
                              "max_bins", "min_info_gain", "min_instances").collect()
+    if not chosen:
+        return write_table(spark.createDataFrame([], GRID_SCHEMA), spark, "settings-trees", store)
     spec = load_feature_spec(spark, base)
     clean = clean_points(spark, base, spec)
     out = []
@@ -245,6 +251,24 @@ def split_candidates_level2(spark: SparkSession, base: str) -> DataFrame:
                        F.coalesce("gain", F.lit(0.0)).alias("gain"))
 
 
+def level_profile(nodes: DataFrame, max_depth: int) -> DataFrame:
+    """Work that each level of a classification tree brought: its nodes, those
+    searched for a split with their rows, and the rows moved on to children."""
+    classes = F.size(F.filter("stats", lambda count: count > 0))
+    searched = (F.col("depth") < max_depth) & (classes > 1)
+    sought = F.when(searched, F.col("n")).otherwise(0)
+    return nodes.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("nodes"), F.count_if(searched).alias("frontier_nodes"),
+        F.sum(sought).alias("frontier_rows"), F.max(sought).alias("largest_node"),
+        F.sum(F.when(F.col("is_leaf"), 0).otherwise(F.col("n"))).alias("routed_rows"),
+    )
+
+
+def fit_level_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Grow the depth-20 Gini tree and profile its levels, to size training runs."""
+    return level_profile(fit_deep_classifier(spark, base), 20)
+
+
 def tree_walk(rows: DataFrame, nodes: DataFrame, keys: list[str], steps: int) -> DataFrame:
     """Route dense rows (keys..., features) through trained node tables to the
     node reached after at most ``steps`` levels; adds ``node_id``."""

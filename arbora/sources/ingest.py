@@ -176,82 +176,67 @@ def version_report(summary: DataFrame) -> DataFrame:
 class VersionedPointStore:
     """A point table keyed by row_id that daily batches are upserted into.
 
-    Each applied batch writes a new snapshot folder and records its key in the
-    snapshot, so re-applying a batch after a failure is a no-op and a crash
-    between batches leaves the last complete snapshot readable.
+    Every merge writes a new snapshot: the table, then the names of the batches
+    in it, whose success marker completes the snapshot.  A merge that fails
+    leaves the last complete snapshot in force, and running it again counts no
+    batch twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._version = 0
-        self._applied: set[str] = set()
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def _versions(self, below: str = "") -> list[int]:
+        """Numbers of the snapshots that have a file or folder ``below`` them."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*{below}")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return [int(s.getPath().toString().removesuffix(below).rsplit("/v", 1)[1]) for s in found]
+
+    def _last(self, part: str) -> DataFrame | None:
+        version = max(self._versions("/batches/_SUCCESS"), default=None)
+        return None if version is None else self.spark.read.parquet(f"{self.path}/v{version:06d}/{part}")
 
     def current(self) -> DataFrame | None:
-        if self._version == 0:
-            return None
-        return self.spark.read.parquet(self._snapshot(self._version) + "/table")
-
-    def applied(self) -> set[str]:
-        return set(self._applied)
-
-    def merge(self, batch: DataFrame, batch_key: str) -> bool:
-        """Upsert ``batch`` (raw point rows) unless ``batch_key`` was applied."""
-        if batch_key in self._applied:
-            return False
-        incoming = merge_versions_summary(batch)
-        state = self.current()
-        merged = incoming if state is None else combine_summaries(state, incoming)
-        nxt = self._version + 1
-        merged.write.mode("overwrite").parquet(self._snapshot(nxt) + "/table")
-        keys = sorted(self._applied | {batch_key})
-        self.spark.createDataFrame([(k,) for k in keys], "batch string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._snapshot(nxt) + "/batches")
-        self._version = nxt
-        self._applied.add(batch_key)
-        return True
-
-    @classmethod
-    def reopen(cls, spark: SparkSession, path: str, version: int) -> "VersionedPointStore":
-        """Reopen the store at a complete snapshot, e.g. after a failed batch."""
-        store = cls(spark, path)
-        store._version = version
-        if version:
-            rows = spark.read.parquet(store._snapshot(version) + "/batches").collect()
-            store._applied = {r["batch"] for r in rows}
-        return store
+        """Version summary of every row_id, or None before the first merge."""
+        return self._last("table")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert those batches of ``rows`` (raw points and their ``batch``) that the table lacks.
+
+        Batches that wait together are merged together, which gives the same
+        table as one after another and rewrites it once.
+        """
+        table, applied = self.current(), self._last("batches")
+        if applied is not None:
+            rows = rows.join(applied, "batch", "left_anti")
+        merged, batches = merge_versions_summary(rows), rows.select("batch").distinct()
+        if table is not None:
+            merged, batches = combine_summaries(table, merged), batches.unionByName(applied)
+        snapshot = f"{self.path}/v{max(self._versions(), default=0) + 1:06d}"
+        merged.write.parquet(f"{snapshot}/table")
+        batches.coalesce(1).write.parquet(f"{snapshot}/batches")
+
+
+# What merge_labeled_point_versions returns for a new table, in plain SQL over the raw points.
+MERGE_LABELED_POINT_VERSIONS_SQL = """
+SELECT row_id,
+       CAST(count(DISTINCT ingested_at) AS INTEGER) AS versions,
+       min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at,
+       arg_max_null(label, ingested_at) AS label,
+       arg_max_null(target, ingested_at) AS target,
+       arg_min_null(label, ingested_at) IS DISTINCT FROM arg_max_null(label, ingested_at)
+           OR arg_min_null(target, ingested_at) IS DISTINCT FROM arg_max_null(target, ingested_at) AS changed
+FROM labeled_points
+GROUP BY row_id
+"""
 
 
 def merge_labeled_point_versions(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Versioned point table after all daily batches of ``labeled_points``.
+    """Merge the daily batches of ``labeled_points`` into a point table and report each row's versions.
 
-    Every daily batch is summarised per row_id in one aggregate keyed by
-    (row_id, batch date); the summaries are then combined with the same
-    associative upsert that ``VersionedPointStore.merge`` applies one batch at a
-    time, so the result equals sequential application in date order.
+    With a ``store`` that holds a table already, only batches it lacks are merged.
     """
-    raw = read_table(spark, base, "labeled_points")
-    store = store or new_store_path(spark, "point-versions")
-    daily = raw.withColumn("batch", utc_date("ingested_at"))
-    distinct_versions = daily.select("row_id", "batch", "ingested_at", "label", "target").dropDuplicates(
-        ["row_id", "ingested_at"]
-    )
-    per_batch = distinct_versions.groupBy("row_id", "batch").agg(
-        F.count(F.lit(1)).cast("int").alias("versions"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.min_by(F.struct("label", "target"), "ingested_at").alias("_first"),
-        F.max_by(F.struct("label", "target"), "ingested_at").alias("_last"),
-    ).select(
-        "row_id", "versions", "first_ingested_at", "last_ingested_at",
-        F.col("_first.label").alias("first_label"), F.col("_first.target").alias("first_target"),
-        F.col("_last.label").alias("label"), F.col("_last.target").alias("target"),
-    )
-    empty = per_batch.limit(0)
-    merged = combine_summaries(empty, per_batch)
-    merged.write.mode("overwrite").parquet(f"{store}/table")
-    return version_report(spark.read.parquet(f"{store}/table"))
+    points = VersionedPointStore(spark, store or new_store_path(spark, "point-versions"))
+    points.merge(read_table(spark, base, "labeled_points").withColumn("batch", utc_date("ingested_at")))
+    return version_report(points.current())

@@ -95,6 +95,13 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("offer", T.StringType()),
         ]
     ),
+    "leaf_counts": T.StructType(
+        [
+            T.StructField("model_id", T.LongType()),
+            T.StructField("node_id", T.LongType()),
+            T.StructField("class_counts", T.ArrayType(T.DoubleType())),
+        ]
+    ),
     "fit_settings": T.StructType(
         [
             T.StructField("setting_id", T.IntegerType()),

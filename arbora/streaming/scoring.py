@@ -38,21 +38,22 @@ REPLAY_WINDOW = dt.timedelta(hours=48)
 # Error conditions of reading a sink that no batch has finished writing to.
 _NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-SINK_COLUMNS = [
-    "event_id", "model_id", "entity_id", "event_time", "arrived_at", "outcome", "status", "leaf_id",
-    "prediction", "task", "copies", "is_first",
-]
+EVENT_COLUMNS = ["event_id", "model_id", "entity_id", "event_time", "arrived_at", "outcome"]
 
 
-class StreamScorer:
-    """foreachBatch handler writing scored first arrivals and replay counts."""
+class FirstArrivals:
+    """foreachBatch handler writing each request's first arrival and its replay counts."""
 
-    def __init__(self, spark: SparkSession, models_base: str, sink: str,
-                 replay_window: dt.timedelta = REPLAY_WINDOW):
+    carried = EVENT_COLUMNS
+
+    def __init__(self, spark: SparkSession, sink: str, replay_window: dt.timedelta = REPLAY_WINDOW):
         self.spark = spark
         self.sink = sink.rstrip("/")
         self.replay_window = replay_window
-        self.models = ModelSet(load_valid_models(spark, models_base))
+
+    def _describe(self, new: DataFrame) -> DataFrame:
+        """What to write of requests that arrived for the first time."""
+        return new
 
     def _history(self, batch_id: int, since) -> DataFrame | None:
         try:
@@ -66,7 +67,7 @@ class StreamScorer:
         ).select("event_id").distinct()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch).persist()
+        firsts = first_arrivals(batch.select(*self.carried)).persist()
         try:
             self._write(firsts, batch_id)
         finally:
@@ -83,31 +84,46 @@ class StreamScorer:
         else:
             seen = firsts.limit(0)
             new = firsts
+        replays = seen.select(*EVENT_COLUMNS, "copies", F.lit(False).alias("is_first"))
+        out = self._describe(new).withColumn("is_first", F.lit(True)).unionByName(replays, allowMissingColumns=True)
+        out.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+
+
+class StreamScorer(FirstArrivals):
+    """Writes first arrivals with the leaf and prediction of their stored model."""
+
+    carried = [*EVENT_COLUMNS, "features"]
+
+    def __init__(self, spark: SparkSession, models_base: str, sink: str,
+                 replay_window: dt.timedelta = REPLAY_WINDOW):
+        super().__init__(spark, sink, replay_window)
+        self.models = ModelSet(load_valid_models(spark, models_base))
+
+    def _describe(self, new: DataFrame) -> DataFrame:
         scored = score_requests(new, self.models).join(
             sized_side(self.spark, self.models.tasks, self.models.node_rows), "model_id", "left"
         )
-        scored = scored.withColumn("is_first", F.lit(True))
-        replays = seen.select(
-            "event_id", "model_id", "entity_id", "event_time", "arrived_at", "outcome",
-            F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("leaf_id"),
-            F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("string").alias("task"),
-            "copies", F.lit(False).alias("is_first"),
-        )
-        out = scored.select(*SINK_COLUMNS).unionByName(replays.select(*SINK_COLUMNS))
-        out.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+        return scored.select(*EVENT_COLUMNS, "status", "leaf_id", "prediction", "task", "copies")
 
 
-def run_scoring_stream(spark: SparkSession, base: str, sink: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True):
-    """Start (or resume from ``checkpoint``) the scoring stream over
-    ``scoring_events`` below ``base``; returns the streaming query."""
+def run_stream(spark: SparkSession, base: str, handler: FirstArrivals, checkpoint: str,
+               files_per_batch: int | None = None, available_now: bool = True):
+    """Start (or resume from ``checkpoint``) reading ``scoring_events`` below
+    ``base`` into ``handler``; returns the streaming query."""
     events = read_stream(spark, base, "scoring_events", files_per_batch)
-    writer = events.writeStream.foreachBatch(StreamScorer(spark, base, sink)).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def run_scoring_stream(spark: SparkSession, base: str, sink: str, checkpoint: str,
+                       files_per_batch: int | None = None, available_now: bool = True):
+    """Start (or resume from ``checkpoint``) the scoring stream over
+    ``scoring_events`` below ``base``; returns the streaming query."""
+    return run_stream(spark, base, StreamScorer(spark, base, sink), checkpoint, files_per_batch, available_now)
+
+
 def scored_table(sink_rows: DataFrame) -> DataFrame:
     """Scored table: one row per distinct event with its earliest arrival."""
     return sink_rows.filter("is_first").select("event_id", "model_id", "arrived_at", "status", "leaf_id", "prediction")
@@ -173,8 +189,10 @@ GROUP BY event_id
 
 
 def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the requests to the end and return each request once with its copies."""
-    return dedup_table(_run_to_end(spark, base))
+    """Stream the requests to the end, unscored, and return each once with its copies."""
+    root = new_store_path(spark, "stream")
+    run_stream(spark, base, FirstArrivals(spark, f"{root}/sink"), f"{root}/checkpoint").awaitTermination()
+    return dedup_table(spark.read.parquet(f"{root}/sink"))
 
 
 def stream_accuracy_hourly(spark: SparkSession, base: str) -> DataFrame:

@@ -13,10 +13,12 @@ import duckdb
 import pytest
 
 from arbora.plans import scoring, search, statistics
+from arbora.sources import ingest
 from arbora.streaming import scoring as stream
 
 CASES = {
     "event_lateness_by_model": (scoring.event_lateness_by_model, scoring.EVENT_LATENESS_BY_MODEL_SQL),
+    "merge_labeled_point_versions": (ingest.merge_labeled_point_versions, ingest.MERGE_LABELED_POINT_VERSIONS_SQL),
     "num_classes": (statistics.num_classes, statistics.NUM_CLASSES_SQL),
     "category_subsets": (search.category_subsets, search.CATEGORY_SUBSETS_SQL),
     "stream_dedup_events": (stream.stream_dedup_events, stream.STREAM_DEDUP_EVENTS_SQL),
