@@ -192,8 +192,8 @@ def score_texts(
                     first = np.zeros(len(data), bool)
                     first[1:] = data[:-1] == 32
                     first[starts + ORDER - 1] = True
-                    sums = np.add.reduceat(np.where(real, chance[cells] + share[data], 0), np.flatnonzero(first), dtype=np.float32)
-                    spelling.append(sums.astype(np.float16).tobytes())
+                    sums = np.add.reduceat(np.where(real, chance[cells] + share[data], 0), np.flatnonzero(first), dtype=np.float64)
+                    spelling.append(_coded(sums).tobytes())
                 words = words_of(part.column(0))
                 own, place = np.unique(words.hashes, return_inverse=True)
                 learned = np.repeat(np.array(part.column(2)), np.diff(words.bounds))
@@ -238,15 +238,16 @@ def score_texts(
                 counts = np.frombuffer(b"".join(parts.as_py()), np.uint32)[place].astype(np.int64)
                 bounds = np.concatenate([[0], np.cumsum(n)])
                 ending = bounds[1:] + np.arange(len(n))  # each text's end among all its tokens
-                spelling = 10 ** _restore(texts["spelling"].as_py(), int(n.sum()) + len(n), np.uint16).view(np.float16).astype(np.float64)
-                general = [(own * reliance + known) / (reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
+                spelling = _decoded(_restore(texts["spelling"].as_py(), int(n.sum()) + len(n), np.uint16))
+                # Natural logarithms throughout: the chance of a long word is too small for a float.
+                general = [_log_sum(own + np.log(reliance), known) - np.log(reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
                 text = np.repeat(np.arange(len(n)), n)
                 before, tables = _earlier(text * (int(place.max(initial=0)) + 1) + place, bounds, text)
                 seated = np.arange(len(text)) - bounds[text]
-                chance = before - discount * (before > 0) + (strength + discount * tables) * general[0]
-                ended = (strength + discount * _different(before, bounds)) * general[1] / (strength + n)
-                sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[bounds]) for v in (np.log10(counts + 1), counts > 0, np.log10(chance / (strength + seated)))]
-                scores = sums[2] + np.log10(ended)
+                chance = _log_sum(np.log(strength + discount * tables) + general[0], before - discount * (before > 0)) - np.log(strength + seated)
+                ended = np.log(strength + discount * _different(before, bounds)) + general[1] - np.log(strength + n)
+                sums = [np.bincount(text, v, len(n)) for v in (np.log10(counts + 1), counts > 0, chance)]
+                scores = (sums[2] + ended) / np.log(10)
                 base = sums[0] + np.log10(ends + 1) - (n + 1) * whole
                 columns = [texts["ids"].values, texts["training"].values, pa.array(n + 1), pa.array(sums[1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(scores)]
                 yield pa.record_batch(columns, names)
@@ -256,6 +257,22 @@ def score_texts(
     return joined.mapInArrow(finish, f"`{id_column}` {id_kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
+def _coded(scores: np.ndarray) -> np.ndarray:
+    """Log10 probabilities in 16 bits each, to a fortieth of a percent, for words of up to gigabytes."""
+    return np.clip(np.round((np.log(np.maximum(-scores, 1e-4)) + 9.25) * 2000), 0, 2**16 - 1).astype(np.uint16)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probabilities that ``_coded`` packed."""
+    return -np.exp(codes / 2000 - 9.25) * np.log(10)
+
+
+def _log_sum(logs: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of values given by their logarithms and plain ones, which may be 0."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(logs, np.log(plain))
+
+
 def _shrink(values: np.ndarray) -> bytes:
     """Compress integers byte by byte of their places, since the upper bytes hardly vary."""
     return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), codec="zstd", asbytes=True)

@@ -213,6 +213,16 @@ def test_scores_follow_the_training_texts(spark, odd, empty):
     assert perplexity.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_endless_words_leave_other_scores_alone(spark):
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, 60)) for i in range(60)]
+    endless = [(-2, "a few words " + "qz7/" * 1250), (-1, "kx9+" * 100_000)]
+    score = lambda held: {r.doc_id: r.score for r in perplexity.score_texts(spark.createDataFrame(held, "doc_id long, text string").coalesce(1), F.col("doc_id").between(0, 39)).collect()}
+    alone, found = score(rows), score(endless + rows)
+    assert all(found[i] == pytest.approx(alone[i], rel=1e-6) for i in alone)
+    assert -1e7 < found[-1] < 20 * found[-2] < -20_000
+
+
 def test_cell_probabilities_sum_to_one():
     rng = np.random.default_rng(9)
     cells = np.unique(rng.integers(0, perplexity.CELLS, 3000))
