@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.batches import slices, without
@@ -115,15 +115,47 @@ def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers:
     return rows, join(later), join(earlier), join(more).astype(bool)
 
 
+def _placed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Add each row's ``_doc``, the numbers of its ``_first`` line and of the line after its last (``_end``), and ``_again``.
+
+    Rows that share an id are parts of one document: their lines are numbered on
+    from text to text, in the order of the texts' hashes.  ``_again`` marks all
+    but one of the rows with the same id and text.
+    """
+    spark = documents.sparkSession
+    rows = documents.withColumn("_doc", F.col(id_column).cast("long"))
+    plain = rows.withColumns({"_first": F.lit(0), "_end": F.lit(2**31 - 1), "_again": F.lit(False)})
+    shared = rows.where("_doc is not null").groupBy("_doc").count().where("count > 1").select("_doc").checkpoint()
+    n = shared.count()
+    if not n:
+        return plain
+    shared = sized_side(spark, shared, n)
+    size = F.coalesce(F.size(F.split(text_column, "\n", -1)), F.lit(0))
+    parts = rows.join(shared, "_doc").withColumns({"_row": F.monotonically_increasing_id(), "_code": F.xxhash64(text_column)}).checkpoint()
+    texts = parts.groupBy("_doc", "_code").agg(F.min("_row").alias("_kept"), F.max(F.greatest(size, F.lit(0))).alias("_size"))
+    end = F.sum("_size").over(Window.partitionBy("_doc").orderBy("_code")).cast("int")
+    texts = texts.withColumn("_end", end).withColumn("_first", F.col("_end") - F.col("_size")).checkpoint()
+    parts = parts.join(sized_side(spark, texts, texts.count()), ["_doc", "_code"]).withColumn("_again", F.col("_row") != F.col("_kept"))
+    return plain.join(shared, "_doc", "left_anti").select(*plain.columns).unionByName(parts.select(*plain.columns))
+
+
 def similar_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8) -> DataFrame:
     """List the lines that have ``least`` similarity or more with an earlier one: ``doc, line``, counted from 0.
 
     Earlier means a smaller document id, then a smaller line number.  Lines
-    without words are never listed, nor those of documents without an id.
+    without words are never listed, nor those of documents without an id.  Rows
+    that share an id are one document with their lines numbered on from row to
+    row; of equal rows only one counts.
     """
-    spark = documents.sparkSession
-    checkpoint_dir(spark)
-    texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text")).where("doc is not null")
+    checkpoint_dir(documents.sparkSession)
+    return _similar(_placed(documents, id_column, text_column), text_column, least)
+
+
+def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
+    """``similar_lines`` of rows with their places."""
+    spark = placed.sparkSession
+    texts = placed.where("not _again").select(F.col("_doc").alias("doc"), F.col(text_column).cast("string").alias("text"), F.col("_first").alias("first"))
+    texts = texts.where("doc is not null and text is not null")
     rarity = spark.sparkContext.broadcast(_rarity(texts))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(shuffle_partitions(spark), size // (24 << 20) + 1))
@@ -131,8 +163,9 @@ def similar_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colum
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                docs = part.column(0).to_numpy()
+                docs, firsts = part.column(0).to_numpy(), part.column(2).to_numpy()
                 for row, line, starts, words in _lines(part.column(1), rarity.value):
+                    line = line + firsts[row].astype(np.int64)
                     keys = _keys(starts, words)
                     order = np.lexsort((line, docs[row], keys))
                     copy = np.zeros(len(keys), bool)
@@ -207,13 +240,13 @@ def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, lines in zip(*batch.columns, strict=True):
-                parts = text.as_py().encode().split(b"\n")
-                own = lines.as_py()
-                sets = [sorted({w.decode() for w in parts[i].lower().split()}) for i in own]
+            for doc, text, first, lines in zip(*batch.columns, strict=True):
+                parts, first = text.as_py().encode().split(b"\n"), first.as_py()
+                own = [i for i in lines.as_py() if first <= i < first + len(parts)]
+                sets = [sorted({w.decode() for w in parts[i - first].lower().split()}) for i in own]
                 yield pa.record_batch([pa.array([doc.as_py()] * len(own), pa.int64()), pa.array(own, pa.int32()), pa.array(sets, pa.list_(pa.string()))], ["doc", "line", "words"])
 
-    read = texts.join(sized_side(texts.sparkSession, wanted, wanted.count()), "doc").select("doc", "text", "wanted")
+    read = texts.join(sized_side(texts.sparkSession, wanted, wanted.count()), "doc").select("doc", "text", "first", "wanted")
     sets = read.mapInArrow(words, "doc long, line int, words array<string>").checkpoint()
     other = sets.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
     both = pairs.join(sets, ["doc", "line"]).join(other, ["other_doc", "other_line"])
@@ -225,12 +258,16 @@ def remove_similar_lines(documents: DataFrame, *, id_column: str = "doc_id", tex
     """Delete every line that is similar to an earlier one, and add ``removed``, the numbers of those lines.
 
     A null text stays null, and a document that loses all its lines is left with
-    an empty one.  All other columns stay but for one named ``removed``.
+    an empty one.  Of equal rows one keeps its lines.  All other columns stay but
+    for one named ``removed``.
     """
     documents = without(documents, ["removed"])
-    gone = similar_lines(documents, id_column=id_column, text_column=text_column, least=least)
-    gone = gone.groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("removed")).withColumnRenamed("doc", "_doc")
-    joined = documents.join(gone, F.col(id_column).cast("long") == F.col("_doc"), "left").drop("_doc")
+    checkpoint_dir(documents.sparkSession)
+    placed = _placed(documents, id_column, text_column)
+    gone = _similar(placed, text_column, least).groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("_gone")).withColumnRenamed("doc", "_doc")
+    own = F.expr("transform(filter(_gone, x -> x >= _first and x < _end), x -> x - _first)")
+    worded = F.filter(F.transform(F.split(text_column, "\n", -1), lambda x, i: F.when(x.rlike(r"[^ \t-\r]"), i.cast("long"))), lambda i: i.isNotNull())
+    joined = placed.join(gone, "_doc", "left").withColumn("removed", F.when(F.col("_again"), worded).otherwise(own)).select(*documents.columns, "removed")
     left = F.expr(f"array_join(filter(split(`{text_column}`, '\\n', -1), (x, i) -> not array_contains(removed, cast(i as bigint))), '\\n')")
     return joined.withColumn(text_column, F.when(F.col("removed").isNull(), F.col(text_column)).otherwise(left)).withColumn(
         "removed", F.coalesce("removed", F.array().cast("array<bigint>"))

@@ -164,6 +164,18 @@ def test_similar_lines_match_a_direct_search(spark, odd, empty):
     assert lines.remove_similar_lines(empty).count() == 0
 
 
+def test_one_of_repeated_rows_keeps_its_lines(spark, odd):
+    base = {r.text for r in odd.where("doc_id = 4").collect()}
+    assert sorted(r.text for r in lines.remove_similar_lines(odd).where("doc_id = 4").collect()) == ["", *base]
+    rows = [(1, "a b c\n\nd e f"), (1, "a b c\n\nd e f"), (1, "g h i\nj k l\na b c"), (1, None), (2, "j k l\nm n o"), (None, "a b c"), (None, "a b c")]
+    found = lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found if r.doc_id is None) == ["a b c"] * 2 and [r.text for r in found if r.doc_id == 2] == ["m n o"]
+    texts = [r.text for r in found if r.doc_id == 1]
+    assert len(texts) == 4 and None in texts and "" in texts
+    assert sorted("\n".join(filter(None, texts)).split()) == sorted("abcdefghijkl")
+    assert all(len(r.removed) == 2 for r in found if r.text == "")
+
+
 def test_packed_ids_come_back(spark, odd, empty, tmp_path):
     rng = np.random.default_rng(6)
     for ids in (rng.integers(0, 50_000, 5000), rng.integers(0, 2**32, 700), np.r_[np.zeros(600), 2**32 - 1], np.zeros(0)):
