@@ -155,10 +155,11 @@ def extract_main_text(
     """Add the main ``text`` and its length ``n_chars`` to every page.
 
     An element belongs to a site's template if the same subtree stands on at
-    least ``least_pages`` of the host's pages and ``least_share`` of them.  A null
-    page is empty, and one without a host loses only what its own markup sets
-    apart.  Copies of a page count as pages.  Columns named like the added ones
-    are replaced.
+    least ``least_pages`` of the host's pages and ``least_share`` of them.  Pages
+    of a host with the same HTML count as one, since copies of an article would
+    make all its parts recur.  A null page is empty, and one without a host loses
+    only what its own markup sets apart.  Columns named like the added ones are
+    replaced.
     """
     keyed = pages.withColumn("_host", host(url_column)).withColumn("_page", F.xxhash64(url_column, html_column))
 
@@ -167,10 +168,10 @@ def extract_main_text(
         return [pa.array(codes, pa.list_(pa.int64()))]
 
     sited = keyed.where("_host is not null")
-    found = add_columns(sited.select("_host", "_page", html_column), html_column, hashed, T.StructType().add("_codes", T.ArrayType(T.LongType())))
-    subtrees = found.select("_host", "_page", F.explode("_codes").alias("_code")).checkpoint()
-    sizes = sited.groupBy("_host").agg(F.count("*").alias("pages"))
-    counts = subtrees.groupBy("_host", "_code").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages).join(sizes, "_host")
+    found = add_columns(sited.select("_host", "_page", F.xxhash64(html_column).alias("_copy"), html_column), html_column, hashed, T.StructType().add("_codes", T.ArrayType(T.LongType())))
+    subtrees = found.select("_host", "_page", "_copy", F.explode("_codes").alias("_code")).checkpoint()
+    sizes = sited.groupBy("_host").agg(F.count_distinct(F.xxhash64(html_column)).alias("pages"))
+    counts = subtrees.groupBy("_host", "_code").agg(F.count_distinct("_copy").alias("seen")).where(F.col("seen") >= least_pages).join(sizes, "_host")
     template = counts.where(F.col("seen") >= F.col("pages") * least_share).select("_host", "_code").checkpoint()
     repeated = subtrees.join(sized_side(pages.sparkSession, template, template.count()), ["_host", "_code"])
     repeated = repeated.groupBy("_page").agg(F.collect_set("_code").alias("_template"))

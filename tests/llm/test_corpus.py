@@ -138,6 +138,16 @@ def test_site_template_goes_and_article_stays(spark):
     assert (found[20], found[21], found[22], found[23]) == ("T\none", "", "plain < text", "")
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div>Our site</div><article><div><p>{}</div></article></body>"
+    rows = [(i, f"http://host.example/{i}", page.format("much stored" if i < 12 else f"page {i}")) for i in range(20)]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "much stored" if i < 12 else f"page {i}" for i in range(20)}
+    plain = [(i, url, html.replace("article>", "section>")) for i, url, html in rows]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(plain, "page_id long, url string, html string")).collect()}
+    assert found == {i: "much stored" if i < 12 else f"page {i}" for i in range(20)}
+
+
 def test_similar_lines_match_a_direct_search(spark, odd, empty):
     rng = random.Random(5)
     pool = [sentence(rng, n).split() for n in (1, 4, 5, 12, 60, 400) for _ in range(8)]
