@@ -25,7 +25,7 @@ FEATURES = {
     "repeats": ("sqrt(n_repeat_words / n_words)", 0.2),
     "line_repeats": ("ln(1 + n_dup_lines)", 1.0),
 }
-CUTOFF = 50.0  # squared distance; chance passes it for one normal vector of five in some 10 ** 9
+CUTOFF = 25.745  # squared distance; the 0.9999 quantile of chi-square with five degrees of freedom
 CORE = 0.75  # share of a group that the estimate fits
 SPREAD = 1.41  # covariance of a normal group against that of its closest three quarters, in five dimensions
 LEAST_ROWS = 50  # a smaller group is judged with its whole language

@@ -222,6 +222,13 @@ def test_statistics_and_outliers(spark, odd, empty):
     assert quality.reject_outliers(quality.measure(empty), ["lang", "source"]).count() == 0
 
 
+def test_texts_with_many_symbols_are_outliers(spark):
+    rng = random.Random(11)
+    texts = [sentence(rng, rng.randrange(50, 400)) for _ in range(150)] + [sentence(rng, 200).replace(" ", " | ", 100) for _ in range(8)]
+    frame = spark.createDataFrame([(i, t, "l1", "s1") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.reject_outliers(quality.measure(frame), ["lang", "source"]).where("not kept").collect()} == set(range(150, 158))
+
+
 def test_scores_follow_the_training_texts(spark, odd, empty):
     rng = random.Random(8)
     common = [f"w{chr(97 + i)}{chr(98 + i)}" for i in range(20)]
