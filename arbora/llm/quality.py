@@ -97,7 +97,9 @@ def reject_outliers(measured: DataFrame, groups: list[str], *, steps: int = 4) -
     them in repeated windows.  The others are judged by distance within their
     group of equal ``groups`` (language first; null is a value of its own).  Each
     of the ``steps`` fits the estimate to the closest three quarters under the
-    one before, which never makes its determinant larger.  A language with under
+    one before, which never makes its determinant larger.  A group with under
+    ``LEAST_ROWS`` documents is judged by the estimate of its whole language, in
+    which the documents of large groups count too.  A language with under
     ``LEAST_ROWS`` documents is too small to judge, and they are kept.
     """
     names = list(FEATURES)
@@ -105,10 +107,13 @@ def reject_outliers(measured: DataFrame, groups: list[str], *, steps: int = 4) -
     rows = measured.withColumn("base_failed", failed).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     judged = rows.where("not base_failed").select("_row", F.struct(*groups).alias("_own"), F.struct(groups[0]).alias("_all"), *[F.expr(e).alias(n) for n, (e, _) in FEATURES.items()])
     judged = judged.withColumn("_own", F.to_json("_own")).withColumn("_all", F.concat(F.lit("all "), F.to_json("_all")))
-    held = judged.groupBy("_own").count()
-    large = held.where(F.col("count") >= LEAST_ROWS).select("_own", F.lit(True).alias("_large")).checkpoint()
-    judged = judged.join(sized_side(rows.sparkSession, large, large.count()), "_own", "left")
-    judged = judged.withColumn("_group", F.when(F.col("_large"), F.col("_own")).otherwise(F.col("_all"))).drop("_own", "_all", "_large").checkpoint()
+    held = judged.groupBy("_own", "_all").count().checkpoint()
+    mixed = held.groupBy("_all").agg((F.min("count") < LEAST_ROWS).alias("_mixed"))
+    held = held.join(mixed, "_all").select("_own", (F.col("count") >= LEAST_ROWS).alias("_large"), "_mixed").checkpoint()
+    judged = judged.join(sized_side(rows.sparkSession, held, held.count()), "_own")
+    # Where a language has small groups, its other documents stand in the language's group as well, without being judged there.
+    places = "filter(array(struct(_own as g, _large as j), struct(_all as g, not _large as j)), (x, i) -> if(i = 0, _large, _mixed))"
+    judged = judged.selectExpr("_row", *names, f"inline({places}) as (_group, _judged)").checkpoint()
     n = judged.select("_group").distinct().count()
     middle = judged.groupBy("_group").agg(F.count("*").alias("_rows"), *[F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in names]).checkpoint()
     middle = sized_side(rows.sparkSession, middle, n)
@@ -118,7 +123,7 @@ def reject_outliers(measured: DataFrame, groups: list[str], *, steps: int = 4) -
         limit = current.groupBy("_group").agg(F.percentile_approx("_distance", CORE, 10_000).alias("_limit"))
         core = current.join(sized_side(rows.sparkSession, limit, n), "_group").where("_distance <= _limit")
         current = _distance(judged, _estimate(core, names), names, n)
-    far = current.join(middle.select("_group", "_rows"), "_group").where((F.col("_rows") >= LEAST_ROWS) & (F.col("_distance") > CUTOFF))
+    far = current.where("_judged").join(middle.select("_group", "_rows"), "_group").where((F.col("_rows") >= LEAST_ROWS) & (F.col("_distance") > CUTOFF))
     verdict = rows.join(far.select("_row", F.lit(True).alias("_far")), "_row", "left")
     return verdict.withColumn("kept", ~F.col("base_failed") & F.col("_far").isNull()).drop("_row", "_far")
 

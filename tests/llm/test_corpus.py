@@ -229,6 +229,15 @@ def test_texts_with_many_symbols_are_outliers(spark):
     assert {r.doc_id for r in quality.reject_outliers(quality.measure(frame), ["lang", "source"]).where("not kept").collect()} == set(range(150, 158))
 
 
+def test_small_sources_are_judged_with_their_language(spark):
+    rng = random.Random(13)
+    texts = [(sentence(rng, rng.randrange(50, 400)), "s1") for _ in range(150)] + [(sentence(rng, rng.randrange(50, 400)), "s2") for _ in range(5)]
+    texts += [(" ".join(f"{w} ##$$%%" for w in sentence(rng, 90).split()), "s2")]
+    frame = spark.createDataFrame([(i, t, "l1", s) for i, (t, s) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = quality.reject_outliers(quality.measure(frame), ["lang", "source"])
+    assert judged.count() == 156 and [r.doc_id for r in judged.where("not kept").collect()] == [155]
+
+
 def test_scores_follow_the_training_texts(spark, odd, empty):
     rng = random.Random(8)
     common = [f"w{chr(97 + i)}{chr(98 + i)}" for i in range(20)]
