@@ -4,14 +4,16 @@ A text is the mean of the embeddings of its 3- and 4-byte subwords, and a linear
 softmax over that mean names the language.  Embeddings and softmax are trained
 together by stochastic gradient descent on a bounded sample of labelled
 passages; a held-back part of the sample calibrates the probabilities and the
-score below which a text is rejected.  Once trained, embedding and softmax are
+rejection.  A text that mixes known languages is uncertain as a whole but not in
+its single passages, while one in an unlearned language is uncertain in nearly
+all of them, so a text is rejected by the certainty of its best passages.  Once trained, embedding and softmax are
 one table, so predicting takes a table look-up for each subword.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from arbora.sources.tables import table_path
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _PIECE = 1 << 20
+PASSAGE = 256  # bytes of text judged at a time for rejection; divides _PIECE
+CERTAIN = 0.1  # share of a text's passages that have to be certain
 
 _LETTERS = np.full(256, 32, np.uint32)  # A-Z as a-z; bytes of other letters as they are; the rest parts words
 _LETTERS[128:] = np.arange(128, 256)
@@ -40,24 +44,33 @@ class LanguageModel:
     sharpness: float
     least_score: float
 
-    def scores(self, text: bytes) -> np.ndarray:
-        """Calibrated probability of each language for one text."""
-        total, n = np.zeros(len(self.languages)), 0
-        for found in subwords(text):
-            total += self.table[found].sum(0, dtype=np.float64)
-            n += len(found)
-        return _softmax(self.sharpness * total / max(n, 1))
-
-
-def subwords(text: bytes) -> Iterator[np.ndarray]:
-    """Buckets of a text's subwords, in pieces of bounded size."""
+    def judge(self, text: bytes) -> tuple[np.ndarray, float]:
+        """Calibrated probability of each language for one text, and the certainty that its best passages reach."""
+        sums, sizes = [np.zeros((0, len(self.languages)))], [np.zeros(0, np.int64)]
+        for found, at in subwords(text):
+            shares, passage = self.table[found], np.minimum(at // PASSAGE, _PIECE // PASSAGE - 1)
+            sizes.append(np.bincount(passage))
+            sums.append(np.stack([np.bincount(passage, share, len(sizes[-1])) for share in shares.T], 1))
+        total, held = np.concatenate(sums), np.concatenate(sizes)
+        chances = _softmax(self.sharpness * total.sum(0) / max(held.sum(), 1))
+        full = (held > 0) & (2 * held >= held.max(initial=0))  # a few letters at the end prove nothing
+        if not full.any():
+            return chances, float(chances.max())
+        logits = self.sharpness * total[full] / held[full, None]
+        best = np.sort(1 / np.exp(logits - logits.max(1, keepdims=True)).sum(1))
+        return chances, float(best[-int(np.ceil(CERTAIN * len(best)))])
+
+
+def subwords(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of a text's subwords and their places, in pieces of bounded size."""
     for low in range(0, len(text), _PIECE):
         code = _LETTERS[np.frombuffer(b" " * (low == 0) + text[low : low + _PIECE + 3] + b" ", np.uint8)]
         inside = code[1:-1] != 32
         three = (code[:-2] * np.uint32(257) + code[1:-1]) * np.uint32(257) + code[2:]
         four = three[:-1] * np.uint32(257) + code[3:]
         both = np.concatenate([three[inside], four[inside[:-1]] ^ np.uint32(0x5BD1E995)])
-        yield (both * np.uint32(2654435761)) >> np.uint32(32 - 15)
+        at = np.flatnonzero(inside)
+        yield (both * np.uint32(2654435761)) >> np.uint32(32 - 15), np.concatenate([at, at[at < len(inside) - 1]])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -84,16 +97,16 @@ def fit(
     rng = np.random.default_rng(seed)
     bags = []
     for name, text in passages:
-        found = list(subwords(text.encode()))
+        found = [buckets for buckets, _ in subwords(text.encode())]
         if found and len(all_ := np.concatenate(found)):
             own, times = np.unique(all_, return_counts=True)
-            bags.append((own, (times / times.sum()).astype(np.float32), languages.index(name)))
+            bags.append((own, (times / times.sum()).astype(np.float32), languages.index(name), text))
     rng.shuffle(bags)
     checks, lessons = bags[: len(bags) // 5], bags[len(bags) // 5 :]
     embeddings = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     softmax = np.zeros((size, len(languages)), np.float32)
     for step in range(epochs * len(lessons)):
-        own, share, label = lessons[step % len(lessons)]
+        own, share, label, _ = lessons[step % len(lessons)]
         pace = rate * (1 - step / (epochs * len(lessons)))
         mean = share @ embeddings[own]
         error = _softmax(mean @ softmax)
@@ -102,16 +115,15 @@ def fit(
         softmax -= 0.05 * pace * np.outer(mean, error)
         embeddings[own] -= pace * share[:, None] * back
     table = embeddings @ softmax
-    logits = np.array([share @ table[own] for own, share, _ in checks or lessons])
-    truth = np.array([label for *_, label in checks or lessons], int)
+    logits = np.array([share @ table[own] for own, share, *_ in checks or lessons])
+    truth = np.array([label for *_, label, _ in checks or lessons], int)
     chance = lambda k: np.apply_along_axis(_softmax, 1, k * logits)
     loss = lambda k: -np.log(np.maximum(chance(k)[np.arange(len(truth)), truth], 1e-12)).mean()
     sharpness = min((float(k) for k in np.geomspace(0.05, 5, 25)), key=loss) if len(truth) else 1.0
-    right = chance(sharpness) if len(truth) else np.ones((1, 1))
-    right = right.max(1)[right.argmax(1) == truth] if len(truth) else right.ravel()
-    # A text in several known languages scores low without being unknown, so no more than a fifth above chance is asked.
-    least = min(float(np.quantile(right, lost)) if len(right) else 0.5, 1.2 / len(languages), 0.5)
-    return LanguageModel(languages, table.astype(np.float32), sharpness, least)
+    model = LanguageModel(languages, table.astype(np.float32), sharpness, 0.0)
+    judged = [(model.judge(text.encode()), label) for *_, label, text in checks or lessons]
+    right = [certainty for (chances, certainty), label in judged if chances.argmax() == label]
+    return replace(model, least_score=float(np.quantile(right, lost)) if right else 1.0)
 
 
 def learn_languages(
@@ -139,19 +151,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     """Add ``lang_pred``, its probability ``score`` and ``accepted`` to every row, from its whole text alone.
 
     A null text or one without any letter gets ``und``, score 0 and is not
-    accepted, as does every text if the model knows no language.  Columns with
-    the added names are replaced; all others stay.
+    accepted, as does every text if the model knows no language.  Others are
+    accepted if a tenth of their passages are certain enough.  Columns with the
+    added names are replaced; all others stay.
     """
 
     def predict(column: pa.Array) -> list[pa.Array]:
-        names, scores = [], []
+        names, scores, accepted = [], [], []
         for value in column:
             text = value.as_py()
-            chances = model.scores(text.encode()) if model.languages and text and has_letter(text) else np.zeros(1)
+            chances, certainty = model.judge(text.encode()) if model.languages and text and has_letter(text) else (np.zeros(1), 0.0)
             best = int(chances.argmax())
             names.append(model.languages[best] if chances[best] else UNKNOWN)
             scores.append(float(chances[best]))
-        accepted = [bool(s and s >= model.least_score) for s in scores]
+            accepted.append(bool(certainty and certainty >= model.least_score))
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())]
 
     added = T.StructType().add("lang_pred", "string").add("score", "double").add("accepted", "boolean")

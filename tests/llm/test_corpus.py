@@ -90,6 +90,18 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark, odd, empty):
     assert language.identify_languages(odd, language.learn_languages(empty)).where("accepted").count() == 0
 
 
+def test_mixed_texts_are_accepted_and_unlearned_languages_are_not(spark):
+    rng = random.Random(12)
+    kinds = {"aa": ["bata", "lomo", "sadi", "neku"], "bb": ["chrz", "wytr", "spk", "drvo"], "cc": ["éàu", "ôix", "çèt", "œuî"], "dd": ["ough", "thwi", "ness", "ying"]}
+    unlearned = ["вода", "земл", "небо", "jjaa", "yyöö", "kkuu"]
+    text = lambda parts, n: " ".join("".join(rng.choices(parts, k=2)) for _ in range(n))
+    rows = [(text(parts, 60), k) for _ in range(150) for k, parts in kinds.items()]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = [(" ".join(text(parts, 80) for parts in kinds.values()), "mixed") for _ in range(20)]
+    found = language.identify_languages(spark.createDataFrame(mixed + [(text(unlearned, n), "other") for n in range(40, 400, 9)], "text string, lang string"), model)
+    assert {(r.lang, r.accepted) for r in found.collect()} == {("mixed", True), ("other", False)}
+
+
 def test_contained_items_are_found_exactly(spark, odd, empty):
     rng = random.Random(3)
     items = [(i, sentence(rng, n)) for i, n in enumerate([3, 5, 9, 30, 60, 200])] + [(90, None), (91, " ")]
