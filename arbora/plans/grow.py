@@ -17,6 +17,10 @@ tree (``tree_params``).  Per level:
 4. the chosen splits are written with a reliable checkpoint: they are both
    the next level's routing table and this level's node rows.
 
+A node whose rows fit the memory of a task leaves these levels: its whole
+subtree grows in one task (``operators.subtrees``), so a deep tree needs few
+levels of Spark jobs, however deep it is.
+
 The driver reads one summary row per level (node count, frontier size,
 largest node), which picks broadcast versus shuffle joins and the plain versus
 range-partitioned prefix sums.  No row, column or label array is collected.
@@ -42,7 +46,8 @@ from arbora.operators.splits import (
     unordered_arity_limit,
     value_stats,
 )
-from arbora.session import Scratch, checkpoint_dir, shuffle_partitions, sized_side, window_group_limit
+from arbora.operators.subtrees import grow_subtrees
+from arbora.session import Scratch, checkpoint_dir, shuffle_partitions, sized_side, subtree_cell_limit, window_group_limit
 from arbora.sources.catalog import FeatureSpec
 
 MAX_SUPPORTED_DEPTH = 62
@@ -171,6 +176,13 @@ class TreeGrower:
             expr = F.when(F.col("feature") == f, F.lit(a)).otherwise(expr)
         return expr
 
+    def _task_rows(self, rows: DataFrame) -> int:
+        """Rows of a node that one task can hold, by the most values a row stores."""
+        width = self.spec.num_features
+        if self.sparse:
+            width = rows.agg(F.max(F.size("indices"))).first()[0] or 1
+        return subtree_cell_limit(rows.sparkSession) // (width * len(self.params.impurity.stat_names))
+
     def candidates(self, rows: DataFrame, totals: DataFrame, totals_rows: int, max_n: int) -> DataFrame:
         """All valid split candidates of the nodes in ``totals``."""
         spark = rows.sparkSession
@@ -208,31 +220,40 @@ class TreeGrower:
         try:
             root = assigned.groupBy(*NODE_KEYS).agg(*imp.aggregations("y", prefix="t_"))
             level = scratch.keep(_level_frame(root, imp, 0))
+            most_rows = 0 if levels_out is not None else self._task_rows(assigned)
             node_frames: list[DataFrame] = []
             can_split = (
                 (F.col("impurity") > 0) & (F.col("n") >= 2 * F.col("p_min_inst"))
                 & (F.col("depth") < F.col("p_max_depth"))
             )
+            small, large = can_split & (F.col("n") <= most_rows), can_split & (F.col("n") > most_rows)
             last_splits = None
             chained = 0
             for depth in range(self.max_depth + 1):
                 level_p = self._with_params(level)
                 info = level_p.agg(
                     F.count(F.lit(1)).alias("nodes"),
-                    F.count(F.when(can_split, 1)).alias("frontier"),
-                    F.max(F.when(can_split, F.col("n"))).alias("max_n"),
+                    F.count_if(small).alias("small"),
+                    F.count_if(large).alias("frontier"),
+                    F.max(F.when(large, F.col("n"))).alias("max_n"),
                 ).first()
-                if not info["frontier"]:
+                frontier_rows = int(info["frontier"] or 0)
+                rows = assigned
+                if last_splits is not None:
+                    rows = routing.step(assigned, last_splits, ["tree"], self._value(), int(info["nodes"]) // 2,
+                                        keep_unsplit=False)
+                if info["small"]:
+                    subtrees = grow_subtrees(rows, level_p.filter(small), imp, self.spec.arities, most_rows)
+                    node_frames.append(scratch.keep(subtrees))
+                    level = level_p.filter(~small)
+                if not frontier_rows:
                     node_frames.append(_node_rows(level, None, imp))
                     break
-                frontier = level_p.filter(can_split).select(
+                frontier = level_p.filter(large).select(
                     *NODE_KEYS, *stats, "p_min_inst", "p_min_gain", "p_ulimit"
                 )
-                frontier_rows = int(info["frontier"])
-                if last_splits is not None:
-                    moved = routing.step(assigned, last_splits, ["tree"], self._value(), int(info["nodes"]) // 2,
-                                         keep_unsplit=False)
-                    moved = moved.join(
+                if last_splits is not None or info["small"]:
+                    moved = rows.join(
                         sized_side(spark, frontier.select(*NODE_KEYS), frontier_rows), NODE_KEYS, "left_semi"
                     )
                     stale.append(assigned)

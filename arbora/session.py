@@ -24,6 +24,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 WINDOW_GROUP_CONF = "arbora.window.maxGroupRows"
 DEFAULT_WINDOW_GROUP_ROWS = 4_000_000
 
+# Largest tree node whose subtree is grown by a single task, as rows x values a
+# row stores x label statistics; 8 bytes each, with some ten arrays of that size.
+SUBTREE_CELLS_CONF = "arbora.subtree.maxCells"
+DEFAULT_SUBTREE_CELLS = 10_000_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it only when unset.
@@ -102,6 +107,10 @@ def window_group_limit(spark: SparkSession) -> int:
     return _int_conf(spark, WINDOW_GROUP_CONF, DEFAULT_WINDOW_GROUP_ROWS)
 
 
+def subtree_cell_limit(spark: SparkSession) -> int:
+    return _int_conf(spark, SUBTREE_CELLS_CONF, DEFAULT_SUBTREE_CELLS)
+
+
 def sized_side(spark: SparkSession, small: DataFrame, rows: int) -> DataFrame:
     """Mark ``small`` for broadcast when its known row count is within the limit.
 
