@@ -46,10 +46,10 @@ def _impurity(name: str, stats: Stats) -> np.ndarray:
     return -sum(terms[1:], terms[0])
 
 
-def _running(stats: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> Stats:
-    """Sums of each column from the start of each element's group up to the element."""
-    sums = [np.cumsum(column) for column in stats.T]
-    return [s - np.append(0.0, s)[starts][owner] for s in sums]
+def _running(stats: Stats, starts: np.ndarray, owner: np.ndarray) -> Stats:
+    """Sums of each statistic from the start of each element's group up to the element."""
+    sums = [np.cumsum(one) for one in stats]
+    return [s - np.append(0.0, s[starts[1:] - 1])[owner] for s in sums]
 
 
 class _Level:
@@ -59,10 +59,10 @@ class _Level:
     target's distance from the node's mean, which is enough for the gain in variance.
     """
 
-    def __init__(self, impurity: Impurity, node: np.ndarray, stats: np.ndarray, whole: np.ndarray, params: dict[str, np.ndarray]):
+    def __init__(self, impurity: Impurity, node: np.ndarray, stats: Stats, whole: np.ndarray, params: dict[str, np.ndarray]):
         self.impurity, self.stats, self.whole, self.params = impurity, stats, whole, params
         live = np.flatnonzero(node >= 0)
-        self.total = [np.bincount(node[live], column[live], len(whole)) for column in stats.T]
+        self.total = [np.bincount(node[live], one[live], len(whole)) for one in stats]
         self.n = self._count(self.total)
         self.score = params["p_min_gain"].astype(float)
         self.gain, self.threshold = np.zeros(len(whole)), np.full(len(whole), np.nan)
@@ -99,14 +99,18 @@ class _Level:
             return
         fresh = np.append(True, (node[1:] != node[:-1]) | (feature[1:] != feature[:-1]))
         starts, owner = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-        sums = _running(self.stats[row], starts, owner)
-        final = np.append(starts[1:], len(node)) - 1
-        zero = [self.total[i][node[starts]] - s[final] for i, s in enumerate(sums)]
+        ends = np.flatnonzero(np.append(fresh[1:] | (value[1:] != value[:-1]), True))
+        group, final = owner[ends], np.append(starts[1:], len(node)) - 1
+        left, zero = [], []
+        for one, total in zip(self.stats, self.total, strict=True):
+            sums = np.cumsum(one[row])
+            before = np.append(0.0, sums[starts[1:] - 1])
+            left.append(sums[ends] - before[group])
+            zero.append(total[node[starts]] - (sums[final] - before))
         unseen = self._count(zero) > 0.5
         top = np.maximum.reduceat(np.where(np.isnan(value), -np.inf, value), starts)
         top = np.where(unseen, np.maximum(top, 0.0), top)
-        ends = np.flatnonzero(np.append(fresh[1:] | (value[1:] != value[:-1]), True))
-        group, threshold, left = owner[ends], value[ends], [s[ends] for s in sums]
+        threshold = value[ends]
         if unseen.any():  # zeros lie below every positive value, and are a threshold of their own
             above = threshold > 0
             same = np.append(False, group[1:] == group[:-1])
@@ -124,7 +128,7 @@ class _Level:
         """Search one categorical feature: every subset of few categories, else prefixes in the order of their centroids."""
         cells, cell = np.unique(node * arity + category, return_inverse=True)
         at, own = cells // arity, cells % arity
-        stats = np.stack([np.bincount(cell, column[row], len(cells)) for column in self.stats.T], 1)
+        stats = [np.bincount(cell, one[row], len(cells)) for one in self.stats]
         imp = self.impurity
         subsets = (arity <= self.params["p_ulimit"]) & (imp.is_classification and imp.num_classes > 2 and arity > 1)
         some = np.flatnonzero(subsets[at])
@@ -132,14 +136,14 @@ class _Level:
             nodes, which = np.unique(at[some], return_inverse=True)
             masks = np.arange(1, 1 << (arity - 1))
             held = (masks[:, None] >> own[some]) & 1
-            left = [np.stack([np.bincount(which, column[some] * h, len(nodes)) for h in held], 1).ravel() for column in stats.T]
+            left = [np.stack([np.bincount(which, one[some] * h, len(nodes)) for h in held], 1).ravel() for one in stats]
             count = len(nodes) * len(masks)
             self._offer(np.repeat(nodes, len(masks)), left, np.full(count, feature), np.full(count, np.nan), np.tile(masks, len(nodes)))
-        n = self._count(list(stats.T))
+        n = self._count(stats)
         if imp.is_classification:
-            centre = (stats[:, 1] - stats[:, 0]) / n if imp.num_classes == 2 else _impurity(imp.name, list(stats.T))
+            centre = (stats[1] - stats[0]) / n if imp.num_classes == 2 else _impurity(imp.name, stats)
         else:
-            centre = stats[:, 1] / n
+            centre = stats[1] / n
         order = np.lexsort((own, np.round(centre, imp.decimals), at))
         fresh = np.append(True, at[order][1:] != at[order][:-1])
         starts, owner = np.flatnonzero(fresh), np.cumsum(fresh) - 1
@@ -147,7 +151,7 @@ class _Level:
         rank = np.empty(len(cells), np.int64)
         rank[order] = place
         prefix = np.flatnonzero(~subsets[at[order]] & ~np.append(fresh[1:], True))
-        left = [s[prefix] for s in _running(stats[order], starts, owner)]
+        left = [s[prefix] for s in _running([one[order] for one in stats], starts, owner)]
         self._offer(at[order][prefix], left, np.full(len(prefix), feature), np.full(len(prefix), np.nan), place[prefix])
         return _Sides(at, own, cell, rank, subsets)
 
@@ -198,9 +202,9 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
     entry = entry[np.lexsort((value[entry], feature[entry]))]
     row, feature, value = row[entry], feature[entry], value[entry]
     if impurity.is_classification:
-        stats = full = np.stack([y == k for k in range(impurity.num_classes)], 1).astype(float)
+        stats = full = [(y == k).astype(float) for k in range(impurity.num_classes)]
     else:
-        full = np.stack([np.ones(len(y)), y, y * y], 1)
+        full = [np.ones(len(y)), y, y * y]
 
     keys = np.stack([table["tree"].to_numpy(), table["node_id"].to_numpy()], 1)
     keys, first, node = np.unique(keys, axis=0, return_index=True, return_inverse=True)
@@ -209,10 +213,10 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
     depth = np.array([int(i).bit_length() - 1 for i in node_id])
     while len(node_id):
         live = np.flatnonzero(node >= 0)
-        total = np.stack([np.bincount(node[live], column[live], len(node_id)) for column in full.T], 1)
-        whole = _impurity(impurity.name, list(total.T))
+        total = [np.bincount(node[live], one[live], len(node_id)) for one in full]
+        whole = _impurity(impurity.name, total)
         if not impurity.is_classification:
-            stats = np.stack([full[:, 0], y - (total[:, 1] / total[:, 0])[node]], 1)
+            stats = [full[0], y - (total[1] / total[0])[node]]
         level = _Level(impurity, node, stats, whole, params)
         sought = (whole > 0) & (level.n >= 2 * params["p_min_inst"]) & (depth < params["p_max_depth"])
         kept = (node[row] >= 0) & sought[node[row]]
@@ -237,8 +241,8 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
             right[live[own]] = ~side.left(level.choice)[side.cell[own]]
         discrete = np.isin(level.feature, list(arities)) & split
         yield pa.table({
-            "tree": tree, "node_id": node_id, "depth": depth, "n": level.n.astype(np.int64), "stats": pa.array(total.tolist()), "impurity": whole,
-            "prediction": total.argmax(1).astype(float) if impurity.is_classification else total[:, 1] / total[:, 0],
+            "tree": tree, "node_id": node_id, "depth": depth, "n": level.n.astype(np.int64), "stats": pa.array(np.stack(total, 1).tolist()), "impurity": whole,
+            "prediction": np.argmax(total, 0).astype(float) if impurity.is_classification else total[1] / total[0],
             "gain": pa.array(level.gain, mask=~split), "feature": pa.array(level.feature, mask=~split),
             "kind": pa.array(np.where(discrete, "categorical", "continuous").tolist(), mask=~split),
             "threshold": pa.array(level.threshold, mask=~split | discrete),
