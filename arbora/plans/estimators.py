@@ -8,6 +8,10 @@ Categorical positions and arities come from the features column's ML
 attribute metadata (as written by ``VectorIndexer`` or ``VectorAssembler``
 over indexed columns), or from ``categoricalFeatures``.
 
+Sparse vectors stay sparse, in training where most positions are zero and in
+scoring always.  Estimators and models are saved and loaded by themselves or with
+the ``Pipeline`` they are stages of.
+
 The fitted ``ExactTreeModel`` keeps its node table as a DataFrame;
 ``transform`` adds the prediction (and, for classification, the leaf's class
 counts as ``rawPrediction`` and their shares as ``probability``) in one pass:
@@ -18,11 +22,9 @@ collected.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -32,12 +34,17 @@ from pyspark.ml.param.shared import (
     HasPredictionCol,
     HasProbabilityCol,
     HasRawPredictionCol,
+    HasSeed,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import (
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter,
+)
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arbora.functions.impurity import Impurity
+from arbora.plans.inspect import leaf_regions, path_rules
 from arbora.plans.grow import NODE_COLUMNS, TreeGrower, TreeParams
 from arbora.plans.scoring import ModelSet
 from arbora.session import sized_side
@@ -66,20 +73,34 @@ def classes_from_metadata(field: T.StructField) -> int | None:
     return None
 
 
-def feature_array(dataset: DataFrame, column: str):
-    """The features column as ARRAY<DOUBLE>, converted on the JVM side."""
+SPARSE_SHARE = 0.25  # vectors that store less of their positions are trained on as they are
+
+
+def stored_features(dataset: DataFrame, column: str) -> tuple[Column, Column, Column]:
+    """Indices (null for a dense row), values and size of a features column, as stored."""
     if isinstance(dataset.schema[column].dataType, VectorUDT):
-        return vector_to_array(F.col(column))
-    return F.col(column).cast("array<double>")
+        vector = F.unwrap_udt(F.col(column))
+        return vector["indices"], vector["values"], F.coalesce(vector["size"], F.size(vector["values"]))
+    values = F.col(column).cast("array<double>")
+    return F.lit(None).cast("array<int>"), values, F.when(values.isNotNull(), F.size(values))
 
 
-def _unknown_category(features, position: int, arity: int):
+def feature_array(dataset: DataFrame, column: str, width: int) -> Column:
+    """The features column as ARRAY<DOUBLE>, converted on the JVM side."""
+    indices, values, _ = stored_features(dataset, column)
+    place = lambda i: (F.array_position(indices, i) - 1).cast("int")
+    filled = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.get(values, place(i)), F.lit(0.0)))
+    return F.when(indices.isNull(), values).otherwise(filled)
+
+
+def _unknown_category(indices: Column, values: Column, position: int, arity: int) -> Column:
     """Whether a vector's categorical value is not one of 0 .. arity - 1."""
-    value = F.get(features, F.lit(position))
+    stored = F.coalesce(F.get(values, (F.array_position(indices, F.lit(position)) - 1).cast("int")), F.lit(0.0))
+    value = F.when(indices.isNull(), F.get(values, F.lit(position))).otherwise(stored)
     return value.isNull() | F.isnan(value) | (value < 0) | (value >= arity) | (value != F.floor(value))
 
 
-class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpointInterval):
+class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpointInterval, HasSeed):
     maxDepth = Param(Params._dummy(), "maxDepth", "maximum depth of the tree (>= 0)",
                      typeConverter=TypeConverters.toInt)
     maxBins = Param(Params._dummy(), "maxBins",
@@ -99,6 +120,12 @@ class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpo
         self._setDefault(maxDepth=5, maxBins=32, minInfoGain=0.0, minInstancesPerNode=1,
                          checkpointInterval=10, categoricalFeatures={})
 
+    def setFeaturesCol(self, value: str):
+        return self._set(featuresCol=value)
+
+    def setPredictionCol(self, value: str):
+        return self._set(predictionCol=value)
+
     def getMaxDepth(self) -> int:
         return self.getOrDefault(self.maxDepth)
 
@@ -106,7 +133,7 @@ class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpo
         return self.getOrDefault(self.impurity)
 
 
-class _ExactTreeEstimator(Estimator, _ExactTreeParams):
+class _ExactTreeEstimator(Estimator, _ExactTreeParams, DefaultParamsWritable, DefaultParamsReadable):
     _task = "classification"
 
     def _spec_and_size(self, dataset: DataFrame) -> tuple[FeatureSpec, dict]:
@@ -114,24 +141,26 @@ class _ExactTreeEstimator(Estimator, _ExactTreeParams):
         arities = arities_from_metadata(field)
         arities.update({int(k): int(v) for k, v in self.getOrDefault(self.categoricalFeatures).items()})
         label = F.col(self.getLabelCol()).cast("double")
-        feats = feature_array(dataset, self.getFeaturesCol())
+        indices, values, size = stored_features(dataset, self.getFeaturesCol())
         if self._task == "classification":
             bad = label.isNull() | F.isnan(label) | (label < 0) | (label != F.floor(label))
         else:
             bad = label.isNull() | F.isnan(label) | (F.abs(label) == float("inf"))
         summary = dataset.agg(
-            F.max(F.size(feats)).alias("width"),
-            F.min(F.size(feats)).alias("min_width"),
+            F.max(size).alias("width"),
+            F.min(size).alias("min_width"),
+            F.count_if(size.isNull()).alias("missing"),
+            F.sum(F.size(values)).alias("stored"),
             F.max(label).alias("max_label"),
             F.count_if(bad).alias("bad_labels"),
-            *[F.count_if(_unknown_category(feats, f, k)).alias(f"bad_{f}") for f, k in sorted(arities.items())],
+            *[F.count_if(_unknown_category(indices, values, f, k)).alias(f"bad_{f}") for f, k in sorted(arities.items())],
             F.count(F.lit(1)).alias("rows"),
         ).first()
         if not summary["rows"]:
             raise ValueError("cannot fit a tree on an empty DataFrame")
         if summary["bad_labels"]:
             raise ValueError(f"{summary['bad_labels']} rows have a label this task cannot use")
-        if summary["min_width"] != summary["width"] or summary["min_width"] is None:
+        if summary["missing"] or summary["min_width"] != summary["width"]:
             raise ValueError("feature vectors differ in size or are null")
         width = int(summary["width"])
         bad_positions = [f for f in arities if not 0 <= f < width]
@@ -140,12 +169,25 @@ class _ExactTreeEstimator(Estimator, _ExactTreeParams):
         unknown = [f for f in sorted(arities) if summary[f"bad_{f}"]]
         if unknown:
             raise ValueError(f"features at {unknown} hold values that are not categories of theirs")
-        info = {"num_features": width}
+        info = {"sparse": not arities and summary["stored"] < SPARSE_SHARE * width * summary["rows"]}
         if self._task == "classification":
             declared = classes_from_metadata(dataset.schema[self.getLabelCol()])
             info["num_classes"] = max(declared or 0, int(summary["max_label"]) + 1)
         return FeatureSpec(width, arities), info
 
+    def setLabelCol(self, value: str):
+        return self._set(labelCol=value)
+
+    def setSeed(self, value: int):
+        """Accepted like other trees' seeds; this tree has no random part."""
+        return self._set(seed=value)
+
+    def setCheckpointInterval(self, value: int):
+        return self._set(checkpointInterval=value)
+
+    def setCategoricalFeatures(self, value: dict[int, int]):
+        return self._set(categoricalFeatures=value)
+
     def setMaxDepth(self, value: int):
         return self._set(maxDepth=value)
 
@@ -173,11 +215,14 @@ class _ExactTreeEstimator(Estimator, _ExactTreeParams):
             min_instances=self.getOrDefault(self.minInstancesPerNode),
         ).validate()
         y = F.col(self.getLabelCol()).cast("int" if self._task == "classification" else "double")
-        points = dataset.select(
-            F.lit(0).cast("long").alias("tree"), y.alias("y"),
-            feature_array(dataset, self.getFeaturesCol()).alias("features"),
-        )
-        grower = TreeGrower(spec, params, checkpoint_interval=self.getOrDefault(self.checkpointInterval))
+        if info["sparse"]:
+            indices, values, _ = stored_features(dataset, self.getFeaturesCol())
+            indices = F.coalesce(indices, F.sequence(F.lit(0), F.lit(spec.num_features - 1)))
+            features = [indices.alias("indices"), values.alias("values")]
+        else:
+            features = [feature_array(dataset, self.getFeaturesCol(), spec.num_features).alias("features")]
+        points = dataset.select(F.lit(0).cast("long").alias("tree"), y.alias("y"), *features)
+        grower = TreeGrower(spec, params, info["sparse"], checkpoint_interval=self.getOrDefault(self.checkpointInterval))
         nodes = grower.fit(points).select(*NODE_COLUMNS, "num_categories")
         model = ExactTreeModel(nodes, self._task, spec.num_features, info.get("num_classes", 0), spec.arities)
         return self._copyValues(model)
@@ -218,7 +263,32 @@ class ExactTreeRegressor(_ExactTreeEstimator):
             raise ValueError(f"regressor impurity must be variance, got {self.getImpurity()!r}")
 
 
-class ExactTreeModel(Model, _ExactTreeParams, HasProbabilityCol, HasRawPredictionCol):
+class _ModelWriter(MLWriter):
+    """Saves a model's parameters and facts as Spark ML does, and its nodes as a table."""
+
+    def __init__(self, model: ExactTreeModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        model = self.model
+        facts = {"task": model.task, "numFeatures": model.numFeatures, "numClasses": model.numClasses, "arities": list(model.arities.items())}
+        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, {"tree": facts})
+        model.nodes.write.parquet(f"{path.rstrip('/')}/nodes")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> ExactTreeModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        facts = metadata["tree"]
+        nodes = self.sparkSession.read.parquet(f"{path.rstrip('/')}/nodes")
+        model = ExactTreeModel(nodes, facts["task"], facts["numFeatures"], facts["numClasses"], dict(facts["arities"]))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
+
+
+class ExactTreeModel(Model, _ExactTreeParams, HasProbabilityCol, HasRawPredictionCol, MLWritable, MLReadable):
     """A fitted exact tree: ``nodes`` is its node table (heap-ordered ids,
     root 1, children 2i and 2i+1)."""
 
@@ -242,21 +312,30 @@ class ExactTreeModel(Model, _ExactTreeParams, HasProbabilityCol, HasRawPredictio
 
     def _model_set(self) -> ModelSet:
         if self._packed is None:
-            self._packed = ModelSet(self.nodes.select(
-                F.lit(0).cast("long").alias("model_id"), F.lit(self.task).alias("task"), *NODE_COLUMNS,
-                "num_categories",
-            ))
+            self._packed = ModelSet(self.stored_nodes())
         return self._packed
 
+    def stored_nodes(self) -> DataFrame:
+        """The node table in the layout of stored models, as model 0."""
+        return self.nodes.select(F.lit(0).cast("long").alias("model_id"), F.lit(self.task).alias("task"), *NODE_COLUMNS, "num_categories")
+
+    def rules(self) -> DataFrame:
+        """The chain of conditions a row meets on its way to each leaf."""
+        return path_rules(self.stored_nodes()).drop("model_id")
+
+    def regions(self) -> DataFrame:
+        """The values and categories that each leaf takes, per feature tested on its path."""
+        return leaf_regions(self.stored_nodes()).drop("model_id")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         models = self._model_set()
         columns = dataset.columns
+        indices, values, _ = stored_features(dataset, self.getFeaturesCol())
         rows = dataset.select(
-            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
-            F.lit(0).cast("long").alias("model_id"),
-            feature_array(dataset, self.getFeaturesCol()).alias("_features"),
+            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.lit(0).cast("long").alias("model_id"),
+            indices.alias("_indices"), values.alias("_values"),
         )
-        walked = models.walk(rows, features="_features")
+        walked = models.walk(rows, features="_values", indices="_indices")
         out = [F.col(f"_row.`{c}`").alias(c) for c in columns]
         out.append(F.col("prediction").alias(self.getPredictionCol()))
         if self.task != "classification":
@@ -274,26 +353,16 @@ class ExactTreeModel(Model, _ExactTreeParams, HasProbabilityCol, HasRawPredictio
         out.append(array_to_vector(share).alias(self.getProbabilityCol()))
         return scored.select(*out)
 
-    def save(self, path: str) -> None:
-        """Write the node table and the model facts below ``path``."""
-        spark = self.nodes.sparkSession
-        facts = {
-            "task": self.task, "num_features": self.numFeatures, "num_classes": self.numClasses,
-            "arities": {str(k): v for k, v in self.arities.items()},
-            "params": {p.name: self.getOrDefault(p) for p in self.params if self.hasDefault(p) or self.isSet(p)},
-        }
-        self.nodes.write.mode("overwrite").parquet(f"{path.rstrip('/')}/nodes")
-        spark.createDataFrame([(json.dumps(facts),)], "facts string").write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/facts"
-        )
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ExactTreeModel":
-        facts = json.loads(spark.read.parquet(f"{path.rstrip('/')}/facts").first()["facts"])
-        nodes = spark.read.parquet(f"{path.rstrip('/')}/nodes")
-        model = cls(nodes, facts["task"], facts["num_features"], facts["num_classes"],
-                    {int(k): v for k, v in facts["arities"].items()})
-        for name, value in facts["params"].items():
-            if model.hasParam(name) and value is not None:
-                model._set(**{name: value})
-        return model
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+    @classmethod
+    def load(cls, *where) -> ExactTreeModel:
+        """Load a saved model from its path; a session may be given before it."""
+        *session, path = where
+        reader = cls.read()
+        return (reader.session(*session) if session else reader).load(path)

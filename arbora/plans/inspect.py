@@ -50,10 +50,9 @@ def tree_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def tree_rules(spark: SparkSession, base: str) -> DataFrame:
-    """For every leaf of the valid trees, one row per step of its root path:
-    the ancestor's split, the side taken and the categories that side holds."""
-    nodes = load_valid_models(spark, base)
+def path_rules(nodes: DataFrame) -> DataFrame:
+    """For every leaf of the trees, one row per step of its root path: the
+    ancestor's split, the side taken and the categories that side holds."""
     leaves = nodes.filter(F.col("is_leaf") & (F.col("node_id") > 1)).select(
         "model_id", F.col("node_id").alias("leaf_id")
     )
@@ -79,6 +78,28 @@ def tree_rules(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def tree_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The rules of every leaf of the valid trees."""
+    return path_rules(load_valid_models(spark, base))
+
+
+def leaf_regions(nodes: DataFrame) -> DataFrame:
+    """What each leaf takes, per feature tested on its path: values above ``lower``
+    and up to ``upper``, or ``categories``.
+
+    A bound that the path does not set is null; NaN counts as above every number.
+    A path has few steps, so the categories that pass all its tests are met in one row.
+    """
+    steps = path_rules(nodes)
+    tests = F.collect_list("categories")
+    common = F.aggregate(F.slice(tests, 2, 64), F.get(tests, 0), lambda held, more: F.array_intersect(held, more))
+    return steps.groupBy("model_id", "leaf_id", "feature").agg(
+        F.max(F.when(~F.col("goes_left"), F.col("threshold"))).alias("lower"),
+        F.min(F.when(F.col("goes_left"), F.col("threshold"))).alias("upper"),
+        F.array_sort(common).alias("categories"),
+    )
+
+
 def split_feature_usage(spark: SparkSession, base: str) -> DataFrame:
     """Splits and total recorded gain per (valid tree, feature), with the
     feature's share of the tree's total gain."""

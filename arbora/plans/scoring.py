@@ -20,16 +20,25 @@ from arbora.sources.tables import read_table
 NUM_FEATURES = 20
 
 
-def _walk_sql(features: str, trail: bool) -> str:
+def _walk_sql(features: str, trail: bool, indices: str | None = None) -> str:
     """SQL walking one row through its model's packed node arrays.
 
+    With ``indices``, a row whose indices are not null is sparse: ``features`` holds
+    the values stored at them, and every other position is 0.
+
     Node i of a model is at array index i (root 0); ``m_leaf``, ``m_feat``,
     ``m_cont``, ``m_thr``, ``m_lcat``, ``m_ncat``, ``m_left``, ``m_right``
     hold its fields and children's indices.  The walk takes ``m_depth`` steps,
     staying put once at a leaf.
     """
+    def value(i: str) -> str:
+        if indices is None:
+            return f"{features}[m_feat[{i}]]"
+        stored = f"coalesce(get({features}, CAST(array_position({indices}, m_feat[{i}]) AS INT) - 1), 0D)"
+        return f"(CASE WHEN {indices} IS NULL THEN get({features}, m_feat[{i}]) ELSE {stored} END)"
+
     def test(i: str) -> str:
-        v = f"{features}[m_feat[{i}]]"
+        v = value(i)
         known = f"(NOT isnan({v}) AND {v} = floor({v}) AND {v} >= 0 AND {v} < m_ncat[{i}])"
         categorical = (
             f"(CASE WHEN coalesce({known}, false) THEN array_contains(m_lcat[{i}], CAST({v} AS INT)) "
@@ -42,7 +51,7 @@ def _walk_sql(features: str, trail: bool) -> str:
 
     if not trail:
         return f"aggregate(sequence(1, greatest(m_depth, 1)), 0, (i, step) -> {nxt('i')})"
-    v = f"{features}[m_feat[s.i]]"
+    v = value("s.i")
     unknown = (
         f"(NOT m_leaf[s.i] AND NOT m_cont[s.i] AND NOT coalesce(NOT isnan({v}) AND {v} = floor({v}) "
         f"AND {v} >= 0 AND {v} < m_ncat[s.i], false))"
@@ -96,18 +105,20 @@ class ModelSet:
         self.tasks = self.packed.select("model_id", F.col("m_task").alias("task"))
         self._spark = spark
 
-    def walk(self, rows: DataFrame, trail_unknown: bool = False, features: str = "features") -> DataFrame:
+    def walk(self, rows: DataFrame, trail_unknown: bool = False, features: str = "features",
+             indices: str | None = None) -> DataFrame:
         """Add ``leaf_id`` and ``prediction`` to rows (model_id, features ...);
         with ``trail_unknown`` also ``unknown_nodes``, the categorical nodes on
         the path where the row's value was not a known category.  ``features``
-        names the ARRAY<DOUBLE> column of the rows."""
+        names the ARRAY<DOUBLE> column of the rows, or that of the values stored at
+        ``indices`` where those are not null."""
         packed = sized_side(self._spark, self.packed.drop("m_task"), self.node_rows)
         joined = rows.join(packed, "model_id")
         if trail_unknown:
-            walked = joined.withColumn("_s", F.expr(_walk_sql(features, True)))
+            walked = joined.withColumn("_s", F.expr(_walk_sql(features, True, indices)))
             walked = walked.withColumn("_i", F.col("_s.i")).withColumn("unknown_nodes", F.col("_s.t")).drop("_s")
         else:
-            walked = joined.withColumn("_i", F.expr(_walk_sql(features, False)))
+            walked = joined.withColumn("_i", F.expr(_walk_sql(features, False, indices)))
         out = walked.withColumn("leaf_id", F.expr("m_node[_i]")).withColumn("prediction", F.expr("m_pred[_i]"))
         return out.drop("_i", *[c for c in self.packed.columns if c.startswith("m_")])
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.functions.calendar import utc_date
 from arbora.functions.vectors import decode_dense, decodes_to, is_category, shape_reason, value_at
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.tables import read_table
@@ -142,8 +141,7 @@ def merge_versions_summary(rows: DataFrame) -> DataFrame:
 def combine_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
     """Merge two version summaries keyed by row_id (an upsert).
 
-    Versions add up because a version (row_id, ingested_at) lives in exactly
-    one daily batch; earliest and latest fields come from the side holding the
+    Versions add up because a version (row_id, ingested_at) is merged once; earliest and latest fields come from the side holding the
     earliest / latest ingestion time.
     """
     both = a.unionByName(b)
@@ -174,47 +172,43 @@ def version_report(summary: DataFrame) -> DataFrame:
 
 
 class VersionedPointStore:
-    """A point table keyed by row_id that daily batches are upserted into.
+    """A point table keyed by row_id that batches of raw points are upserted into.
 
-    Every merge writes a new snapshot: the table, then the names of the batches
-    in it, whose success marker completes the snapshot.  A merge that fails
-    leaves the last complete snapshot in force, and running it again counts no
-    batch twice.
+    Every merge writes a new snapshot: the table, then the versions it added, whose
+    success marker completes the snapshot.  Versions are known by row_id and
+    ingestion time, so a batch may be merged again, or grow and be merged again,
+    and each version counts once.  A merge that fails leaves the last complete
+    snapshot in force.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self, below: str = "") -> list[int]:
-        """Numbers of the snapshots that have a file or folder ``below`` them."""
+    def _snapshots(self, below: str = "") -> list[str]:
+        """Folders of the snapshots that have a file or folder ``below`` them, oldest first."""
         pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*{below}")
         found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return [int(s.getPath().toString().removesuffix(below).rsplit("/v", 1)[1]) for s in found]
-
-    def _last(self, part: str) -> DataFrame | None:
-        version = max(self._versions("/batches/_SUCCESS"), default=None)
-        return None if version is None else self.spark.read.parquet(f"{self.path}/v{version:06d}/{part}")
+        return sorted(f"{self.path}/{s.getPath().toString().removesuffix(below).rsplit('/', 1)[1]}" for s in found)
 
     def current(self) -> DataFrame | None:
         """Version summary of every row_id, or None before the first merge."""
-        return self._last("table")
+        complete = self._snapshots("/added/_SUCCESS")
+        return self.spark.read.parquet(f"{complete[-1]}/table") if complete else None
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert those batches of ``rows`` (raw points and their ``batch``) that the table lacks.
-
-        Batches that wait together are merged together, which gives the same
-        table as one after another and rewrites it once.
-        """
-        table, applied = self.current(), self._last("batches")
-        if applied is not None:
-            rows = rows.join(applied, "batch", "left_anti")
-        merged, batches = merge_versions_summary(rows), rows.select("batch").distinct()
+        """Upsert those versions among raw points that the table lacks."""
+        table, complete = self.current(), self._snapshots("/added/_SUCCESS")
+        if complete:
+            added = self.spark.read.parquet(*[f"{snapshot}/added" for snapshot in complete])
+            rows = rows.join(added, ["row_id", "ingested_at"], "left_anti")
+        merged = merge_versions_summary(rows)
         if table is not None:
-            merged, batches = combine_summaries(table, merged), batches.unionByName(applied)
-        snapshot = f"{self.path}/v{max(self._versions(), default=0) + 1:06d}"
+            merged = combine_summaries(table, merged)
+        last = max(self._snapshots(), default="v0").rsplit("v", 1)[1]
+        snapshot = f"{self.path}/v{int(last) + 1:06d}"
         merged.write.parquet(f"{snapshot}/table")
-        batches.coalesce(1).write.parquet(f"{snapshot}/batches")
+        rows.select("row_id", "ingested_at").distinct().write.parquet(f"{snapshot}/added")
 
 
 # What merge_labeled_point_versions returns for a new table, in plain SQL over the raw points.
@@ -235,8 +229,8 @@ GROUP BY row_id
 def merge_labeled_point_versions(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Merge the daily batches of ``labeled_points`` into a point table and report each row's versions.
 
-    With a ``store`` that holds a table already, only batches it lacks are merged.
+    With a ``store`` that holds a table already, only versions it lacks are merged.
     """
     points = VersionedPointStore(spark, store or new_store_path(spark, "point-versions"))
-    points.merge(read_table(spark, base, "labeled_points").withColumn("batch", utc_date("ingested_at")))
+    points.merge(read_table(spark, base, "labeled_points"))
     return version_report(points.current())

@@ -14,10 +14,10 @@ One ``foreachBatch`` pipeline serves every stream job:
    a batch re-run after a failure replaces its own output: together with the
    query checkpoint this appends every batch exactly once.
 
-A row is either a first arrival (``is_first``, with its score) or a copy
-count for an event first seen in an earlier batch.  The result tables are
-views over the sink: first arrivals for the scored table, copies summed per
-event for the de-duplicated table, and hourly event-time aggregates.
+A row is either an event's first appearance (``is_first``, with its score) or
+the earliest arrival and copy count of an event seen in an earlier batch.  The
+result tables are views over the sink, which take the earliest arrival over all
+of an event's rows: a later file may bring an earlier one.
 """
 
 from __future__ import annotations
@@ -125,16 +125,17 @@ def run_scoring_stream(spark: SparkSession, base: str, sink: str, checkpoint: st
 
 
 def scored_table(sink_rows: DataFrame) -> DataFrame:
-    """Scored table: one row per distinct event with its earliest arrival."""
-    return sink_rows.filter("is_first").select("event_id", "model_id", "arrived_at", "status", "leaf_id", "prediction")
+    """Scored table: one row per distinct event with its earliest arrival, whichever batch brought it."""
+    scored = F.max_by(F.struct("model_id", "status", "leaf_id", "prediction"), "is_first")
+    events = sink_rows.groupBy("event_id").agg(scored.alias("_s"), F.min("arrived_at").alias("arrived_at"))
+    return events.select("event_id", "_s.model_id", "arrived_at", "_s.status", "_s.leaf_id", "_s.prediction")
 
 
 def dedup_table(sink_rows: DataFrame) -> DataFrame:
-    """Each request once with its first arrival's columns and its copy count."""
-    firsts = sink_rows.filter("is_first").select("event_id", "model_id", "entity_id", "event_time", "arrived_at",
-                                                 "outcome")
-    copies = sink_rows.groupBy("event_id").agg(F.sum("copies").cast("int").alias("copies"))
-    return firsts.join(copies, "event_id")
+    """Each request once with the columns of its earliest arrival and its copy count."""
+    first = F.min_by(F.struct("model_id", "entity_id", "event_time", "arrived_at", "outcome"), "arrived_at")
+    events = sink_rows.groupBy("event_id").agg(first.alias("_f"), F.sum("copies").cast("int").alias("copies"))
+    return events.select("event_id", "_f.*", "copies")
 
 
 def hourly_accuracy(sink_rows: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def test_failed_merge_runs_again_without_counting_twice(spark, tmp_path):
     assert rows == {1: (2, 2.0, 1.0, True), 2: (2, None, 5.0, False), 3: (1, 1.0, None, False)}
 
 
+def test_merge_takes_rows_that_arrive_later_the_same_day(spark, tmp_path):
+    points, store = _points(spark), str(tmp_path / "store")
+    later = points.limit(1).withColumn("ingested_at", F.lit(dt.datetime(2026, 1, 1, 20))).withColumn("label", F.lit(4.0))
+    for rows in (points, points.unionByName(later), later):
+        ingest.VersionedPointStore(spark, store).merge(rows)
+    found = {r.row_id: (r.versions, r.label, r.changed) for r in ingest.version_report(ingest.VersionedPointStore(spark, store).current()).collect()}
+    assert found == {1: (3, 2.0, True), 2: (2, None, False), 3: (1, 1.0, False)}
+
+
 def test_level_profile_counts_searched_and_moved_rows(spark):
     nodes = [(0, False, 10, [6.0, 4.0]), (1, True, 4, [4.0, 0.0]), (1, False, 6, [2.0, 4.0]), (2, True, 3, [1.0, 2.0]), (2, True, 3, [1.0, 2.0])]
     frame = spark.createDataFrame(nodes, "depth int, is_leaf boolean, n long, stats array<double>")

@@ -29,6 +29,21 @@ def test_stopped_stream_resumes_to_the_batch_result(spark, small_dir, tmp_path):
     assert _rows(stream.dedup_table(written).select("event_id", "arrived_at", "copies")) == _rows(wanted)
 
 
+def test_later_file_may_bring_an_earlier_arrival(spark, small_dir, tmp_path):
+    base, sink, checkpoint = (str(tmp_path / name) for name in ("tables", "sink", "checkpoint"))
+    events = read_table(spark, small_dir, "scoring_events")
+    read_table(spark, small_dir, "tree_models").write.parquet(f"{base}/tree_models.parquet")
+    for hours in (0, -3, 5):  # made-up replays of every event
+        moved = events.withColumn("arrived_at", F.col("arrived_at") + F.make_dt_interval(hours=F.lit(hours)))
+        moved.coalesce(1).write.mode("append").parquet(f"{base}/scoring_events.parquet")
+        stream.run_scoring_stream(spark, base, sink, checkpoint).awaitTermination()
+    written = spark.read.parquet(sink)
+    assert _rows(stream.scored_table(written)) == _rows(scoring.score_events_batch(spark, base))
+    wanted = scoring.first_arrivals(read_table(spark, base, "scoring_events")).withColumn("copies", F.col("copies").cast("int"))
+    found = stream.dedup_table(written)
+    assert _rows(found) == _rows(wanted.select(*found.columns))
+
+
 def test_unreadable_sink_is_no_empty_history(spark, small_dir, tmp_path):
     scorer = stream.StreamScorer(spark, small_dir, str(tmp_path / "sink"))
     since = F.current_timestamp()
