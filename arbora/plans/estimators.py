@@ -115,9 +115,12 @@ class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpo
     categoricalFeatures = Param(Params._dummy(), "categoricalFeatures",
                                 "position -> arity; overrides the column metadata")
 
+    leafCol = Param(Params._dummy(), "leafCol", "column for the id of the leaf a row reaches; none if empty",
+                    typeConverter=TypeConverters.toString)
+
     def __init__(self):
         super().__init__()
-        self._setDefault(maxDepth=5, maxBins=32, minInfoGain=0.0, minInstancesPerNode=1,
+        self._setDefault(leafCol="", maxDepth=5, maxBins=32, minInfoGain=0.0, minInstancesPerNode=1,
                          checkpointInterval=10, categoricalFeatures={})
 
     def setFeaturesCol(self, value: str):
@@ -126,6 +129,9 @@ class _ExactTreeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasCheckpo
     def setPredictionCol(self, value: str):
         return self._set(predictionCol=value)
 
+    def setLeafCol(self, value: str):
+        return self._set(leafCol=value)
+
     def getMaxDepth(self) -> int:
         return self.getOrDefault(self.maxDepth)
 
@@ -338,6 +344,8 @@ class ExactTreeModel(Model, _ExactTreeParams, HasProbabilityCol, HasRawPredictio
         walked = models.walk(rows, features="_values", indices="_indices")
         out = [F.col(f"_row.`{c}`").alias(c) for c in columns]
         out.append(F.col("prediction").alias(self.getPredictionCol()))
+        if self.getOrDefault(self.leafCol):
+            out.append(F.col("leaf_id").alias(self.getOrDefault(self.leafCol)))
         if self.task != "classification":
             return walked.select(*out)
         spark = dataset.sparkSession

@@ -15,6 +15,7 @@ from arbora.functions.impurity import Impurity
 from arbora.functions.vectors import shape_reason
 from arbora.operators import routing
 from arbora.plans.grow import NODE_COLUMNS, TreeGrower, TreeParams, fit_trees
+from arbora.plans.scoring import ModelSet
 from arbora.session import new_store_path, sized_side
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.ingest import NUM_CLASSES, clean_points
@@ -182,21 +183,24 @@ def fit_from_column_blocks(spark: SparkSession, base: str, store: str | None = N
     return write_table(node_table(nodes), spark, "column-block-tree", store)
 
 
-def sparse_training_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct sparse rows with a 0/1 label and a valid 5000-wide vector:
-    (row_id, label, indices, values)."""
-    raw = read_table(spark, base, "sparse_points").dropDuplicates(["row_id"])
-    ok = raw.filter(F.col("label").isin(0.0, 1.0) & (shape_reason("features", SPARSE_WIDTH) == "ok"))
+def usable_sparse_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sparse rows with a valid 5000-wide vector: (row_id, label, ingested_at, indices, values)."""
+    ok = read_table(spark, base, "sparse_points").dropDuplicates(["row_id"]).filter(shape_reason("features", SPARSE_WIDTH) == "ok")
     dense_idx = F.sequence(F.lit(0), F.lit(SPARSE_WIDTH - 1))
     return ok.select(
-        "row_id", "label",
+        "row_id", "label", "ingested_at",
         F.when(F.col("features.type") == 1, dense_idx).otherwise(F.col("features.indices")).alias("indices"),
         F.col("features.values").alias("values"),
     )
 
 
-def _sparse_fit(spark, rows: DataFrame, store, name) -> DataFrame:
-    params = TreeParams(Impurity("gini", 2), max_depth=5).validate()
+def sparse_training_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Usable sparse rows with a 0/1 label: (row_id, label, indices, values)."""
+    return usable_sparse_rows(spark, base).filter(F.col("label").isin(0.0, 1.0)).drop("ingested_at")
+
+
+def _sparse_fit(spark, rows: DataFrame, store, name, max_depth: int = 5) -> DataFrame:
+    params = TreeParams(Impurity("gini", 2), max_depth=max_depth).validate()
     spec = FeatureSpec(SPARSE_WIDTH, {})
     pts = rows.select(F.lit(0).cast("long").alias("tree"), F.col("label").cast("int").alias("y"), "indices", "values")
     nodes = fit_trees(pts, spec, params, sparse=True)
@@ -208,6 +212,22 @@ def fit_sparse_classifier(spark: SparkSession, base: str, store: str | None = No
     return _sparse_fit(spark, sparse_training_rows(spark, base), store, "sparse-tree")
 
 
+def classify_new_sparse_rows(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Train a depth-15 tree on the sparse rows ingested before June 2026 and classify all later ones.
+
+    Rows stay sparse: the walk looks a tested position up among the stored ones.
+    """
+    rows = usable_sparse_rows(spark, base)
+    late = F.col("ingested_at") >= F.lit("2026-06-01 00:00:00+00:00").cast("timestamp")
+    nodes = _sparse_fit(spark, rows.filter(~late & F.col("label").isin(0.0, 1.0)), store, "deep-sparse-tree", max_depth=15)
+    stored = nodes.select("*", F.lit(0).alias("model_id"), F.lit("classification").alias("task"), F.lit(None).cast("int").alias("num_categories"))
+    models = ModelSet(stored)
+    walked = models.walk(rows.filter(late).withColumn("model_id", F.lit(0)), features="values", indices="indices")
+    share = (F.get("stats", F.lit(1)) / F.col("n")).alias("probability")
+    leaves = sized_side(spark, nodes.select(F.col("node_id").alias("leaf_id"), share), models.node_rows)
+    return walked.join(leaves, "leaf_id").select("row_id", "leaf_id", "prediction", "probability")
+
+
 def fit_sparse_from_columns(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """The sparse tree trained from the sparse column store plus labels.
 
