@@ -24,6 +24,19 @@ def slices(batch: pa.RecordBatch, column: int, size: int = SLICE) -> Iterator[pa
         low = high
 
 
+def shrink(values: np.ndarray) -> bytes:
+    """Compress integers byte by byte of their places, since the upper bytes hardly vary."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + (pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(values) else b"")
+
+
+def restore(data: bytes, kind: type) -> np.ndarray:
+    """Undo ``shrink``."""
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True) if n else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
 def without(frame: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns that would clash with ``names``, whatever their case."""
     taken = {n.lower() for n in names}

@@ -15,13 +15,11 @@ of their documents.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,20 +27,18 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from arbora.llm.batches import slices
+from arbora.llm.token_counts import MEMORY, TokenCounter, span_places
 from arbora.session import new_store_path, sized_side
 from arbora.sources.tables import table_path
 
 BLOCK = 512
 MAGIC = b"PFB1"
 PACKED_SHARE = 0.95  # share of a block's ids that its width holds
-REMEMBERED = 1_000_000  # stretches of text whose ids a worker remembers from one text to the next
-
-# How byte-level encoders part a text before merging; no merge crosses a part.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+REMEMBERED = 8 << 20  # ids of parts that a worker remembers from one text to the next
 
 # The character that stands for each byte in their vocabularies: printable ones stand for themselves.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_ALPHABET = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+_ALPHABET = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 
 
 def _squeeze(blocks: np.ndarray, width: int) -> np.ndarray:
@@ -122,62 +118,88 @@ def unpack(segment: bytes, first: int = 0, last: int | None = None) -> np.ndarra
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of what it has met, which most words are.
+    """A tokenizer that remembers the ids of the parts of texts it has met, which most are.
 
-    A text may be cut before any single space: it always belongs to what follows
-    it.  So stretches between spaces are looked up whole, and only the parts of
-    new ones are merged.  Those are given to the tokenizer many at a time, in the
-    alphabet of its vocabulary, with line breaks between them.
+    Texts are parted, and remembered ids put together, by numpy passes over many
+    texts.  Only new parts are merged, by the tokenizer itself, which gets them many
+    at a time in the alphabet of its vocabulary, with line breaks between them.
     """
 
     def __init__(self, content: str):
+        self.parter = TokenCounter(content)
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.merger = Tokenizer.from_str(content)
-        self.merger.encode_special_tokens = True
-        self.merger.pre_tokenizer = Split(chr(_ALPHABET[10]), "isolated")
-        self.units: dict[str, bytes] = {}  # ids of a space and the text named
-        self.parts: dict[str, bytes] = {}  # ids of parts that begin without a space
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        if len(self.units) + len(self.parts) > REMEMBERED:
-            self.units, self.parts = {}, {}
-        if "  " in text:
-            parts = _PARTS.findall(text)
-            self._learn(set(parts))
-            return self._ids(parts)
-        first, *units = text.split(" ")
-        new = set(units).difference(self.units)
-        words = {u for u in new if u.isalpha()}
-        start = _PARTS.findall(first)
-        parted = {u: _PARTS.findall(" " + u) for u in new - words}
-        self._learn({" " + w for w in words}.union(start, *parted.values()))
-        for unit, parts in parted.items():
-            self.units[unit] = self._ids(parts)
-        return self._ids(start) + b"".join(map(self.units.__getitem__, units))
-
-    def _ids(self, parts: list[str]) -> bytes:
-        return b"".join([self.units[p[1:]] if p[0] == " " else self.parts[p] for p in parts])
-
-    def _learn(self, parts: set[str]) -> None:
-        """Remember the ids of those parts that are new."""
-        new = [p for p in parts if (p[1:] not in self.units if p[0] == " " else p not in self.parts)]
-        lines = [p for p in new if "\n" not in p]
-        broken = [p for p in new if "\n" in p]
-        found = [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(broken, add_special_tokens=False)]
-        if lines:
-            spelled = "\n".join(lines).encode().decode("latin-1").translate(_ALPHABET)
-            ids = np.array(self.merger.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, np.uint32)
-            breaks = (np.flatnonzero(ids == self.line_break) * 4).tolist()
-            data = ids.tobytes()
-            found += [data[a:b] for a, b in zip([0, *[x + 4 for x in breaks]], [*breaks, len(data)], strict=True)]
-        for part, own in zip(broken + lines, found, strict=True):
-            if part[0] == " ":
-                self.units[part[1:]] = own
-            else:
-                self.parts[part] = own
+        self.merger.pre_tokenizer = Split(_ALPHABET[10], "isolated")
+        self.whole = Tokenizer.from_str(content)
+        self.whole.pre_tokenizer = Split("\0", "isolated")  # which the alphabet lacks, so that parts stay whole
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(1 << MEMORY, np.uint64)
+        self.first, self.sizes = np.zeros(1 << MEMORY, np.int64), np.zeros(1 << MEMORY, np.int64)
+        self.pool, self.used = np.zeros(REMEMBERED, np.uint32), 0
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts one after another, each with ``end`` behind it, and their numbers."""
+        found: list[np.ndarray] = []
+
+        def collect(data: np.ndarray, starts: np.ndarray, token: np.ndarray) -> np.ndarray:
+            first, sizes = self._places(data, starts)
+            sizes = np.where(token == -1, sizes, token >= 0)
+            ids = self.pool[span_places(first, sizes)]
+            special = np.flatnonzero(token >= 0)
+            ids[(np.cumsum(sizes) - sizes)[special]] = token[special]
+            found.append(ids)
+            return sizes
+
+        sizes = self.parter.measure(texts, collect)
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        return np.insert(ids, np.cumsum(sizes), np.uint32(end)), sizes + 1
+
+    def _places(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each part are remembered, and their number."""
+        if self.used + len(data) > len(self.pool):  # a part has no more ids than bytes
+            self._forget()
+            self.pool = np.zeros(max(REMEMBERED, len(data)), np.uint32)
+        lengths = np.diff(np.append(starts, len(data)))
+        hashes = self.parter.hashes(data, starts, lengths)
+        place = hashes >> np.uint64(64 - MEMORY)
+        first, sizes = self.first[place], self.sizes[place]
+        new = np.flatnonzero(self.known[place] != hashes)
+        if len(new):
+            _, at, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at = new[at]
+            merged, counts = self._merged(data, starts[at], lengths[at])
+            begin = self.used + np.cumsum(counts) - counts
+            self.pool[self.used : self.used + len(merged)] = merged
+            self.used += len(merged)
+            first[new], sizes[new] = begin[which], counts[which]
+            self.known[place[at]], self.first[place[at]], self.sizes[place[at]] = hashes[at], begin, counts
+        return first, sizes
+
+    def _merged(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids of some parts, one part after another, and their numbers."""
+        lined = np.full(int(lengths.sum()) + len(lengths), 10, np.uint8)
+        own = span_places(np.cumsum(lengths + 1) - lengths - 1, lengths)
+        lined[own] = data[span_places(starts, lengths)]
+        broken = np.flatnonzero(np.add.reduceat(lined == 10, np.cumsum(lengths + 1) - lengths - 1) > 1)
+        if len(broken):  # parts with line breaks of their own, which are few
+            spelled = [data[starts[i] : starts[i] + lengths[i]].tobytes().decode("latin-1").translate(_ALPHABET) for i in broken]
+            encoded = [x.ids for x in self.whole.encode_batch_fast(spelled, add_special_tokens=False)]
+            plain = np.setdiff1d(np.arange(len(lengths)), broken)
+            ids, counts = self._merged(data, starts[plain], lengths[plain]) if len(plain) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+            sizes = np.zeros(len(lengths), np.int64)
+            sizes[plain], sizes[broken] = counts, [len(x) for x in encoded]
+            out = np.zeros(sizes.sum(), np.uint32)
+            begin = np.cumsum(sizes) - sizes
+            out[span_places(begin[plain], sizes[plain])] = ids
+            out[span_places(begin[broken], sizes[broken])] = np.concatenate(encoded)
+            return out, sizes
+        text = lined.tobytes().decode("latin-1").translate(_ALPHABET)
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        breaks = np.flatnonzero(ids == self.line_break)
+        return np.delete(ids, breaks), np.diff(np.append(-1, breaks)) - 1
 
 
 @cache
@@ -191,6 +213,7 @@ def write_packed(documents: DataFrame, path: str, tokenizer: str, *, id_column:
 
     ``tokenizer`` is the content of a byte-level encoder's JSON file.  Each
     document ends with the id ``end``; null and blank texts have at least that.
+    A special token's string inside a text becomes that token, as is the encoder's default.
     Null ids come first, and rows that repeat an id follow each other.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -201,10 +224,8 @@ def write_packed(documents: DataFrame, path: str, tokenizer: str, *, id_column:
         encoder, part, place = _encoder(kept.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, 1):
-                found = [encoder.encode(t.as_py()) + np.uint32(end).tobytes() for t in rows.column(1)]
-                sizes = pa.array([[len(x) // 4 for x in found]], pa.list_(pa.int64()))
-                ids = np.frombuffer(b"".join(found), np.uint32)
-                columns = [pa.array([part]), pa.array([place]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())), sizes, pa.array([len(ids)])]
+                ids, sizes = encoder.encode(rows.column(1), end)
+                columns = [pa.array([part]), pa.array([place]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([sizes.tolist()]), pa.array([len(ids)])]
                 yield pa.record_batch([*columns, pa.array([pack(ids)], pa.binary())], ["part", "place", "ids", "sizes", "n", "segment"])
                 place += 1
 

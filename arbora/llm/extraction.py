@@ -41,10 +41,15 @@ _NAMED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar"
     r"|navigation|newsletter|notices?|pagination|popup|promo|related|search|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
 )
+# Whole names that mark a block as no content even inside an article, where others may well describe what it is about.
+_NAMED_INSIDE = re.compile(
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|banner|breadcrumbs?|(?:reader-|user-)?comments?(?:-(?:area|form|list|section))?|consent|cookies?|disqus(?:_thread)?"
+    r"|(?:cookie-)?notices?|footer|menu|nav|navbar|navigation|newsletter|pagination|popup|promo|related|sidebar|sponsored|subscribe)(?:$|\s)"
+)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|svg|math)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.I | re.S,
 )
 
@@ -90,9 +95,11 @@ class Page:
     def _open(self, tag: str, attributes: str, stack: list[int]) -> None:
         label = " ".join(filter(None, (part for found in _LABEL.findall(attributes) for part in found))).lower() if "=" in attributes else ""
         main = tag in ("article", "main")
-        apart = tag in _APART or bool(_HIDDEN.search(attributes)) or bool(label and _NAMED.search(label))
+        inside = any(self.tags[e] in ("article", "main") for e in stack)
+        named = _NAMED.search(label) if not inside else tag in _BLOCKS and _NAMED_INSIDE.search(label)
+        apart = tag in _APART or bool(_HIDDEN.search(attributes)) or bool(label and named)
         if tag == "header":
-            apart = not any(self.tags[e] in ("article", "main") for e in stack)
+            apart = not inside
         if tag not in _BLOCKS and not apart:
             return  # inline: its text belongs to the element around it
         ends = _ENDS.get(tag, {"p"} if tag in _BLOCKS else ())
@@ -156,22 +163,26 @@ def extract_main_text(
 
     An element belongs to a site's template if the same subtree stands on at
     least ``least_pages`` of the host's pages and ``least_share`` of them.  Pages
-    of a host with the same HTML count as one, since copies of an article would
-    make all its parts recur.  A null page is empty, and one without a host loses
+    of a host with the same article count as one, since copies and near copies
+    would make all its parts recur.  A null page is empty, and one without a host loses
     only what its own markup sets apart.  Columns named like the added ones are
     replaced.
     """
     keyed = pages.withColumn("_host", host(url_column)).withColumn("_page", F.xxhash64(url_column, html_column))
 
     def hashed(column: pa.Array) -> list[pa.Array]:
-        codes = [sorted(set(Page(x).subtrees().values())) if (x := value.as_py()) else [] for value in column]
-        return [pa.array(codes, pa.list_(pa.int64()))]
-
-    sited = keyed.where("_host is not null")
-    found = add_columns(sited.select("_host", "_page", F.xxhash64(html_column).alias("_copy"), html_column), html_column, hashed, T.StructType().add("_codes", T.ArrayType(T.LongType())))
-    subtrees = found.select("_host", "_page", "_copy", F.explode("_codes").alias("_code")).checkpoint()
-    sizes = sited.groupBy("_host").agg(F.count_distinct(F.xxhash64(html_column)).alias("pages"))
-    counts = subtrees.groupBy("_host", "_code").agg(F.count_distinct("_copy").alias("seen")).where(F.col("seen") >= least_pages).join(sizes, "_host")
+        codes, articles = [], []
+        for value in column:
+            page = Page(value.as_py() or "")
+            codes.append(sorted(set(page.subtrees().values())))
+            articles.append(xxhash.xxh64_intdigest(page.text(set()) or value.as_py() or "") >> 1)
+        return [pa.array(codes, pa.list_(pa.int64())), pa.array(articles, pa.int64())]
+
+    sited = keyed.where("_host is not null").select("_host", "_page", html_column)
+    found = add_columns(sited, html_column, hashed, T.StructType().add("_codes", T.ArrayType(T.LongType())).add("_article", T.LongType()))
+    subtrees = found.select("_host", "_page", "_article", F.explode_outer("_codes").alias("_code")).checkpoint()
+    sizes = subtrees.groupBy("_host").agg(F.count_distinct("_article").alias("pages"))
+    counts = subtrees.groupBy("_host", "_code").agg(F.count_distinct("_article").alias("seen")).where(F.col("seen") >= least_pages).join(sizes, "_host")
     template = counts.where(F.col("seen") >= F.col("pages") * least_share).select("_host", "_code").checkpoint()
     repeated = subtrees.join(sized_side(pages.sparkSession, template, template.count()), ["_host", "_code"])
     repeated = repeated.groupBy("_page").agg(F.collect_set("_code").alias("_template"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbora.llm.batches import slices, without
+from arbora.llm.batches import restore, shrink, slices, without
 from arbora.llm.words import hash_words, mix, text_bytes
 from arbora.session import checkpoint_dir, shuffle_partitions, sized_side
 from arbora.sources.tables import table_path
@@ -184,7 +184,7 @@ def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
                     o = owner[sent]
                     values = (words[sent], place[sent].astype(np.int32), sizes[o].astype(np.int32), keys[o], signs[0][o], signs[1][o], docs[row][o], line[o].astype(np.int32))
                     own, cuts = np.unique(to, return_index=True)
-                    packed = [pa.array([x.tobytes() for x in np.split(v, cuts[1:])] if len(own) else [], pa.binary()) for v in values]
+                    packed = [pa.array([shrink(x) for x in np.split(v, cuts[1:])] if len(own) else [], pa.binary()) for v in values]
                     told = [[b""] * len(own) for _ in range(2)]
                     if len(own):  # a copy's words were met before, so some posting exists
                         told[0][len(gone_doc) % len(own)] = gone_doc.tobytes()
@@ -195,7 +195,7 @@ def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
 
     def pair(seekers: np.ndarray | None, tried: int):
         def run(key: tuple, group: pa.Table) -> pa.Table:
-            rows = {k: np.frombuffer(b"".join(group.column(k).to_pylist()), t) for k, t in kinds.items()}
+            rows = {k: np.concatenate([restore(x, t) for x in group.column(k).to_pylist()]) for k, t in kinds.items()}
             once, copies = _without_copies(rows)
             once, a, b, more = _candidates(once, least, tried, seekers)
             found = {"key": once["key"][a], "doc": once["doc"][a], "line": once["line"][a], "other_doc": once["doc"][b], "other_line": once["line"][b], "more": more}

@@ -27,11 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.llm.batches import slices
+from arbora.llm.batches import restore, shrink, slices
 from arbora.llm.words import words_of
 from arbora.session import new_store_path, shuffle_partitions
 from arbora.sources.tables import table_path
 
+WORDS = 1 << 19  # words scored at a time
 SYMBOLS = 64
 ORDER = 4
 CELLS = SYMBOLS**ORDER
@@ -202,7 +203,7 @@ def score_texts(
                 asked = [pa.array([None, *[x.tobytes() for x in np.split(v, cuts)]], pa.binary()) for v in (own, times)]
                 texts = {
                     "ids": part.column(1).to_pylist(), "training": part.column(2).to_pylist(), "n": np.diff(words.bounds).tolist(),
-                    "spelling": _shrink(np.frombuffer(b"".join(spelling), np.uint16)), "places": _shrink(place.astype(np.uint32)),
+                    "spelling": shrink(np.frombuffer(b"".join(spelling), np.uint16)), "places": shrink(place.astype(np.uint32)),
                 }
                 told = pa.array([texts, *[None] * buckets], pa.struct([(k, kind) for k, kind in arrow_kinds.items()]))
                 yield pa.record_batch([pa.array([block] * (buckets + 1)), pa.array(range(-1, buckets)), *asked, told], ["block", "bucket", "words", "times", "texts"])
@@ -219,9 +220,9 @@ def score_texts(
         words = [np.frombuffer(w.as_py(), np.uint64) for w in asked.column("words")]
         own, place = np.unique(np.concatenate(words), return_inverse=True)
         counts = np.bincount(place, np.concatenate([np.frombuffer(t.as_py(), np.int32) for t in asked.column("times")]), len(own)).astype(np.int64)
-        found = np.split(np.minimum(counts, 2**32 - 1).astype(np.uint32)[place], np.cumsum([len(w) for w in words])[:-1])
+        found = np.split(counts[place], np.cumsum([len(w) for w in words])[:-1])
         known = int((counts > 0).sum())
-        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "counts": pa.array([f.tobytes() for f in found], pa.binary()), "known": [known] * len(found)})
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "counts": pa.array([shrink(f) for f in found], pa.binary()), "known": [known] * len(found)})
 
     answers = stored.where("bucket >= 0").select("block", "bucket", "words", "times").groupBy("bucket").applyInArrow(answer, "block long, bucket long, counts binary, known long").checkpoint()
     learned = stored.where("bucket < 0").select(F.explode(F.arrays_zip("texts.training", "texts.n")).alias("t")).where("t.training").agg(F.count("*"), F.sum("t.n")).first()
@@ -233,24 +234,34 @@ def score_texts(
         whole, reliance = np.log10(tokens + distinct + 1), max(spelled * tokens, 1)
         for batch in batches:
             for texts, parts in zip(batch.column(0), batch.column(1), strict=True):
-                n = np.array(texts["n"].values, np.int64)
-                place = _restore(texts["places"].as_py(), int(n.sum()), np.uint32).astype(np.int64)
-                counts = np.frombuffer(b"".join(parts.as_py()), np.uint32)[place].astype(np.int64)
-                bounds = np.concatenate([[0], np.cumsum(n)])
-                ending = bounds[1:] + np.arange(len(n))  # each text's end among all its tokens
-                spelling = _decoded(_restore(texts["spelling"].as_py(), int(n.sum()) + len(n), np.uint16))
-                # Natural logarithms throughout: the chance of a long word is too small for a float.
-                general = [_log_sum(own + np.log(reliance), known) - np.log(reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
-                text = np.repeat(np.arange(len(n)), n)
-                before, tables = _earlier(text * (int(place.max(initial=0)) + 1) + place, bounds, text)
-                seated = np.arange(len(text)) - bounds[text]
-                chance = _log_sum(np.log(strength + discount * tables) + general[0], before - discount * (before > 0)) - np.log(strength + seated)
-                ended = np.log(strength + discount * _different(before, bounds)) + general[1] - np.log(strength + n)
-                sums = [np.bincount(text, v, len(n)) for v in (np.log10(counts + 1), counts > 0, chance)]
-                scores = (sums[2] + ended) / np.log(10)
-                base = sums[0] + np.log10(ends + 1) - (n + 1) * whole
-                columns = [texts["ids"].values, texts["training"].values, pa.array(n + 1), pa.array(sums[1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(scores)]
-                yield pa.record_batch(columns, names)
+                sizes = np.array(texts["n"].values, np.int64)
+                places = restore(texts["places"].as_py(), np.uint32)
+                known_counts = np.concatenate([restore(x.as_py(), np.int64) for x in parts.values])
+                spelled_all = restore(texts["spelling"].as_py(), np.uint16)
+                ends_at, low = np.cumsum(sizes), 0
+                while low < len(sizes):  # some texts at a time, so that few arrays are as long as the block
+                    start = int(ends_at[low] - sizes[low])
+                    high = max(int(np.searchsorted(ends_at, start + WORDS, "right")), low + 1)
+                    n, stop = sizes[low:high], int(ends_at[high - 1])
+                    place = places[start:stop].astype(np.int64)
+                    counts = known_counts[place]
+                    bounds = np.concatenate([[0], np.cumsum(n)])
+                    ending = bounds[1:] + np.arange(len(n))  # each text's end among all its tokens
+                    spelling = _decoded(spelled_all[start + low : stop + high])
+                    # Natural logarithms throughout: the chance of a long word is too small for a float.
+                    general = [_log_sum(own + np.log(reliance), known) - np.log(reliance + tokens) for own, known in ((np.delete(spelling, ending), counts), (spelling[ending], ends))]
+                    text = np.repeat(np.arange(len(n)), n)
+                    before, tables = _earlier(text * (int(place.max(initial=0)) + 1) + place, bounds, text)
+                    seated = np.arange(len(text)) - bounds[text]
+                    chance = _log_sum(np.log(strength + discount * tables) + general[0], before - discount * (before > 0)) - np.log(strength + seated)
+                    ended = np.log(strength + discount * _different(before, bounds)) + general[1] - np.log(strength + n)
+                    sums = [np.bincount(text, v, len(n)) for v in (np.log10(counts + 1), counts > 0, chance)]
+                    scores = (sums[2] + ended) / np.log(10)
+                    base = sums[0] + np.log10(ends + 1) - (n + 1) * whole
+                    own = [texts[k].values.slice(low, high - low) for k in ("ids", "training")]
+                    columns = [*own, pa.array(n + 1), pa.array(sums[1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(scores)]
+                    yield pa.record_batch(columns, names)
+                    low = high
 
     names = [id_column, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     joined = stored.where("bucket < 0").select("block", "texts").join(gathered, "block").select("texts", "counts")
@@ -273,20 +284,6 @@ def _log_sum(logs: np.ndarray, plain: np.ndarray) -> np.ndarray:
         return np.logaddexp(logs, np.log(plain))
 
 
-def _shrink(values: np.ndarray) -> bytes:
-    """Compress integers byte by byte of their places, since the upper bytes hardly vary."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), codec="zstd", asbytes=True)
-
-
-def _restore(data: bytes, n: int, kind: type) -> np.ndarray:
-    """Undo ``_shrink`` for ``n`` integers."""
-    if not n:
-        return np.zeros(0, kind)
-    size = np.dtype(kind).itemsize
-    whole = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(whole.reshape(size, n).T).view(kind).ravel()
-
-
 def _earlier(keys: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word, how often it came before in its text, and how many different words did."""
     order = np.argsort(keys, kind="stable")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -46,6 +47,11 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def span_places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all elements of several spans, one span after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class TokenCounter:
     """Counts the tokens of texts for one byte-level encoder, given as the content of its JSON file."""
 
@@ -58,8 +64,8 @@ class TokenCounter:
         if not plain or odd or marked or facts["normalizer"]:
             raise ValueError("only plain byte-level encoders are counted")
         self.splitter = Tokenizer.from_str(content).pre_tokenizer
-        names = sorted((t["content"].encode() for t in facts["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile(b"|".join(map(re.escape, names))) if names else None
+        self.added = {t["content"].encode(): t["id"] for t in facts["added_tokens"]}
+        self.special = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
 
         ids = model["vocab"]
         self.symbol = np.zeros(256, np.int64)
@@ -176,58 +182,68 @@ class TokenCounter:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], _NONE)
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One hash for the bytes of each part."""
+        room = 1 << int(len(data)).bit_length()
+        sums = np.add.reduceat(_CODES[data] * _powers(_BASE, room)[: len(data)], starts)
+        return mix(sums * _powers(pow(_BASE, -1, 2**64), room)[starts] ^ sizes.astype(np.uint64))
+
     def _part_counts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Number of tokens of each part."""
         sizes = np.diff(np.append(starts, len(data)))
-        room = 1 << int(len(data)).bit_length()
-        hashes = np.add.reduceat(_CODES[data] * _powers(_BASE, room)[: len(data)], starts) * _powers(pow(_BASE, -1, 2**64), room)[starts]
-        hashes = mix(hashes ^ sizes.astype(np.uint64))
+        hashes = self.hashes(data, starts, sizes)
         place = hashes >> np.uint64(64 - MEMORY)
         counts = self.known_counts[place].astype(np.int64)
         new = np.flatnonzero(self.known[place] != hashes)
         if len(new):
             _, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
             first = new[first]
-            lengths = sizes[first]
-            at = np.repeat(starts[first] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            found = self._survivors(self.symbol[data[at]], lengths)
+            found = self._survivors(self.symbol[data[span_places(starts[first], sizes[first])]], sizes[first])
             counts[new] = found[which]
             self.known[place[first]], self.known_counts[place[first]] = hashes[first], found
         return counts
 
     def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """First byte, and byte after the last, of every special string inside a text."""
+        """First byte, byte after the last, and token of every special string inside a text."""
         spans = []
         if self.special and self.special.search(data):
             found = [m.start() for m in self.special.finditer(data)]
             for row in np.unique(np.searchsorted(offsets, found, "right") - 1):
                 text = data[offsets[row] : offsets[row + 1]]
-                spans += [(offsets[row] + m.start(), offsets[row] + m.end()) for m in self.special.finditer(text)]
-        return np.array(spans, np.int64).reshape(-1, 2)
+                spans += [(offsets[row] + m.start(), offsets[row] + m.end(), self.added[m.group()]) for m in self.special.finditer(text)]
+        return np.array(spans, np.int64).reshape(-1, 3)
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """Number of tokens of each text; a null text has none."""
+    def measure(self, texts: pa.Array, sizes_of: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum over each text of what ``sizes_of`` gives its parts; a null text has none.
+
+        It gets some bytes, where their parts start, and a token for each part: that
+        of a special string for the first part of one, -2 for its others, else -1.
+        """
         data, offsets = text_bytes(texts)
         spans = self._special_spans(data, offsets)
-        edges = np.unique(np.concatenate([offsets, spans.ravel()]))
-        total = np.zeros(len(offsets), np.int64)  # tokens before each text
+        edges = np.unique(np.concatenate([offsets, spans[:, 0], spans[:, 1]]))
+        total = np.zeros(len(offsets), np.int64)  # sum before each text
         low, before = 0, 0
         while low < len(data):
             found = _CUT.search(data, low + CHUNK)
             high = found.end() if found else len(data)
             inner = edges[np.searchsorted(edges, low) : np.searchsorted(edges, high)] - low
             starts = self._starts(data[low:high], np.append(0, inner))
-            counts = self._part_counts(data[low:high], starts)
-            if len(spans):  # a special string is one token, whatever its parts would make
+            token = np.full(len(starts), -1)
+            if len(spans):
                 own = np.searchsorted(spans[:, 0], starts + low, "right") - 1
                 inside = np.flatnonzero((own >= 0) & (starts + low < spans[own, 1]))
-                counts[inside] = starts[inside] + low == spans[own[inside], 0]
-            ends = np.append(0, np.cumsum(counts)) + before
+                token[inside] = np.where(starts[inside] + low == spans[own[inside], 0], spans[own[inside], 2], -2)
+            ends = np.append(0, np.cumsum(sizes_of(data[low:high], starts, token))) + before
             here = slice(np.searchsorted(offsets, low, "right"), np.searchsorted(offsets, high, "right"))
             total[here] = ends[np.searchsorted(starts, offsets[here] - low)]
             low, before = high, ends[-1]
         return np.diff(total)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of tokens of each text; a special string is one, whatever its parts would make."""
+        return self.measure(texts, lambda data, starts, token: np.where(token == -1, self._part_counts(data, starts), token >= 0))
+
 
 @cache
 def _counter(content: str) -> TokenCounter:

@@ -9,9 +9,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from arbora.llm import compression, contamination, extraction, language, lines, mixing, perplexity, quality, sharding, simhash
 from arbora.llm.components import connected_components
@@ -160,6 +162,18 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {i: "much stored" if i < 12 else f"page {i}" for i in range(20)}
 
 
+def test_articles_keep_what_only_sounds_like_a_menu(spark):
+    article = (
+        '<article><p class="share-price">up <em class="social">friends</em></p><section id="social-impact">impact</section>'
+        '<p>a <math><mi>x</mi></math></p><div class="comments">reader</div><div class="ad">buy</div></article>'
+    )
+    near = "<article><div><p>one story in many places</p></div></article><div>visit {}</div>"
+    rows = [(i, "http://a.example/", near.format(i) if i < 12 else f"<article><p>page {i}</p></article>") for i in range(20)] + [(30, "http://b.example/", article)]
+    found = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[30] == "up friends\nimpact\na x"
+    assert found == {30: found[30]} | {i: "one story in many places" if i < 12 else f"page {i}" for i in range(20)}
+
+
 def test_similar_lines_match_a_direct_search(spark, odd, empty):
     rng = random.Random(5)
     pool = [sentence(rng, n).split() for n in (1, 4, 5, 12, 60, 400) for _ in range(8)]
@@ -210,8 +224,12 @@ def test_packed_ids_come_back(spark, odd, empty, tmp_path):
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
     encoder = compression.Encoder(content)
-    for text in ("", " a", "a  b   c", "x\n y \n\tz ", "it's <|endoftext|> 12 é!? ", "  q　 r"):
-        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+    plain = Tokenizer.from_str(content)  # with its own defaults
+    texts = [None, "", " a", "a  b   c", "x\n y \n\tz ", "it's <|endoftext|> 12 é!? ", "  q\u3000 r", "<|endoftext|>", *(r.text for r in odd.collect())]
+    want = [[*plain.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+    for _ in range(2):  # the second time from memory
+        ids, sizes = encoder.encode(pa.array(texts), 7)
+        assert ids.tolist() == [i for own in want for i in own] and sizes.tolist() == list(map(len, want))
     compression.write_packed(odd, str(tmp_path / "ids"), content)
     found = compression.read_packed(spark, str(tmp_path / "ids")).orderBy("start").collect()
     assert len(found) == odd.count() and [r.doc_id for r in found] == sorted(r.doc_id for r in found)
