@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.functions.nodes import ancestors, is_left, node_depth, parent, shift_right
@@ -113,3 +113,27 @@ def split_feature_usage(spark: SparkSession, base: str) -> DataFrame:
         "model_id", "feature", "splits", "total_gain",
         F.when(F.col("_all") != 0, F.col("total_gain") / F.col("_all")).alias("share"),
     )
+
+
+def leaf_contributions(nodes: DataFrame, leaf_counts: DataFrame) -> DataFrame:
+    """How much each feature on a leaf's path raises or lowers the share of each class.
+
+    ``leaf_counts`` holds the training rows of each leaf per class.  Each step of the
+    path changes the share, and the change belongs to the feature that the step
+    tests.  Nodes without training rows keep their parent's share.  Returns
+    ``model_id, leaf_id, prediction, feature, contribution``.
+    """
+    leaves = nodes.filter("is_leaf").select("model_id", "node_id").join(leaf_counts.dropDuplicates(["model_id", "node_id"]), ["model_id", "node_id"])
+    path = F.concat(ancestors(F.col("node_id")), F.array("node_id"))
+    below = leaves.select("model_id", F.explode(path).alias("node_id"), "class_counts")
+    counts = below.select("model_id", "node_id", F.posexplode("class_counts").alias("class", "count")).groupBy("model_id", "node_id", "class").agg(F.sum("count").alias("count"))
+    total = F.sum("count").over(Window.partitionBy("model_id", "node_id"))
+    shares = counts.withColumn("total", total).select("model_id", "node_id", "class", F.when(F.col("total") > 0, F.col("count") / F.col("total")).alias("share"))
+    before = shares.select("model_id", F.col("node_id").alias("parent_id"), "class", F.coalesce("share", F.lit(0.0)).alias("before"))
+    tested = nodes.filter(~F.col("is_leaf")).select("model_id", F.col("node_id").alias("parent_id"), "feature")
+    steps = shares.filter("node_id > 1").withColumn("parent_id", F.shiftright("node_id", 1)).join(before, ["model_id", "parent_id", "class"])
+    steps = steps.join(tested, ["model_id", "parent_id"]).select("model_id", "node_id", "class", "feature", F.coalesce(F.col("share") - F.col("before"), F.lit(0.0)).alias("change"))
+    paths = nodes.filter("is_leaf").select("model_id", F.col("node_id").alias("leaf_id"), F.explode(path).alias("node_id"))
+    return paths.join(steps, ["model_id", "node_id"]).groupBy("model_id", "leaf_id", F.col("class").cast("double").alias("prediction"), "feature").agg(
+        F.round(F.sum("change"), 12).alias("contribution")
+    )

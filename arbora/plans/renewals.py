@@ -42,15 +42,43 @@ def fit_with_texts(settled: DataFrame, arities: dict[int, int], width: int, max_
     return Pipeline(stages=[indexer, joined, tree]).fit(settled)
 
 
-def predict_open_renewals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Learn from settled renewals, save the model with its texts, and predict every open one with the model read back."""
+def saved_renewal_model(spark: SparkSession, base: str, points: DataFrame, store: str | None = None) -> PipelineModel:
+    """Learn from the settled ones of ``points``, save the model with its texts and return it read back."""
     spec = load_feature_spec(spark, base)
-    points = renewal_points(spark, base)
     path = f"{store.rstrip('/')}/renewal-model" if store else new_store_path(spark, "renewal-model")
     fit_with_texts(points.where("renewed in (0, 1)"), spec.arities, spec.num_features).write().overwrite().save(path)
     model = PipelineModel.load(path)
-    chance = F.get(vector_to_array(model.stages[-1].setLeafCol("leaf_id").getProbabilityCol()), F.lit(1))
-    return model.transform(points.where("renewed is null")).select("row_id", "leaf_id", "prediction", chance.alias("probability"))
+    model.stages[-1].setLeafCol("leaf_id")
+    return model
+
+
+def with_chance(model: PipelineModel, points: DataFrame) -> DataFrame:
+    """Predict renewals and add the ``chance`` of one."""
+    return model.transform(points).withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
+
+
+def predict_open_renewals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Learn from settled renewals and predict every open one with the saved model."""
+    points = renewal_points(spark, base)
+    found = with_chance(saved_renewal_model(spark, base, points, store), points.where("renewed is null"))
+    return found.select("row_id", "leaf_id", "prediction", F.col("chance").alias("probability"))
+
+
+def recommend_renewal_offers(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Find for every open renewal the offer that gives it the best chance, its own one on ties.
+
+    Every point is predicted once with each offer that training saw, a short list.
+    """
+    points = renewal_points(spark, base)
+    model = saved_renewal_model(spark, base, points, store)
+    offers = F.array(*map(F.lit, model.stages[0].labelsArray[TEXTS.index("offer")]))
+    opened = points.where("renewed is null").withColumn("own", F.col("offer"))
+    tried = with_chance(model, opened.withColumn("offer", F.explode(F.array_union(offers, F.array("own")))))
+    own, listed = F.col("offer") == F.col("own"), F.array_contains(offers, F.col("offer"))
+    order = F.when(listed, F.struct(-F.col("chance"), (~own).cast("int"), "offer"))
+    return tried.groupBy("row_id", F.col("own").alias("offer")).agg(
+        F.max(F.when(own, F.col("chance"))).alias("probability"), F.min_by("offer", order).alias("best_offer"), F.max(F.when(listed, F.col("chance"))).alias("best_probability"),
+    )
 
 
 def renewal_segments(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from arbora.functions.calendar import utc_date, utc_week
 from arbora.functions.vectors import decode_dense
-from arbora.session import new_store_path, sized_side
+from arbora.plans.inspect import leaf_contributions
+from arbora.session import checkpoint_dir, new_store_path, sized_side
 from arbora.sources.models import load_valid_models
 from arbora.sources.tables import read_table
 
@@ -241,6 +242,22 @@ def leaf_probability_calibration(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def explain_event_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Tell for every predicted class how much each feature on the request's path raised or lowered its share.
+
+    The explanation depends on the leaf alone, so it is worked out once for each leaf.
+    """
+    checkpoint_dir(spark)
+    nodes = load_valid_models(spark, base).filter("task = 'classification'")
+    leaves = nodes.filter("is_leaf").select("model_id", "node_id").join(read_table(spark, base, "leaf_counts"), ["model_id", "node_id"], "left")
+    counts = leaves.withColumn("class_counts", F.coalesce("class_counts", F.array(*[F.lit(0.0)] * 5)))
+    parts = leaf_contributions(nodes, counts).checkpoint()
+    scored = scored_events(spark, base).filter("status = 'ok' and task = 'classification'").select("event_id", "model_id", "leaf_id", "prediction")
+    return scored.join(sized_side(spark, parts, parts.count()), ["model_id", "leaf_id", "prediction"]).select(
+        "event_id", "feature", "model_id", "prediction", "contribution"
+    )
+
+
 def leaf_population(spark: SparkSession, base: str) -> DataFrame:
     """Scored requests per leaf of every valid tree, unused leaves included."""
     valid = load_valid_models(spark, base)

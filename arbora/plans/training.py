@@ -8,6 +8,8 @@ under the session's checkpoint folder), returning the table read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,21 +121,15 @@ def fit_depth0(spark: SparkSession, base: str) -> DataFrame:
     return cls.unionByName(reg)
 
 
-def fit_settings_grid(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """One exact tree per valid submitted parameter set, all in one node table.
+def fit_each_setting(clean: DataFrame, spec: FeatureSpec, settings: DataFrame) -> DataFrame | None:
+    """Grow one exact tree per row of ``settings`` on the clean points; None without settings.
 
     Settings sharing an impurity grow together as one batch of trees keyed by
     ``setting_id`` (rows are replicated once per setting of the batch), with
     depth, minimum gain, minimum rows and subset-search limit per tree.
     """
-    settings = validated_settings(read_table(spark, base, "fit_settings")).filter("valid")
     # Parameter sets are a small configuration table: one row per submitted set.
-    chosen = settings.select("setting_id", "task", F.col("impurity_norm").alias("impurity"), "max_depth",
-                             "max_bins", "min_info_gain", "min_instances").collect()
-    if not chosen:
-        return write_table(spark.createDataFrame([], GRID_SCHEMA), spark, "settings-trees", store)
-    spec = load_feature_spec(spark, base)
-    clean = clean_points(spark, base, spec)
+    chosen = settings.select("setting_id", F.col("impurity_norm").alias("impurity"), "max_depth").collect()
     out = []
     for imp_name in ("gini", "entropy", "variance"):
         group = [r for r in chosen if r["impurity"] == imp_name]
@@ -148,11 +144,17 @@ def fit_settings_grid(spark: SparkSession, base: str, store: str | None = None)
         rows = base_rows.withColumn("tree", F.explode(F.array(*[F.lit(i).cast("long") for i in ids])))
         grower = TreeGrower(spec, TreeParams(imp, max_depth=0), tree_params=tp, tree_params_rows=len(ids),
                             max_depth=max(int(r["max_depth"]) for r in group))
-        out.append(grower.fit(rows).select(F.col("tree").cast("int").alias("setting_id"), *NODE_COLUMNS))
-    result = out[0]
-    for frame in out[1:]:
-        result = result.unionByName(frame)
-    return write_table(result, spark, "settings-trees", store)
+        out.append(grower.fit(rows).select(F.col("tree").cast("int").alias("setting_id"), *NODE_COLUMNS, "num_categories"))
+    return reduce(DataFrame.unionByName, out) if out else None
+
+
+def fit_settings_grid(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """One exact tree per valid submitted parameter set, all in one node table."""
+    settings = validated_settings(read_table(spark, base, "fit_settings")).filter("valid")
+    spec = load_feature_spec(spark, base) if settings.count() else FeatureSpec(0)
+    trees = fit_each_setting(clean_points(spark, base, spec), spec, settings) if spec.num_features else None
+    trees = spark.createDataFrame([], GRID_SCHEMA) if trees is None else trees.drop("num_categories")
+    return write_table(trees, spark, "settings-trees", store)
 
 
 def fit_per_entity(spark: SparkSession, base: str, store: str | None = None, min_rows: int = 50,
