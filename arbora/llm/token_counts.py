@@ -257,7 +257,6 @@ def count_tokens(documents: DataFrame, tokenizer: str, *, limit: int = 1024, tex
     added at the ends of a text, and a special token's string inside a text counts
     as that token.  A null or empty text has no bytes and no tokens.  The results
     take the place of columns named ``n_bytes``, ``n_tokens`` and ``over_limit``.
-    A single word of very many letters takes a turn for each pair it consists of.
     """
     kept = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
