@@ -6,14 +6,16 @@ within ``r`` bits of it (its ball), equal values are brought together, and each
 value that several fingerprints share links them.  The shuffle deals the values
 out by their leading bits: a fingerprint travels once to each lead its ball
 touches, and the values with that lead are written out only in the task that
-compares them.  That sends some 60 copies of a fingerprint instead of 2,081.
+compares them.  That sends some 60 copies of a fingerprint instead of 2,081, and
+211 at most, since a larger corpus is dealt out by more leading bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
-from math import ceil
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.components import connected_components
-from arbora.llm.words import mix
 from arbora.session import checkpoint_dir, shuffle_partitions, sized_side
 from arbora.sources.tables import table_path
 
-LEAD = 10  # leading bits by which ball values are dealt out
-TASK_VALUES = 1 << 22  # ball values that one group compares at most, in expectation
+LEAST_LEAD, MOST_LEAD = 10, 20  # leading bits by which ball values are dealt out
 _BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.int64)
 
 
@@ -51,44 +51,59 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
     return int(np.packbits(votes * 2 > n, bitorder="little").view(np.uint64)[0])
 
 
+@cache
 def _masks(bits: int, flips: int) -> np.ndarray:
     """All values of ``bits`` bits with at most ``flips`` of them set."""
     return np.array([sum(1 << b for b in c) for k in range(flips + 1) for c in combinations(range(bits), k)], np.uint64)
 
 
-def _balls(prints: np.ndarray, lead: int, tails: list[np.ndarray], part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the fingerprints' balls that begin with ``lead``, and the fingerprint of each.
+@cache
+def _ball_sizes(bits: int, flips: int) -> np.ndarray:
+    """Number of values of ``bits`` bits within 0, 1, ... ``flips`` bits of a given one."""
+    return np.cumsum([comb(bits, k) for k in range(flips + 1)])
 
-    ``tails[d]`` has the changes that remain after ``d`` of the leading bits.  Of ``parts``
-    that share a lead, only values whose hash falls to ``part`` are kept.
+
+def _passes(prints: np.ndarray, lead: int, lead_bits: int, flips: int, most: int, part: int = 0, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Values of the fingerprints' balls that begin with ``lead``, and the fingerprint of each, ``most`` at a time.
+
+    Too many values are halved by their next bit, as often as it takes.  A
+    fingerprint goes on to the half of its own bit, and to the other one while it
+    has changes left, so every value is made once, in one pass.  Of
+    ``parts`` that share a lead, each makes the values of its own passes only.
     """
-    rest = 64 - LEAD
-    away = np.bitwise_count((prints >> np.uint64(rest)) ^ np.uint64(lead))
-    values, owners = [], []
-    for d, masks in enumerate(tails):
-        own = np.flatnonzero(away == d)
-        for some in np.array_split(own, max(1, ceil(len(own) * len(masks) / 2**20))):
-            tail = prints[some] & np.uint64((1 << rest) - 1)
-            ball = (tail[:, None] ^ masks).ravel() | np.uint64(lead << rest)
-            owner = np.repeat(some.astype(np.int32), len(masks))
-            if parts > 1:
-                kept = mix(ball) % np.uint64(parts) == part
-                ball, owner = ball[kept], owner[kept]
-            values.append(ball)
-            owners.append(owner)
-    return np.concatenate(values), np.concatenate(owners)
+    rest = 64 - lead_bits
+    left = flips - np.bitwise_count((prints >> np.uint64(rest)) ^ np.uint64(lead)).astype(np.int8)
+    turn = 0
+    waiting = [(np.flatnonzero(left >= 0).astype(np.int32), left[left >= 0], rest, lead << rest)]
+    while waiting:
+        own, left, bits, start = waiting.pop()
+        if bits and _ball_sizes(bits, flips)[left].sum() > most:
+            bits -= 1
+            ones = (prints[own] >> np.uint64(bits)) & np.uint64(1)
+            for bit in (0, 1):
+                after = left - (ones != bit)
+                waiting.append((own[after >= 0], after[after >= 0], bits, start | bit << bits))
+        elif len(own) > 1:
+            turn += 1
+            if turn % parts != part:
+                continue
+            values, owners = [], []
+            for changes in range(flips + 1):
+                some, masks = own[left == changes], _masks(bits, changes)
+                tail = prints[some] & np.uint64((1 << bits) - 1)
+                values.append((tail[:, None] ^ masks).ravel() | np.uint64(start))
+                owners.append(np.repeat(some, len(masks)))
+            yield np.concatenate(values), np.concatenate(owners)
 
 
 def _links(prints: np.ndarray, values: np.ndarray, owners: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link fingerprints that share a value and are near enough; each that does is linked to the first of its group."""
+    """Pairs of fingerprints, by place, that follow each other at a shared value and are near enough."""
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
     same = np.flatnonzero(values[1:] == values[:-1])
     pairs = np.unique(np.stack([owners[same], owners[same + 1]], 1), axis=0)
     near = np.bitwise_count(prints[pairs[:, 0]] ^ prints[pairs[:, 1]]) <= max_bits
-    first = _first_reachable(len(prints), pairs[near, 0], pairs[near, 1])
-    linked = np.flatnonzero(first != np.arange(len(prints)))
-    return prints[linked], prints[first[linked]]
+    return pairs[near, 0], pairs[near, 1]
 
 
 def _first_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -102,25 +117,30 @@ def _first_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return first
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, max_bits: int, *, group_values: int = 1 << 25, pass_values: int = 1 << 22) -> DataFrame:
     """Edges ``a, b`` that connect all distinct ``fingerprint`` values within ``max_bits`` of each other.
 
     Fingerprints that share a ball value form a chain of verified links instead
     of all their pairs, and each task gives its chains as stars.  That joins the
     same ones without growing with their square, and leaves short ways between
     them.  An edge may repeat.
+
+    The more fingerprints there are, the more leading bits deal them out, so that
+    a group has some ``group_values`` ball values.  A lead with over four times as
+    many shares its passes of ``pass_values`` among several groups.
     """
     if max_bits % 2 or not 0 <= max_bits <= 8:
         raise ValueError("max_bits must be an even number from 0 to 8")
-    flips, rest = max_bits // 2, 64 - LEAD
-    near, tails = _masks(LEAD, flips), [_masks(rest, flips - d) for d in range(flips + 1)]
-    leads = prints.groupBy(F.shiftrightunsigned("fingerprint", rest).alias("lead")).count().collect()  # 2 ** LEAD rows at most
-    held = np.zeros(1 << LEAD, np.int64)
-    for row in leads:
-        held[row["lead"]] = row["count"]
-    sizes = np.array([len(tails[int(k).bit_count()]) for k in near])
-    load = np.array([(held[(near ^ np.uint64(lead)).astype(np.int64)] * sizes).sum() for lead in range(1 << LEAD)])
-    parts = np.maximum(1, -(-load // TASK_VALUES))
+    flips = max_bits // 2
+    wanted = prints.count() * int(_ball_sizes(64, flips)[-1]) // group_values
+    lead_bits = min(max(wanted.bit_length(), LEAST_LEAD), MOST_LEAD)
+    rest, near = 64 - lead_bits, _masks(lead_bits, flips)
+    counted = prints.groupBy(F.shiftrightunsigned("fingerprint", rest).alias("lead")).count().toArrow()  # 2 ** MOST_LEAD rows at most
+    held, leads, load = np.zeros(1 << lead_bits, np.int64), np.arange(1 << lead_bits), np.zeros(1 << lead_bits, np.int64)
+    held[counted.column("lead").to_numpy()] = counted.column("count").to_numpy()
+    for change in near.tolist():
+        load += held[leads ^ change] * _ball_sizes(rest, flips)[flips - change.bit_count()]
+    parts = np.maximum(1, -(-load // (4 * group_values))).astype(np.int32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +158,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         own = np.unique(np.frombuffer(b"".join(group.column("prints").to_pylist()), np.uint64))
-        a, b = _links(own, *_balls(own, key[0].as_py(), tails, key[1].as_py(), int(parts[key[0].as_py()])), max_bits)
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+        lead, part = key[0].as_py(), key[1].as_py()
+        linked = first = np.zeros(0, np.int64)
+        for values, owners in _passes(own, lead, lead_bits, flips, pass_values, part, int(parts[lead])):
+            a, b = _links(own, values, owners, max_bits)
+            reached = _first_reachable(len(own), np.append(linked, a), np.append(first, b))
+            linked = np.flatnonzero(reached != np.arange(len(own)))
+            first = reached[linked]
+        return pa.table({"a": own[linked].view(np.int64), "b": own[first].view(np.int64)})
 
     dealt = prints.select("fingerprint").mapInArrow(deal, "lead int, part int, prints binary")
     # Comparing costs far more than the bytes sent suggest, so the partitions keep their number.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,14 @@ def test_fingerprint_counts_every_shingle():
     assert simhash.fingerprint(b" ") == 0
 
 
-def test_fingerprints_link_within_the_distance(spark):
+@pytest.mark.parametrize("limits", [{}, {"group_values": 100, "pass_values": 500}])
+def test_fingerprints_link_within_the_distance(spark, limits):
     rng = np.random.default_rng(4)
     centres = rng.integers(0, 2**63, 30, dtype=np.uint64)
     flips = [np.uint64(sum(1 << int(b) for b in rng.choice(64, k, replace=False))) for k in rng.integers(0, 7, 300)]
     prints = np.unique(centres[rng.integers(0, 30, 300)] ^ np.array(flips))
     frame = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long")
-    found = {r.node: r.root for r in connected_components(simhash.linked_fingerprints(frame, 4)).collect()}
+    found = {r.node: r.root for r in connected_components(simhash.linked_fingerprints(frame, 4, **limits)).collect()}
     label = np.arange(len(prints))
     near = np.bitwise_count(prints[:, None] ^ prints) <= 4
     while (new := np.where(near, label, len(label)).min(1)).tolist() != label.tolist():
@@ -71,6 +73,20 @@ def test_fingerprints_link_within_the_distance(spark):
     assert len(set(zip(got, label.tolist(), strict=True))) == len(set(got)) == len(set(label.tolist()))
 
 
+def test_each_ball_value_is_made_once_however_many_passes():
+    rng = np.random.default_rng(5)
+    crowded = np.uint64(2**63) ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64))
+    prints = np.unique(np.concatenate([crowded, rng.integers(0, 2**64, 200, dtype=np.uint64)]))
+    lead, bits = 2**9, 10
+    want = {(int(p ^ m), i) for i, p in enumerate(prints) for m in simhash._masks(64, 2) if int(p ^ m) >> 54 == lead}
+    passes = list(simhash._passes(prints, lead, bits, 2, 3000))
+    made = [pair for values, owners in passes for pair in zip(values.tolist(), owners.tolist(), strict=True)]
+    assert len(passes) > 10 and max(len(values) for values, _ in passes) <= 3000
+    assert len(made) == len(set(made)) and set(made) <= want
+    shared = {v for v, n in Counter(v for v, _ in want).items() if n > 1}
+    assert {pair for pair in want if pair[0] in shared} <= set(made)
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(odd).collect()}
     assert (found[1], found[2], found[5], found[11]) == (0, 0, 4, 4)
