@@ -209,8 +209,21 @@ def _sparse_fit(spark, rows: DataFrame, store, name, max_depth: int = 5) -> Data
     return write_table(node_table(nodes), spark, name, store)
 
 
+def unusable_sparse_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sparse rows that no tree is trained on, with the first reason: a vector's shape, or ``bad_label``."""
+    shape = shape_reason("features", SPARSE_WIDTH)
+    known = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
+    reason = F.when(shape != "ok", shape).when(~known, "bad_label")
+    rows = read_table(spark, base, "sparse_points").dropDuplicates(["row_id"])
+    return rows.withColumn("reason", reason).where("reason is not null")
+
+
 def fit_sparse_classifier(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Depth-5 Gini tree over the 5000 sparse positions (binary label)."""
+    """Depth-5 Gini tree over the 5000 sparse positions (binary label).
+
+    Rows it cannot be trained on are written to the table ``sparse-rows-set-aside`` of the store.
+    """
+    write_table(unusable_sparse_rows(spark, base), spark, "sparse-rows-set-aside", store)
     return _sparse_fit(spark, sparse_training_rows(spark, base), store, "sparse-tree")
 
 

@@ -18,11 +18,19 @@ A row is either an event's first appearance (``is_first``, with its score) or
 the earliest arrival and copy count of an event seen in an earlier batch.  The
 result tables are views over the sink, which take the earliest arrival over all
 of an event's rows: a later file may bring an earlier one.
+
+Hourly summaries are a second stream, over the sink: windows of event time whose
+state is kept until they are five days old.  Every batch writes the windows that
+it changed, and the latest version of each counts.
+
+Every job takes an optional folder.  A run that is given the folder of an earlier
+one resumes from its checkpoints and reads only what is new since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +42,7 @@ from arbora.sources.models import load_valid_models
 from arbora.sources.tables import read_stream
 
 REPLAY_WINDOW = dt.timedelta(hours=48)
+LATENESS = "5 days"  # by which a request may arrive after its event time
 
 # Error conditions of reading a sink that no batch has finished writing to.
 _NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -145,33 +154,59 @@ def hourly_accuracy(sink_rows: DataFrame) -> DataFrame:
         F.col("is_first") & (F.col("status") == "ok") & F.col("outcome").isNotNull() & ~F.isnan("outcome")
     )
     cls = F.col("task") == "classification"
-    agg = rows.groupBy("model_id", F.window("event_time", "1 hour").start.alias("hour"), "task").agg(
+    agg = rows.groupBy("model_id", F.window("event_time", "1 hour"), "task").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("prediction") == F.col("outcome")).alias("_correct"),
         F.sum(F.abs(F.col("prediction") - F.col("outcome"))).alias("_abs"),
     )
-    return agg.select("model_id", "hour", "n", F.when(cls, F.col("_correct")).alias("correct"),
+    return agg.select("model_id", F.col("window.start").alias("hour"), "n", F.when(cls, F.col("_correct")).alias("correct"),
                       F.when(~cls, F.col("_abs")).alias("abs_error"))
 
 
 def hourly_prediction_counts(sink_rows: DataFrame) -> DataFrame:
     """Per (classification model, event-time hour, predicted class): requests."""
     rows = sink_rows.filter(F.col("is_first") & (F.col("status") == "ok") & (F.col("task") == "classification"))
-    return rows.groupBy("model_id", F.window("event_time", "1 hour").start.alias("window_start"), "prediction").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    counted = rows.groupBy("model_id", F.window("event_time", "1 hour"), "prediction").agg(F.count(F.lit(1)).alias("events"))
+    return counted.select("model_id", F.col("window.start").alias("window_start"), "prediction", "events")
+
+
+def run_window_stream(spark: SparkSession, sink: str, summarize: Callable[[DataFrame], DataFrame], out: str, checkpoint: str):
+    """Bring the windows below ``out`` up to date with the rows of ``sink``; returns the streaming query.
+
+    ``summarize`` groups the rows by windows of ``event_time``.  Start this only
+    after the stream that fills the sink has ended without an error: a batch that
+    it must write again would count twice.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    rows = spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink).withWatermark("event_time", LATENESS)
+    writer = summarize(rows).writeStream.outputMode("update").foreachBatch(write)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def latest_windows(written: DataFrame, keys: list[str]) -> DataFrame:
+    """The last version of each window, of all that the batches wrote."""
+    values = [c for c in written.columns if c not in (*keys, "batch_id")]
+    return written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+
+
+def _scored_sink(spark: SparkSession, base: str, root: str) -> str:
+    """Score all requests that are new since the last run in ``root``."""
+    run_scoring_stream(spark, base, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return f"{root}/sink"
 
 
-def _run_to_end(spark: SparkSession, base: str) -> DataFrame:
-    root = new_store_path(spark, "stream")
-    query = run_scoring_stream(spark, base, f"{root}/sink", f"{root}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/sink")
+def _windows(spark: SparkSession, base: str, folder: str | None, name: str, summarize: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    root = folder or new_store_path(spark, "stream")
+    out = f"{root}/{name}"
+    run_window_stream(spark, _scored_sink(spark, base, root), summarize, out, f"{out}-checkpoint").awaitTermination()
+    return latest_windows(spark.read.parquet(out), keys)
 
 
-def score_events_stream(spark: SparkSession, base: str) -> DataFrame:
+def score_events_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the requests to the end and return the scored table."""
-    return scored_table(_run_to_end(spark, base))
+    return scored_table(spark.read.parquet(_scored_sink(spark, base, folder or new_store_path(spark, "stream"))))
 
 
 # What stream_dedup_events ends with once the whole stream is read, in plain
@@ -189,18 +224,18 @@ GROUP BY event_id
 """
 
 
-def stream_dedup_events(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the requests to the end, unscored, and return each once with its copies."""
-    root = new_store_path(spark, "stream")
+    root = f"{folder or new_store_path(spark, 'stream')}/unscored"
     run_stream(spark, base, FirstArrivals(spark, f"{root}/sink"), f"{root}/checkpoint").awaitTermination()
     return dedup_table(spark.read.parquet(f"{root}/sink"))
 
 
-def stream_accuracy_hourly(spark: SparkSession, base: str) -> DataFrame:
+def stream_accuracy_hourly(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the requests to the end and return hourly model quality."""
-    return hourly_accuracy(_run_to_end(spark, base))
+    return _windows(spark, base, folder, "accuracy", hourly_accuracy, ["model_id", "hour"])
 
 
-def stream_prediction_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_prediction_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stream the requests to the end and return hourly prediction counts."""
-    return hourly_prediction_counts(_run_to_end(spark, base))
+    return _windows(spark, base, folder, "predictions", hourly_prediction_counts, ["model_id", "window_start", "prediction"])

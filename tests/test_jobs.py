@@ -58,3 +58,16 @@ def test_calibration_adds_up_to_the_models_accuracy(spark, small_dir):
     whole = {r.model_id: (r.n, r.hits / r.n) for r in found.groupBy("model_id").agg(F.sum("requests").alias("n"), F.sum("hits").alias("hits")).collect()}
     quality = scoring.evaluate_models_on_outcomes(spark, small_dir).where("task = 'classification'").collect()
     assert whole == {r.model_id: (r.n, pytest.approx(r.accuracy)) for r in quality}
+
+
+def test_unusable_sparse_rows_are_set_aside_with_a_reason(spark, tmp_path):
+    width = training.SPARSE_WIDTH
+    good, short = (0, width, [1, 7], [1.0, 2.0]), (0, 10, [1], [1.0])
+    made = [(1, 1.0, good), (2, None, good), (3, 2.0, good), (4, 0.0, short), (5, None, None), (6, 0.0, (0, width, [7, 1], [1.0, 2.0])), (3, 2.0, good)]
+    schema = SCHEMAS["sparse_points"]
+    names = [f.name for f in schema.fields]
+    rows = [tuple({"row_id": i, "label": y, "features": v}.get(n) for n in names) for i, y, v in made]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "sparse_points.parquet"))
+    found = sorted((r.row_id, r.reason) for r in training.unusable_sparse_rows(spark, str(tmp_path)).collect())
+    assert found == [(2, "bad_label"), (3, "bad_label"), (4, "bad_size"), (5, "null_vector"), (6, "bad_indices")]
+    assert [r.row_id for r in training.sparse_training_rows(spark, str(tmp_path)).collect()] == [1]

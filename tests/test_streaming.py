@@ -44,6 +44,29 @@ def test_later_file_may_bring_an_earlier_arrival(spark, small_dir, tmp_path):
     assert _rows(found) == _rows(wanted.select(*found.columns))
 
 
+def test_hourly_windows_resume_with_late_requests(spark, small_dir, tmp_path):
+    base, folder = str(tmp_path / "tables"), str(tmp_path / "run")
+    events = read_table(spark, small_dir, "scoring_events")
+    read_table(spark, small_dir, "tree_models").write.parquet(f"{base}/tree_models.parquet")
+    # Made-up times within two days, so that every run brings late requests to hours of the run before.
+    hour = F.timestamp_seconds(F.lit(1_780_000_000) + F.pmod(F.xxhash64("event_id"), F.lit(8)) * 21_600)
+    events = events.withColumn("event_time", hour).withColumn("arrived_at", hour + F.expr("INTERVAL 1 MINUTE"))
+    place = F.pmod(F.hash("event_id"), F.lit(3))
+    for part in range(3):
+        events.where(place == part).coalesce(1).write.mode("append").parquet(f"{base}/scoring_events.parquet")
+        accuracy = stream.stream_accuracy_hourly(spark, base, folder)
+        counts = stream.stream_prediction_counts(spark, base, folder)
+    assert spark.read.parquet(f"{folder}/sink").select("batch_id").distinct().count() == 3
+    changed = spark.read.parquet(f"{folder}/accuracy").groupBy("model_id", "hour").count()
+    assert changed.where("count > 1").count() > 0  # some hours got late requests in a later run
+    scored = scoring.scored_events(spark, base).withColumn("is_first", F.lit(True))
+    wanted = {(r.model_id, r.hour): (r.n, r.correct, r.abs_error) for r in stream.hourly_accuracy(scored).collect()}
+    found = {(r.model_id, r.hour): (r.n, r.correct, r.abs_error) for r in accuracy.collect()}
+    assert found.keys() == wanted.keys()
+    assert all(found[k][:2] == v[:2] and found[k][2] == (v[2] and pytest.approx(v[2])) for k, v in wanted.items())
+    assert _rows(counts) == _rows(stream.hourly_prediction_counts(scored))
+
+
 def test_unreadable_sink_is_no_empty_history(spark, small_dir, tmp_path):
     scorer = stream.StreamScorer(spark, small_dir, str(tmp_path / "sink"))
     since = F.current_timestamp()
