@@ -60,12 +60,13 @@ def split_table(nodes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def step(rows: DataFrame, splits: DataFrame, keys: list[str], value: Column, split_rows: int,
-         keep_unsplit: bool) -> DataFrame:
+         keep_unsplit: bool, listed: int = 0) -> DataFrame:
     """Move rows one level down.  ``keep_unsplit`` keeps rows whose node has
-    no split (scoring); otherwise they are dropped (training)."""
+    no split (scoring); otherwise they are dropped (training).  ``listed`` bounds
+    the categories that all splits list together."""
     spark = rows.sparkSession
     how = "left" if keep_unsplit else "inner"
-    joined = rows.join(sized_side(spark, splits, split_rows), [*keys, "node_id"], how)
+    joined = rows.join(sized_side(spark, splits, split_rows, listed), [*keys, "node_id"], how)
     # The old node_id appears once in the new one: steps chained in one plan
     # then grow the expression by a constant per step.  (A form naming it
     # twice doubles in size per step once the optimizer inlines it.)
@@ -78,14 +79,14 @@ def step(rows: DataFrame, splits: DataFrame, keys: list[str], value: Column, spl
 
 
 def walk(rows: DataFrame, splits: DataFrame, keys: list[str], steps: int, value: Column,
-         split_rows: int) -> DataFrame:
+         split_rows: int, listed: int = 0) -> DataFrame:
     """Route every row from node 1 down to a leaf of its tree.
 
     ``splits`` holds the internal nodes of all trees (see ``split_table``);
     ``steps`` is the greatest depth to walk.  Each step is one hash join
-    against the split table, broadcast when ``split_rows`` allows.
+    against the split table, broadcast when ``split_rows`` and ``listed`` allow.
     """
     cur = rows.withColumn("node_id", F.lit(1).cast("long"))
     for _ in range(steps):
-        cur = step(cur, splits, keys, value, split_rows, keep_unsplit=True)
+        cur = step(cur, splits, keys, value, split_rows, keep_unsplit=True, listed=listed)
     return cur

@@ -240,8 +240,9 @@ class TreeGrower:
                 frontier_rows = int(info["frontier"] or 0)
                 rows = assigned
                 if last_splits is not None:
-                    rows = routing.step(assigned, last_splits, ["tree"], self._value(), int(info["nodes"]) // 2,
-                                        keep_unsplit=False)
+                    splits = int(info["nodes"]) // 2
+                    rows = routing.step(assigned, last_splits, ["tree"], self._value(), splits, keep_unsplit=False,
+                                        listed=splits * max(self.spec.arities.values(), default=0))
                 if info["small"]:
                     subtrees = grow_subtrees(rows, level_p.filter(small), imp, self.spec.arities, most_rows)
                     node_frames.append(scratch.keep(subtrees))

@@ -100,9 +100,11 @@ class ModelSet:
             F.col("_n.num_categories").alias("m_ncat"), F.col("_n.left_idx").alias("m_left"),
             F.col("_n.right_idx").alias("m_right"), F.col("_n.prediction").alias("m_pred"),
         ).persist()
-        info = indexed.agg(F.count(F.lit(1)).alias("nodes")).first()
+        listed = F.sum(F.greatest(F.size("left_categories"), F.lit(0)))
+        info = indexed.agg(F.count(F.lit(1)).alias("nodes"), listed.alias("listed")).first()
         indexed.unpersist()
         self.node_rows = int(info["nodes"] or 0)
+        self.node_values = self.node_rows * len(self.packed.columns) + int(info["listed"] or 0)
         self.tasks = self.packed.select("model_id", F.col("m_task").alias("task"))
         self._spark = spark
 
@@ -113,7 +115,7 @@ class ModelSet:
         the path where the row's value was not a known category.  ``features``
         names the ARRAY<DOUBLE> column of the rows, or that of the values stored at
         ``indices`` where those are not null."""
-        packed = sized_side(self._spark, self.packed.drop("m_task"), self.node_rows)
+        packed = sized_side(self._spark, self.packed.drop("m_task"), self.node_rows, self.node_values)
         joined = rows.join(packed, "model_id")
         if trail_unknown:
             walked = joined.withColumn("_s", F.expr(_walk_sql(features, True, indices)))

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_CONF = "arbora.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Its largest size in bytes, since rows with lists may be few and still large.
+BROADCAST_BYTES_CONF = "arbora.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
 # Largest group (rows of one tree node) whose running sums are computed by a
 # single window task; bigger nodes use the range-partitioned prefix sum.
 WINDOW_GROUP_CONF = "arbora.window.maxGroupRows"
@@ -111,14 +115,17 @@ def subtree_cell_limit(spark: SparkSession) -> int:
     return _int_conf(spark, SUBTREE_CELLS_CONF, DEFAULT_SUBTREE_CELLS)
 
 
-def sized_side(spark: SparkSession, small: DataFrame, rows: int) -> DataFrame:
-    """Mark ``small`` for broadcast when its known row count is within the limit.
+def sized_side(spark: SparkSession, small: DataFrame, rows: int, listed: int = 0) -> DataFrame:
+    """Mark ``small`` for broadcast when its known size is within the limits.
 
     ``rows`` must be a proven bound (a count taken by the caller, or a bound
-    that follows from metadata such as the number of features).  Past the limit
-    the side is returned as is and the planner shuffles it.
+    that follows from metadata such as the number of features), and so must
+    ``listed``, the values that its array columns hold in all rows together.
+    Each value counts as 8 bytes.  Past a limit the side is returned as is and
+    the planner shuffles it.
     """
-    if rows <= broadcast_row_limit(spark):
+    size = 8 * (rows * (len(small.columns) + 2) + listed)
+    if rows <= broadcast_row_limit(spark) and size <= _int_conf(spark, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES):
         return F.broadcast(small)
     return small
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbora.plans import scoring, training
+from arbora.session import sized_side
 from arbora.sources import ingest
 from arbora.sources.tables import SCHEMAS
 
@@ -71,3 +72,10 @@ def test_unusable_sparse_rows_are_set_aside_with_a_reason(spark, tmp_path):
     found = sorted((r.row_id, r.reason) for r in training.unusable_sparse_rows(spark, str(tmp_path)).collect())
     assert found == [(2, "bad_label"), (3, "bad_label"), (4, "bad_size"), (5, "null_vector"), (6, "bad_indices")]
     assert [r.row_id for r in training.sparse_training_rows(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_sides_are_broadcast_by_rows_and_bytes(spark):
+    side = spark.range(3)
+    hinted = lambda *size: "broadcast" in sized_side(spark, side, *size)._jdf.queryExecution().logical().toString().lower()
+    assert hinted(3) and hinted(3, 1_000_000)
+    assert not hinted(3_000_000) and not hinted(3, 40_000_000)
