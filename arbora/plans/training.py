@@ -309,8 +309,8 @@ def tree_walk(rows: DataFrame, nodes: DataFrame, keys: list[str], steps: int) ->
     node reached after at most ``steps`` levels; adds ``node_id``."""
     internal = nodes.filter(~F.col("is_leaf") & (F.col("depth") < steps))
     splits = routing.split_table(internal, keys)
-    count = internal.count()
-    return routing.walk(rows, splits, keys, steps, routing.dense_value(), count)
+    count, listed = internal.agg(F.count("*"), F.sum(F.greatest(F.size("left_categories"), F.lit(0)))).first()
+    return routing.walk(rows, splits, keys, steps, routing.dense_value(), count, listed or 0)
 
 
 def assign_depth3(spark: SparkSession, base: str) -> DataFrame:
