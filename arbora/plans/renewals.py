@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arbora.plans.estimators import ExactTreeClassifier
 from arbora.plans.inspect import leaf_regions
-from arbora.plans.training import fit_classifier_binary_ordered
+from arbora.plans.training import fit_classifier_binary_ordered, write_table
 from arbora.session import new_store_path
 from arbora.sources.catalog import load_feature_spec
 from arbora.sources.ingest import clean_points
@@ -22,10 +22,11 @@ from arbora.sources.tables import read_table
 TEXTS = ["town", "offer"]
 
 
-def renewal_points(spark: SparkSession, base: str) -> DataFrame:
-    """Clean points with their renewal: ``row_id, points, renewed, town, offer``; exact copies count once."""
+def renewal_points(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Clean points with their renewal, written once: ``row_id, points, renewed, town, offer``; exact copies count once."""
     renewals = read_table(spark, base, "renewals").distinct()
-    return clean_points(spark, base).select("row_id", F.col("features").alias("points")).join(renewals, "row_id")
+    points = clean_points(spark, base).select("row_id", F.col("features").alias("points")).join(renewals, "row_id")
+    return write_table(points, spark, "renewal-points", store)
 
 
 def fit_with_texts(settled: DataFrame, arities: dict[int, int], width: int, max_depth: int = 10) -> PipelineModel:
@@ -59,7 +60,7 @@ def with_chance(model: PipelineModel, points: DataFrame) -> DataFrame:
 
 def predict_open_renewals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Learn from settled renewals and predict every open one with the saved model."""
-    points = renewal_points(spark, base)
+    points = renewal_points(spark, base, store)
     found = with_chance(saved_renewal_model(spark, base, points, store), points.where("renewed is null"))
     return found.select("row_id", "leaf_id", "prediction", F.col("chance").alias("probability"))
 
@@ -69,7 +70,7 @@ def recommend_renewal_offers(spark: SparkSession, base: str, store: str | None =
 
     Every point is predicted once with each offer that training saw, a short list.
     """
-    points = renewal_points(spark, base)
+    points = renewal_points(spark, base, store)
     model = saved_renewal_model(spark, base, points, store)
     offers = F.array(*map(F.lit, model.stages[0].labelsArray[TEXTS.index("offer")]))
     opened = points.where("renewed is null").withColumn("own", F.col("offer"))
