@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from arbora.functions.impurity import Impurity
 from arbora.plans.grow import NODE_COLUMNS, TreeParams, fit_trees
 from arbora.plans.scoring import ModelSet
+from arbora.plans.training import stored_points
 from arbora.plans.upkeep import later_than_training
 from arbora.session import Scratch, new_store_path
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
-from arbora.sources.ingest import clean_points
 
 REPORT = "round int, nodes int, train_rmse double, later_rmse double"
 
@@ -55,6 +55,6 @@ def boost(rows: DataFrame, spec: FeatureSpec, path: str, *, rounds: int = 10, ra
 def fit_boosted_regressor(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Boost ten small trees on earlier observations, save them as one model and measure each round on later ones."""
     spec = load_feature_spec(spark, base)
-    points = clean_points(spark, base, spec).where(F.col("target").isNotNull() & ~F.isnan("target") & (F.abs("target") < float("inf")))
+    points = stored_points(spark, base, spec, store).where(F.col("target").isNotNull() & ~F.isnan("target") & (F.abs("target") < float("inf")))
     path = f"{store.rstrip('/')}/boosted-trees" if store else new_store_path(spark, "boosted-trees")
     return boost(points.select("target", later_than_training("observed_at").alias("later"), "features"), spec, path)
