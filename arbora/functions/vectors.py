@@ -6,8 +6,13 @@ array and no sparse vector is decoded before its indices are known valid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -69,13 +74,44 @@ def decode_dense(vec: Column | str, expected: int) -> Column:
     return F.when(decodes_to(v, expected), F.when(v["type"] == 1, vals).otherwise(sparse))
 
 
-def value_at(vec: Column | str, position: int) -> Column:
-    """Value at one position of a vector that decodes, read straight from the
-    stored form (a sparse position not stored is 0.0).  Cheaper than
-    indexing the decoded array when only a few positions are checked."""
-    v = _col(vec)
-    stored = F.get(v["values"], (F.array_position(v["indices"], F.lit(position)) - 1).cast("int"))
-    return F.when(v["type"] == 1, F.get(v["values"], position)).otherwise(F.coalesce(stored, F.lit(0.0)))
+def _dense_arrays(vectors: pa.StructArray, expected: int) -> pa.ListArray:
+    """What ``decode_dense`` gives, for a whole batch of stored vectors at once."""
+    kind, size, indices, values = (dict(zip((f.name for f in vectors.type), vectors.flatten(), strict=True))[c] for c in ("type", "size", "indices", "values"))
+    kind, size = (c.fill_null(-1).to_numpy(zero_copy_only=False) for c in (kind, size))
+    paired = ~(indices.is_null().to_numpy(zero_copy_only=False) | values.is_null().to_numpy(zero_copy_only=False))
+    listed, stored = (c.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in (indices, values))
+    first = np.cumsum(stored) - stored
+    cells = values.flatten()
+    absent, cells = cells.is_null().to_numpy(zero_copy_only=False), cells.to_numpy(zero_copy_only=False)
+
+    row, place = np.repeat(np.arange(len(kind)), listed), indices.flatten()
+    unnamed, place = place.is_null().to_numpy(zero_copy_only=False), place.fill_null(-1).to_numpy(zero_copy_only=False)
+    wrong = ~unnamed & ((place < 0) | (place >= expected))
+    wrong[1:] |= (row[1:] == row[:-1]) & (place[1:] <= place[:-1])
+    dense = (kind == 1) & (stored == expected)
+    sparse = (kind == 0) & (size == expected) & paired & (listed == stored) & (np.bincount(row[wrong], minlength=len(kind)) == 0)
+
+    found, missing = np.zeros((len(kind), expected)), np.zeros((len(kind), expected), bool)
+    at = first[dense][:, None] + np.arange(expected)
+    found[dense], missing[dense] = cells[at], absent[at]
+    own = np.flatnonzero(sparse[row] & ~unnamed)
+    at = first[row[own]] + own - (np.cumsum(listed) - listed)[row[own]]
+    found[row[own], place[own]] = np.where(absent[at], 0.0, cells[at])
+    whole = dense | sparse
+    offsets = np.append(0, np.cumsum(whole * expected)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[whole].ravel(), mask=missing[whole].ravel()), mask=pa.array(~whole))
+
+
+def with_dense(frame: DataFrame, column: str, expected: int, name: str) -> DataFrame:
+    """Add ``name``, the vectors of ``column`` as ``decode_dense`` gives them.
+
+    It decodes whole batches, which for tables of many rows is far faster than an expression.
+    """
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, _dense_arrays(batch[column], expected)], [*batch.schema.names, name])
+
+    return frame.mapInArrow(decoded, T.StructType([*frame.schema.fields, T.StructField(name, T.ArrayType(T.DoubleType()))]))
 
 
 def sparse_entries(vec: Column | str) -> Column:

@@ -6,9 +6,10 @@ collapse.  The winner is decoded to a dense ARRAY<DOUBLE> and checked; clean
 winners form the training table and the others go to a quarantine table with
 the first rule they fail.
 
-The latest-version step is a single ``max_by`` aggregate keyed by ``row_id``:
-partial aggregation combines copies before the shuffle, so even a row_id
-repeated across a large share of the input never lands whole in one task.
+The latest-version step is a ``max_by`` aggregate keyed by ``row_id`` over the
+rows that have several versions: partial aggregation combines copies before the
+shuffle, so even a row_id repeated across a large share of the input never lands
+whole in one task.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.functions.vectors import decode_dense, decodes_to, is_category, shape_reason, value_at
+from arbora.functions.vectors import is_category, with_dense
 from arbora.sources.catalog import FeatureSpec, load_feature_spec
 from arbora.sources.tables import read_table
-from arbora.session import new_store_path
+from arbora.session import checkpoint_dir, new_store_path, sized_side
 
 CLASS_LABELS = (0.0, 1.0, 2.0, 3.0, 4.0)
 NUM_CLASSES = len(CLASS_LABELS)
@@ -28,25 +29,27 @@ CLEAN_COLUMNS = ["row_id", "entity_id", "observed_at", "ingested_at", "label", "
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per ``row_id``: the version with the greatest ``ingested_at``."""
+    """One row per ``row_id``: the version with the greatest ``ingested_at``.
+
+    Only rows that have several versions are grouped; the others stay where they are.
+    """
+    spark = raw.sparkSession
+    checkpoint_dir(spark)
     others = [c for c in raw.columns if c != "row_id"]
-    return (
-        raw.groupBy("row_id")
+    versions = raw.groupBy("row_id").agg(F.count("*").alias("versions"), F.max("ingested_at").alias("last"))
+    several = versions.where("versions > 1 or last is null").select(F.col("row_id").alias("_several")).checkpoint()
+    side, same = sized_side(spark, several, several.count()), F.col("row_id").eqNullSafe(F.col("_several"))
+    latest = (
+        raw.join(side, same, "left_semi").groupBy("row_id")
         .agg(F.max_by(F.struct(*others), F.col("ingested_at")).alias("_w"))
         .select("row_id", "_w.*")
     )
+    return raw.join(side, same, "left_anti").select("row_id", *others).unionByName(latest)
 
 
 def first_bad_category(features: Column, spec: FeatureSpec) -> Column:
-    """Lowest categorical position whose value is not a category in ``[0, arity)``.
-
-    ``features`` is the stored vector, which must decode; positions are read
-    from the stored form, so the check needs no decoded copy of the vector.
-    """
-    checks = [
-        F.when(~is_category(value_at(features, f), arity), F.lit(f))
-        for f, arity in sorted(spec.arities.items())
-    ]
+    """Lowest categorical position of a decoded vector whose value is not a category in ``[0, arity)``."""
+    checks = [F.when(~is_category(F.get(features, F.lit(f)), arity), F.lit(f)) for f, arity in sorted(spec.arities.items())]
     if not checks:
         return F.lit(None).cast("int")
     return F.coalesce(*checks)
@@ -54,17 +57,14 @@ def first_bad_category(features: Column, spec: FeatureSpec) -> Column:
 
 def validated(latest: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add ``decoded``, ``reason`` (null when clean) and ``bad_feature``."""
-    # The rules read the stored vector, not the decoded array: a filter on
-    # ``reason`` is pushed below this projection with its expressions inlined,
-    # and must not carry a full decode per rule.
-    decoded = latest.withColumn("decoded", decode_dense("features", spec.num_features))
-    bad = first_bad_category(F.col("features"), spec)
+    decoded = with_dense(latest, "features", spec.num_features, "decoded")
+    bad = first_bad_category(F.col("decoded"), spec)
     label = F.col("label")
     reason = (
         F.when(label.isNull(), F.lit("null_label"))
         .when(~label.isin(*CLASS_LABELS), F.lit("bad_label"))
         .when(F.col("features").isNull(), F.lit("null_vector"))
-        .when(~decodes_to("features", spec.num_features), F.lit("bad_shape"))
+        .when(F.col("decoded").isNull(), F.lit("bad_shape"))
         .when(bad.isNotNull(), F.lit("bad_category"))
     )
     return decoded.withColumn("reason", reason).withColumn(
