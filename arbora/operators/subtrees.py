@@ -3,8 +3,7 @@
 Deep trees have many small nodes, and a Spark job for each level costs the same
 however few rows are left.  Once a node's rows fit a fixed amount of memory, they
 are sent to one task with those of other small nodes.  There, a level of all their
-subtrees is one series of numpy passes over the values, sorted once by feature and
-value.  The rules and the order of arithmetic are those of ``operators.splits``, so
+subtrees is one series of numpy passes over the values of each feature, sorted once.  The rules and the order of arithmetic are those of ``operators.splits``, so
 a node gets the same split wherever it is searched.
 """
 
@@ -70,10 +69,25 @@ class Level:
     def _count(self, stats: Stats) -> np.ndarray:
         return sum(stats[1:], stats[0]) if self.impurity.is_classification else stats[0]
 
+    def _likely(self, at: np.ndarray, left: Stats) -> np.ndarray:
+        """Candidates that may have the greatest Gini gain of their node, by a shorter sum that tells all but almost equal ones apart."""
+        low, n, least = self._count(left), self.n[at], self.params["p_min_inst"][at]
+        high, ones, others = n - low, np.zeros(len(at)), np.zeros(len(at))
+        for one, total in zip(left, self.total, strict=True):
+            ones += one * one
+            right = total[at] - one
+            others += right * right
+        purity = np.where((low >= least) & (high >= least), (ones / np.maximum(low, 1) + others / np.maximum(high, 1)) / n, -1.0)
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        return np.flatnonzero(purity >= np.repeat(np.maximum.reduceat(purity, first), np.diff(np.append(first, len(at)))) - 1e-9)
+
     def _offer(self, at: np.ndarray, left: Stats, feature: np.ndarray, threshold: np.ndarray, choice: np.ndarray) -> None:
         """Keep the best candidate of each node, and the first of equals; candidates come in the order of nodes."""
         if not len(at):
             return
+        if self.impurity.name == "gini":
+            some = self._likely(at, left)
+            at, left, feature, threshold, choice = at[some], [s[some] for s in left], feature[some], threshold[some], choice[some]
         right = [self.total[i][at] - s for i, s in enumerate(left)]
         n, low, high = self.n[at], self._count(left), self._count(right)
         if self.impurity.is_classification:
@@ -178,28 +192,42 @@ class _Sides:
         return found | {int(self.node[c[0]]): self.category[c].tolist() for c in np.split(cells, cuts) if len(c)}
 
 
-def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of everything that dense or sparse rows store; -0.0 becomes 0.0."""
-    lists = table["values" if "indices" in table.column_names else "features"].combine_chunks()
+def _tested(table: pa.Table, arities: dict[int, int]) -> tuple[list[tuple[np.ndarray, ...]], dict[int, np.ndarray]]:
+    """Row, feature and value of what the rows store of continuous features, sorted by feature and value, and each row's categories.
+
+    Entries come in parts of about as many as there are rows, none of which divides a
+    feature, since a search over one part needs much more memory than the part.  -0.0 becomes 0.0.
+    """
+    count = len(table)
+    if "indices" not in table.column_names:
+        values = table["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(count, -1)
+        parts = []
+        for f in range(values.shape[1]):
+            if f not in arities:
+                own = values[:, f] + 0.0
+                order = np.argsort(own, kind="stable").astype(np.int32)
+                parts.append((order, np.full(count, f, np.int32), own[order]))
+        return parts, {f: values[:, f].astype(np.int64) for f in arities}
+    lists = table["values"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     value = lists.flatten().to_numpy(zero_copy_only=False) + 0.0
-    if "indices" in table.column_names:
-        feature = table["indices"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    else:
-        feature = np.arange(len(value)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.repeat(np.arange(len(table)), sizes), feature.astype(np.int32), value
+    feature = table["indices"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+    row = np.repeat(np.arange(count, dtype=np.int32), sizes)
+    category = {f: np.zeros(count, np.int64) for f in arities}
+    for f, own in category.items():
+        own[row[feature == f]] = value[feature == f].astype(np.int64)
+    entry = np.flatnonzero(~np.isin(feature, list(arities)) & (value != 0))
+    entry = entry[np.lexsort((value[entry], feature[entry]))]
+    row, feature, value = row[entry], feature[entry], value[entry]
+    starts = np.flatnonzero(np.append(True, feature[1:] != feature[:-1])) if len(entry) else np.zeros(0, np.int64)
+    cuts = starts[1:][np.diff(starts // max(count, 1)) > 0]
+    return list(zip(*(np.split(one, cuts) for one in (row, feature, value)), strict=True)), category
 
 
 def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iterator[pa.Table]:
     """Node rows of the subtrees below the nodes that ``table``'s rows are in, a table for each level."""
     y = table["y"].to_numpy()
-    row, feature, value = _entries(table)
-    category = {f: np.zeros(len(y), np.int64) for f in arities}
-    for f, own in category.items():
-        own[row[feature == f]] = value[feature == f].astype(np.int64)
-    entry = np.flatnonzero(~np.isin(feature, list(arities)) & ((value != 0) | ("indices" not in table.column_names)))
-    entry = entry[np.lexsort((value[entry], feature[entry]))]
-    row, feature, value = row[entry], feature[entry], value[entry]
+    parts, category = _tested(table, arities)
     if impurity.is_classification:
         stats = full = [(y == k).astype(float) for k in range(impurity.num_classes)]
     else:
@@ -218,19 +246,21 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
             stats = [full[0], y - (total[1] / total[0])[node]]
         level = Level(impurity, stats, [np.bincount(node[live], one[live], len(node_id)) for one in stats], whole, params)
         sought = (whole > 0) & (level.n >= 2 * params["p_min_inst"]) & (depth < params["p_max_depth"])
-        kept = (node[row] >= 0) & sought[node[row]]
-        row, feature, value = row[kept], feature[kept], value[kept]
-        order = np.argsort(node[row].astype(np.min_scalar_type(len(node_id))), kind="stable")
-        row, feature, value = row[order], feature[order], value[order]
-        level.thresholds(node[row], feature, value, row)
+        for i, (row, feature, value) in enumerate(parts):
+            own = node[row]
+            kept = np.flatnonzero((own >= 0) & sought[own])
+            kept = kept[np.argsort(own[kept].astype(np.min_scalar_type(len(node_id))), kind="stable")]
+            parts[i] = row, feature, value = row[kept], feature[kept], value[kept]
+            level.thresholds(node[row], feature, value, row)
         live = live[sought[node[live]]]
         sides = {f: level.categories(f, arity, node[live], category[f][live], live) for f, arity in arities.items() if len(live)}
 
         split = level.feature >= 0
         right = np.zeros(len(y), bool)
         tested = np.zeros(len(y))
-        hit = feature == level.feature[node[row]]
-        tested[row[hit]] = value[hit]
+        for row, feature, value in parts:
+            hit = feature == level.feature[node[row]]
+            tested[row[hit]] = value[hit]
         right[live] = ~(tested[live] <= level.threshold[node[live]])
         lists: dict[int, list[int]] = {}
         for f, side in sides.items():

@@ -31,7 +31,7 @@ DEFAULT_WINDOW_GROUP_ROWS = 4_000_000
 # Largest tree node whose subtree is grown by a single task, as rows x values a
 # row stores x (label statistics + 4); about 8 bytes each, with a few copies.
 SUBTREE_CELLS_CONF = "arbora.subtree.maxCells"
-DEFAULT_SUBTREE_CELLS = 10_000_000
+DEFAULT_SUBTREE_CELLS = 30_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
