@@ -26,32 +26,50 @@ COUNTERS = 1 << 24  # word counters; each keeps a rarity class of one byte, what
 TRIED = 16  # earlier lines verified for each shared word before the exhaustive search
 _OPEN = 1_000_000  # lines searched exhaustively in one pass
 _PARTS = 64
+_WORD = np.uint64(2**43 - 1)  # bits that tell words apart
 _FIELDS = ("word", "place", "size", "key", "sign0", "sign1", "doc", "line")
 
 
-def _lines(column: pa.Array, rarity: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, line number, first word's place, and words in order of rarity, of all lines with words."""
+def _among(words: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Whether each word is one of ``some``, which are sorted; the rarity in their upper bits doesn't count."""
+    low = np.uint64(0xFFFF)
+    likely = np.zeros(1 << 16, bool)
+    likely[some & low] = True
+    found = likely[words & low]
+    words = words[found] & _WORD
+    found[found] = some[np.minimum(np.searchsorted(some, words), len(some) - 1)] == words
+    return found
+
+
+def _lines(column: pa.Array, rarity: np.ndarray, some: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, line number, first word's place, and words in order of rarity, of all lines with words, or with ``some`` of them."""
     data, offsets = text_bytes(column)
     words = hash_words(data, offsets)
     breaks = np.flatnonzero(data == 10)
-    row = np.searchsorted(offsets, words.starts, "right") - 1
-    line = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, offsets[row])
+    count = np.diff(words.bounds)
+    row = np.repeat(np.arange(len(count)), count)
+    line = np.cumsum(np.bincount(np.searchsorted(words.starts, breaks), minlength=len(row)))[: len(row)] - np.repeat(np.searchsorted(breaks, offsets[:-1]), count)
     fresh = np.ones(len(row), bool)
     fresh[1:] = (row[1:] != row[:-1]) | (line[1:] != line[:-1])
+    hashes = words.hashes
+    if some is not None and len(row):
+        kept = np.logical_or.reduceat(_among(hashes >> np.uint64(21), some), np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+        row, line, fresh, hashes = row[kept], line[kept], fresh[kept], hashes[kept]
     firsts = np.append(np.flatnonzero(fresh), len(row))
     for low in range(0, len(firsts) - 1, 1 << 16):  # 16 bits for the line, 5 for the rarity, 43 for the word
         ends = firsts[low : low + (1 << 16) + 1]
-        hashes = words.hashes[ends[0] : ends[-1]]
+        own = hashes[ends[0] : ends[-1]]
         number = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
-        known = rarity[hashes >> np.uint64(40)].astype(np.uint64) if rarity is not None else np.uint64(0)
-        ranked = np.unique(number << np.uint64(48) | known << np.uint64(43) | hashes >> np.uint64(21))
+        known = rarity[own >> np.uint64(40)].astype(np.uint64)
+        ranked = np.sort(number << np.uint64(48) | known << np.uint64(43) | own >> np.uint64(21))  # many times faster than np.unique
+        ranked = ranked[np.append(True, ranked[1:] != ranked[:-1])]
         starts = np.searchsorted(ranked >> np.uint64(48), np.arange(len(ends) - 1, dtype=np.uint64))
         yield row[ends[:-1]], line[ends[:-1]], starts, ranked & np.uint64(2**48 - 1)
 
 
 def _keys(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One hash for each line's set of words."""
-    return mix(np.add.reduceat(mix(words & np.uint64(2**43 - 1)), starts)).view(np.int64)
+    return mix(np.add.reduceat(mix(words & _WORD), starts)).view(np.int64)
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:
@@ -62,49 +80,52 @@ def _rarity(texts: DataFrame) -> np.ndarray:
             for part in slices(batch, 1):
                 cells, times = np.unique((hash_words(*text_bytes(part.column(1))).hashes >> np.uint64(40)).astype(np.int32), return_counts=True)
                 cuts = np.searchsorted(cells, np.arange(1, _PARTS) * (COUNTERS // _PARTS))
-                packed = [pa.array([x.tobytes() for x in np.split(v, cuts)], pa.binary()) for v in (cells, np.minimum(times, 2**31 - 1).astype(np.int32))]
-                yield pa.record_batch([pa.array(range(_PARTS)), *packed], ["part", "cells", "times"])
+                steps = np.diff(cells, prepend=np.int32(0))  # mostly small, so they take little room
+                packed = [pa.array([shrink(x) for x in np.split(v, cuts)], pa.binary()) for v in (steps, np.minimum(times, 2**31 - 1).astype(np.int32))]
+                first = pa.array(np.append(0, cells)[np.append(0, cuts)].astype(np.int32))
+                yield pa.record_batch([pa.array(range(_PARTS)), first, *packed], ["part", "after", "steps", "times"])
 
     def classed(key: tuple, rows: pa.Table) -> pa.Table:
         total = np.zeros(COUNTERS // _PARTS, np.int64)
-        for cells, times in zip(rows.column("cells"), rows.column("times"), strict=True):
-            total[np.frombuffer(cells.as_py(), np.int32) - key[0].as_py() * len(total)] += np.frombuffer(times.as_py(), np.int32)
+        for after, steps, times in zip(*(rows.column(c).to_pylist() for c in ("after", "steps", "times")), strict=True):
+            total[after + np.cumsum(restore(steps, np.int32)) - key[0].as_py() * len(total)] += restore(times, np.int32)
         classes = np.minimum(np.frexp(np.maximum(total - 1, 0).astype(np.float64))[1], 31).astype(np.uint8)
         return pa.table({"part": [key[0].as_py()], "classes": [classes.tobytes()]})
 
     out = np.zeros(COUNTERS, np.uint8)
-    counted = texts.mapInArrow(count, "part long, cells binary, times binary").groupBy("part").applyInArrow(classed, "part long, classes binary")
+    counted = texts.mapInArrow(count, "part long, after int, steps binary, times binary").groupBy("part").applyInArrow(classed, "part long, classes binary")
     for row in counted.collect():  # one byte a counter
         out[row["part"] * (COUNTERS // _PARTS) :][: COUNTERS // _PARTS] = np.frombuffer(row["classes"], np.uint8)
     return out
 
 
 def _without_copies(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Keep the first of the lines with equal words at each posting; of the others tell the places in ``rows``."""
-    order = np.lexsort((rows["line"], rows["doc"], rows["key"], rows["word"]))
+    """Keep the first of the lines with equal words at each posting; of the others tell the places in ``rows``, which are sorted."""
+    order = np.argsort(mix(rows["word"]) ^ rows["key"].view(np.uint64), kind="stable")
     word, key = rows["word"][order], rows["key"][order]
-    new = np.ones(len(order), bool)
-    new[1:] = (word[1:] != word[:-1]) | (key[1:] != key[:-1])
-    copies = order[~new]
-    return {k: v[order[new]] for k, v in rows.items()}, copies[rows["place"][copies] == 0]
+    copy = np.zeros(len(order), bool)
+    copy[order[1:]] = (word[1:] == word[:-1]) & (key[1:] == key[:-1])
+    return {k: v[~copy] for k, v in rows.items()}, np.flatnonzero(copy & (rows["place"] == 0))
 
 
-def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers: np.ndarray | None) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Postings of a bucket paired with earlier ones that share the word: later, earlier, and whether more may follow."""
-    order = np.lexsort((rows["line"], rows["doc"], rows["word"]))
-    rows = {k: v[order] for k, v in rows.items()}
-    fresh = np.ones(len(order), bool)
+def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Postings of a bucket, sorted by word and line, paired with earlier ones that share the word: later, earlier, and whether more may follow."""
+    count = len(rows["word"])
+    fresh = np.ones(count, bool)
     fresh[1:] = rows["word"][1:] != rows["word"][:-1]
-    first = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    first = np.maximum.accumulate(np.where(fresh, np.arange(count), 0))
     here = np.flatnonzero(~fresh if seekers is None else ~fresh & np.isin(rows["key"], seekers))
-    found, left, later, earlier, more = np.zeros(len(order), np.int64), 0, [], [], []
+    found, left, later, earlier, more = np.zeros(count, np.int64), 0, [], [], []
     while len(here):
         other = first[here] + left
         a, b = rows["size"][here], rows["size"][other]
+        sized = np.flatnonzero(np.minimum(a, b) >= least * np.maximum(a, b) - 1e-9)  # most pairs end here, before the costlier tests
+        hit, other, a, b = here[sized], other[sized], a[sized], b[sized]
         shared = np.ceil(least / (1 + least) * (a + b) - 1e-9)
-        apart = np.bitwise_count(rows["sign0"][here] ^ rows["sign0"][other]).astype(np.int64) + np.bitwise_count(rows["sign1"][here] ^ rows["sign1"][other])
-        fits = (np.minimum(a - rows["place"][here], b - rows["place"][other]) + np.minimum(rows["place"][here], rows["place"][other]) >= shared) & (apart <= a + b - 2 * shared)
-        hit = here[fits]
+        apart = np.bitwise_count(rows["sign0"][hit] ^ rows["sign0"][other]).astype(np.int64) + np.bitwise_count(rows["sign1"][hit] ^ rows["sign1"][other])
+        place, before = rows["place"][hit], rows["place"][other]
+        fits = (np.minimum(a - place, b - before) + np.minimum(place, before) >= shared) & (apart <= a + b - 2 * shared)
+        hit = hit[fits]
         found[hit] += 1
         later.append(hit)
         earlier.append(other[fits])
@@ -112,7 +133,7 @@ def _candidates(rows: dict[str, np.ndarray], least: float, tried: int, seekers:
         left += 1
         here = here[(first[here] + left < here) & (found[here] < tried)]
     join = lambda x: np.concatenate([np.zeros(0, np.int64), *x])
-    return rows, join(later), join(earlier), join(more).astype(bool)
+    return join(later), join(earlier), join(more).astype(bool)
 
 
 def _placed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -160,11 +181,11 @@ def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(shuffle_partitions(spark), size // (24 << 20) + 1))
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def postings(batches: Iterator[pa.RecordBatch], some: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 docs, firsts = part.column(0).to_numpy(), part.column(2).to_numpy()
-                for row, line, starts, words in _lines(part.column(1), rarity.value):
+                for row, line, starts, words in _lines(part.column(1), rarity.value, some):
                     line = line + firsts[row].astype(np.int64)
                     keys = _keys(starts, words)
                     order = np.lexsort((line, docs[row], keys))
@@ -179,6 +200,7 @@ def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
                     signs = [np.bitwise_xor.reduceat(np.where(side == s, bit, np.uint64(0)), starts) for s in (False, True)]
                     prefix = sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1
                     sent = np.flatnonzero(~copy[owner] & (place < prefix[owner]) & (words >> np.uint64(43) > 0))
+                    sent = sent if some is None else sent[_among(words[sent], some)]
                     to = (mix(words[sent]) % np.uint64(buckets)).astype(np.int64)
                     sent, to = sent[(by := np.argsort(to, kind="stable"))], to[by]
                     o = owner[sent]
@@ -196,40 +218,45 @@ def _similar(placed: DataFrame, text_column: str, least: float) -> DataFrame:
     def pair(seekers: np.ndarray | None, tried: int):
         def run(key: tuple, group: pa.Table) -> pa.Table:
             rows = {k: np.concatenate([restore(x, t) for x in group.column(k).to_pylist()]) for k, t in kinds.items()}
+            order = np.lexsort((rows["line"], rows["doc"], rows["word"]))
+            rows = {k: v[order] for k, v in rows.items()}
             once, copies = _without_copies(rows)
-            once, a, b, more = _candidates(once, least, tried, seekers)
-            found = {"key": once["key"][a], "doc": once["doc"][a], "line": once["line"][a], "other_doc": once["doc"][b], "other_line": once["line"][b], "more": more}
+            a, b, more = _candidates(once, least, tried, seekers)
+            found = {"key": once["key"][a], "word": (once["word"][a] & _WORD).astype(np.int64), "doc": once["doc"][a], "line": once["line"][a], "other_doc": once["doc"][b], "other_line": once["line"][b], "more": more}
             gone = [np.frombuffer(b"".join(group.column(f"gone_{k}").to_pylist()), np.int64) for k in ("doc", "line")]
             docs, lines = np.append(rows["doc"][copies], gone[0]), np.append(rows["line"][copies], gone[1]).astype(np.int32)
             same = {"doc": docs, "line": lines, "more": np.zeros(len(docs), bool)}
-            kinds_out = {"key": pa.int64(), "doc": pa.int64(), "line": pa.int32(), "other_doc": pa.int64(), "other_line": pa.int32(), "more": pa.bool_()}
+            kinds_out = {"key": pa.int64(), "word": pa.int64(), "doc": pa.int64(), "line": pa.int32(), "other_doc": pa.int64(), "other_line": pa.int32(), "more": pa.bool_()}
             parts = [pa.table({k: pa.array(t[k], v) if k in t else pa.nulls(len(t["doc"]), v) for k, v in kinds_out.items()}) for t in (found, same)]
             return pa.concat_tables(parts if seekers is None else parts[:1]).combine_chunks()
 
         return run
 
-    schema = "key long, doc long, line int, other_doc long, other_line int, more boolean"
-    dealt = texts.mapInArrow(postings, "bucket long, " + ", ".join(f"{k} binary" for k in (*_FIELDS, "gone_doc", "gone_line"))).repartition(buckets, "bucket")
-    found = dealt.groupBy("bucket").applyInArrow(pair(None, TRIED), schema).checkpoint()
+    schema = "key long, word long, doc long, line int, other_doc long, other_line int, more boolean"
+
+    def paired(some: np.ndarray | None, seekers: np.ndarray | None, tried: int) -> DataFrame:
+        dealt = texts.mapInArrow(lambda batches: postings(batches, some), "bucket long, " + ", ".join(f"{k} binary" for k in (*_FIELDS, "gone_doc", "gone_line")))
+        return dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(pair(seekers, tried), schema).checkpoint()
+
+    found = paired(None, None, TRIED)
     pairs, copies = found.where("other_doc is not null"), found.where("other_doc is null")
     similar = _verified(texts, pairs, least).checkpoint()
-    unsettled = pairs.where("more").select("key", "doc", "line").distinct().join(similar, ["doc", "line"], "left_anti").select("key").checkpoint()
-    for keys in _blocks(unsettled):
-        again = dealt.groupBy("bucket").applyInArrow(pair(keys, 2**62), schema).checkpoint()
-        similar = similar.unionByName(_verified(texts, again, least))
+    unsettled = pairs.where("more").select("key", "word", "doc", "line").distinct().join(similar, ["doc", "line"], "left_anti").select("key", "word").checkpoint()
+    for keys, words in _blocks(unsettled):  # a line has met all others at the words where it was not stopped
+        similar = similar.unionByName(_verified(texts, paired(np.unique(words), np.unique(keys), 2**62), least))
     return copies.select("doc", "line").unionByName(similar).select("doc", F.col("line").cast("long")).distinct()
 
 
-def _blocks(keys: DataFrame) -> Iterator[np.ndarray]:
-    """The keys, no more than a million at a time."""
+def _blocks(unsettled: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of lines and the words at which to search on, no more than a million at a time."""
     block = []
-    for row in keys.toLocalIterator():
-        block.append(row[0])
+    for row in unsettled.toLocalIterator():
+        block.append(tuple(row))
         if len(block) == _OPEN:
-            yield np.array(block)
+            yield np.array([k for k, _ in block]), np.array([w for _, w in block], np.uint64)
             block = []
     if block:
-        yield np.array(block)
+        yield np.array([k for k, _ in block]), np.array([w for _, w in block], np.uint64)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -243,13 +270,14 @@ def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
             for doc, text, first, lines in zip(*batch.columns, strict=True):
                 parts, first = text.as_py().encode().split(b"\n"), first.as_py()
                 own = [i for i in lines.as_py() if first <= i < first + len(parts)]
-                sets = [sorted({w.decode() for w in parts[i - first].lower().split()}) for i in own]
-                yield pa.record_batch([pa.array([doc.as_py()] * len(own), pa.int64()), pa.array(own, pa.int32()), pa.array(sets, pa.list_(pa.string()))], ["doc", "line", "words"])
+                sets = [b" ".join(set(parts[i - first].lower().split())).decode() for i in own]
+                yield pa.record_batch([pa.array([doc.as_py()] * len(own), pa.int64()), pa.array(own, pa.int32()), pa.array(sets, pa.string())], ["doc", "line", "words"])
 
     read = texts.join(sized_side(texts.sparkSession, wanted, wanted.count()), "doc").select("doc", "text", "first", "wanted")
-    sets = read.mapInArrow(words, "doc long, line int, words array<string>").checkpoint()
+    sets = read.mapInArrow(words, "doc long, line int, words string").checkpoint()
     other = sets.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
     both = pairs.join(sets, ["doc", "line"]).join(other, ["other_doc", "other_line"])
+    both = both.select("doc", "line", F.split("words", " ").alias("words"), F.split("other_words", " ").alias("other_words"))
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where(shared >= least * (F.size("words") + F.size("other_words") - shared) - 1e-9).select("doc", "line").distinct()
 
@@ -264,10 +292,11 @@ def remove_similar_lines(documents: DataFrame, *, id_column: str = "doc_id", tex
     documents = without(documents, ["removed"])
     checkpoint_dir(documents.sparkSession)
     placed = _placed(documents, id_column, text_column)
-    gone = _similar(placed, text_column, least).groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("_gone")).withColumnRenamed("doc", "_doc")
+    gone = _similar(placed, text_column, least).groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("_gone")).withColumnRenamed("doc", "_doc").checkpoint()
+    count, listed = gone.agg(F.count("*"), F.sum(F.size("_gone"))).first()
     own = F.expr("transform(filter(_gone, x -> x >= _first and x < _end), x -> x - _first)")
     worded = F.filter(F.transform(F.split(text_column, "\n", -1), lambda x, i: F.when(x.rlike(r"[^ \t-\r]"), i.cast("long"))), lambda i: i.isNotNull())
-    joined = placed.join(gone, "_doc", "left").withColumn("removed", F.when(F.col("_again"), worded).otherwise(own)).select(*documents.columns, "removed")
+    joined = placed.join(sized_side(documents.sparkSession, gone, count, listed or 0), "_doc", "left").withColumn("removed", F.when(F.col("_again"), worded).otherwise(own)).select(*documents.columns, "removed")
     left = F.expr(f"array_join(filter(split(`{text_column}`, '\\n', -1), (x, i) -> not array_contains(removed, cast(i as bigint))), '\\n')")
     return joined.withColumn(text_column, F.when(F.col("removed").isNull(), F.col(text_column)).otherwise(left)).withColumn(
         "removed", F.coalesce("removed", F.array().cast("array<bigint>"))

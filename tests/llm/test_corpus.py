@@ -216,6 +216,22 @@ def test_similar_lines_match_a_direct_search(spark, odd, empty):
     assert lines.remove_similar_lines(empty).count() == 0
 
 
+def test_long_search_finds_later_candidates_by_few_words(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    near = [f"x{i}" for i in range(47)] + words[47:]  # just too different from all words, yet not by its signature
+    texts = [" ".join(near), " ".join([*words[:395], *"vwxyz"]), " ".join(words), "\n".join([" ".join(near[:47] + words[:47])] * 20)]
+    monkeypatch.setattr(lines, "TRIED", 1)
+    searched, plain = [], lines._blocks
+    monkeypatch.setattr(lines, "_blocks", lambda unsettled: (searched.append(b) or b for b in plain(unsettled)))
+    found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found if r.doc < 3} == {(2, 0)}
+    keys, some = searched[0]
+    assert len(set(keys)) < 3 and len(set(some)) < 90
+    rarity = np.ones(lines.COUNTERS, np.uint8)
+    held = [row.tolist() for row, *_ in lines._lines(pa.array(["one two\nthree", "four"]), rarity, np.unique(next(lines._lines(pa.array(["four"]), rarity))[3] & lines._WORD))]
+    assert held == [[1]]
+
+
 def test_one_of_repeated_rows_keeps_its_lines(spark, odd):
     base = {r.text for r in odd.where("doc_id = 4").collect()}
     assert sorted(r.text for r in lines.remove_similar_lines(odd).where("doc_id = 4").collect()) == ["", *base]
