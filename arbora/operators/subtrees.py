@@ -51,15 +51,27 @@ def _running(stats: Stats, starts: np.ndarray, owner: np.ndarray) -> Stats:
     return [s - np.append(0.0, s[starts[1:] - 1])[owner] for s in sums]
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in ascending order, and the place of each code among them."""
+    size = int(codes.max(initial=-1)) + 1
+    if size > 16 * len(codes):
+        return np.unique(codes, return_inverse=True)
+    seen = np.zeros(size, bool)  # marking them is much faster than sorting
+    seen[codes] = True
+    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[codes]
+
+
 class Level:
     """Split search for the nodes of one level of many subtrees.
 
     ``stats`` holds for each row what splits are judged by: its class, or 1 and its
     target's distance from the node's mean, which is enough for the gain in variance.
     ``total`` has their sums for each node.  A row may also stand for several, with their sums.
+    ``classes`` gives each row's class once more, as a small number that is quick to look up.
     """
 
-    def __init__(self, impurity: Impurity, stats: Stats, total: Stats, whole: np.ndarray, params: dict[str, np.ndarray]):
+    def __init__(self, impurity: Impurity, stats: Stats, total: Stats, whole: np.ndarray, params: dict[str, np.ndarray], classes: np.ndarray | None = None):
+        self.classes = classes
         self.impurity, self.stats, self.total, self.whole, self.params = impurity, stats, total, whole, params
         self.n = self._count(self.total)
         self.score = params["p_min_gain"].astype(float)
@@ -115,8 +127,9 @@ class Level:
         ends = np.flatnonzero(np.append(fresh[1:] | (value[1:] != value[:-1]), True))
         group, final = owner[ends], np.append(starts[1:], len(node)) - 1
         left, zero = [], []
-        for one, total in zip(self.stats, self.total, strict=True):
-            sums = np.cumsum(one[row])
+        label = None if self.classes is None else self.classes[row]
+        for k, (one, total) in enumerate(zip(self.stats, self.total, strict=True)):
+            sums = np.cumsum(one[row] if label is None else label == k)
             before = np.append(0.0, sums[starts[1:] - 1])
             left.append(sums[ends] - before[group])
             zero.append(total[node[starts]] - (sums[final] - before))
@@ -139,7 +152,7 @@ class Level:
 
     def categories(self, feature: int, arity: int, node: np.ndarray, category: np.ndarray, row: np.ndarray) -> _Sides:
         """Search one categorical feature: every subset of few categories, else prefixes in the order of their centroids."""
-        cells, cell = np.unique(node * arity + category, return_inverse=True)
+        cells, cell = _distinct(node * arity + category)
         at, own = cells // arity, cells % arity
         stats = [np.bincount(cell, one[row], len(cells)) for one in self.stats]
         imp = self.impurity
@@ -230,7 +243,9 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
     parts, category = _tested(table, arities)
     if impurity.is_classification:
         stats = full = [(y == k).astype(float) for k in range(impurity.num_classes)]
+        classes = y.astype(np.min_scalar_type(impurity.num_classes))
     else:
+        classes = None
         full = [np.ones(len(y)), y, y * y]
 
     keys = np.stack([table["tree"].to_numpy(), table["node_id"].to_numpy()], 1)
@@ -244,22 +259,25 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
         whole = impurity_of(impurity.name, total)
         if not impurity.is_classification:
             stats = [full[0], y - (total[1] / total[0])[node]]
-        level = Level(impurity, stats, [np.bincount(node[live], one[live], len(node_id)) for one in stats], whole, params)
+        level = Level(impurity, stats, [np.bincount(node[live], one[live], len(node_id)) for one in stats], whole, params, classes)
         sought = (whole > 0) & (level.n >= 2 * params["p_min_inst"]) & (depth < params["p_max_depth"])
+        small, counts = node.astype(np.int32), []
         for i, (row, feature, value) in enumerate(parts):
-            own = node[row]
+            own = small[row]
             kept = np.flatnonzero((own >= 0) & sought[own])
             kept = kept[np.argsort(own[kept].astype(np.min_scalar_type(len(node_id))), kind="stable")]
+            own = own[kept]
             parts[i] = row, feature, value = row[kept], feature[kept], value[kept]
-            level.thresholds(node[row], feature, value, row)
+            counts.append(np.bincount(own, minlength=len(node_id)))
+            level.thresholds(own, feature, value, row)
         live = live[sought[node[live]]]
         sides = {f: level.categories(f, arity, node[live], category[f][live], live) for f, arity in arities.items() if len(live)}
 
         split = level.feature >= 0
         right = np.zeros(len(y), bool)
         tested = np.zeros(len(y))
-        for row, feature, value in parts:
-            hit = feature == level.feature[node[row]]
+        for (row, feature, value), count in zip(parts, counts, strict=True):
+            hit = feature == np.repeat(level.feature, count)  # entries are in the order of nodes
             tested[row[hit]] = value[hit]
         right[live] = ~(tested[live] <= level.threshold[node[live]])
         lists: dict[int, list[int]] = {}

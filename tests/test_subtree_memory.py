@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 
-from arbora.operators.subtrees import _tested
+from arbora.operators.subtrees import _distinct, _tested
 from sample_rows import sample_rows
 
 
@@ -17,3 +18,12 @@ def test_subtrees_search_a_few_values_at_a_time():
         assert len(parts) > 1 and max(len(row) for row, _, _ in parts) < 2 * len(X)
         stored = {f for _, feature, _ in parts for f in feature.tolist()}
         assert stored == {0, 1, 2, 3}
+
+
+def test_categories_are_told_apart_without_sorting(monkeypatch):
+    codes = np.random.default_rng(4).integers(0, 900, 500)
+    want, places = np.unique(codes, return_inverse=True)
+    monkeypatch.setattr(np, "unique", None)
+    found, place = _distinct(codes)
+    assert found.tolist() == want.tolist() and place.tolist() == places.tolist()
+    assert [x.tolist() for x in _distinct(codes[:0])] == [[], []]
