@@ -51,6 +51,11 @@ def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
     return table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def _quantiles(values: np.ndarray) -> np.ndarray:
+    """Some of each column's sorted values, copied, since a slice would keep all of them in memory."""
+    return np.sort(values, axis=0)[::QUANTILE_STEP].copy()
+
+
 @dataclass(frozen=True)
 class Bins:
     """Upper borders of each continuous feature's bins.  Past the last border there is one
@@ -65,7 +70,7 @@ class Bins:
         continuous, width = spec.continuous, spec.num_features
 
         def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [np.sort(_matrix(table, "features", width)[:, continuous] + 0.0, axis=0)[::QUANTILE_STEP] for table in _chunks(batches)]
+            held = [_quantiles(_matrix(table, "features", width)[:, continuous] + 0.0) for table in _chunks(batches)]
             if held:
                 values = np.sort(np.concatenate(held), axis=0)
                 step = -(-len(values) // MOST_OFFERED)

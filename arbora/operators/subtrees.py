@@ -303,16 +303,24 @@ def _grown(table: pa.Table, impurity: Impurity, arities: dict[int, int]) -> Iter
         node_id = node_id[parents] * 2 + np.arange(len(parents)) % 2
 
 
+def packed_nodes(nodes: DataFrame, most_rows: int) -> DataFrame:
+    """Add ``_bin``: nodes of the same ``_part`` and bin have at most ``most_rows`` rows ``n`` together."""
+    half, order = max(most_rows // 2, 1), "over (partition by _part order by tree, node_id)"
+    return nodes.withColumn("_bin", F.expr(
+        f"if(n > {half}, -row_number() {order}, sum(if(n > {half}, 0, n)) {order} div {half})"
+    ))
+
+
 def grow_subtrees(rows: DataFrame, nodes: DataFrame, impurity: Impurity, arities: dict[int, int], most_rows: int) -> DataFrame:
     """Grow the subtrees of ``nodes`` to the end and return their node rows, their roots included.
 
     ``rows`` holds ``tree``, ``node_id``, ``y`` and the features, ``nodes`` the keys,
-    row counts ``n`` (at most ``most_rows`` each) and parameters.  Nodes are packed
-    into tasks of at most twice ``most_rows`` rows.
+    row counts ``n`` (at most ``most_rows`` each) and parameters.  Small nodes are packed
+    together and large ones stay alone, so no task holds more than ``most_rows`` rows at once.
     """
     parts = shuffle_partitions(rows.sparkSession)
     dealt = nodes.select("tree", "node_id", "n", *PARAMS, F.pmod(F.hash("tree", "node_id"), F.lit(parts)).alias("_part"))
-    packed = dealt.withColumn("_bin", F.expr(f"sum(n) over (partition by _part order by tree, node_id) div {most_rows}")).drop("n")
+    packed = packed_nodes(dealt, most_rows).drop("n")
 
     def run(table: pa.Table) -> pa.Table:
         return pa.concat_tables(_grown(table, impurity, arities))
